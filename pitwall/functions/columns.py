@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -104,7 +105,7 @@ def spelling_key(text: str | Column) -> Column:
     return F.lower(F.trim(col_of(text)))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
