@@ -1,0 +1,74 @@
+"""Keyed upserts into a Parquet folder, rewriting only the buckets a change touches.
+
+The target is stored with one sub-folder per hash bucket of its key. Merging a set
+of changes reads only the buckets the changes fall into, keeps one winning row per
+key, and replaces just those buckets (dynamic partition overwrite). The winner rule
+is a pure function of the rows (largest version, incoming row on a tie), so applying
+the same changes twice, or again after a crash, gives the same target.
+"""
+
+from __future__ import annotations
+
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pitwall.operators import storage
+from pitwall.session import cut_lineage
+
+C = F.col
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[C(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _winners(df: DataFrame, keys: Sequence[str], version: str | None) -> DataFrame:
+    order = ([C(version).desc_nulls_last()] if version else []) + [C("_incoming").desc()]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_win", F.row_number().over(w)).where("_win = 1").drop("_win")
+
+
+def upsert(
+    spark: SparkSession,
+    changes: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    version: str | None = None,
+    buckets: int = 64,
+) -> None:
+    """Merge ``changes`` into the folder ``target`` keyed by ``keys``.
+
+    With ``version`` a change replaces the stored row only when its version is not
+    older; without it the change always replaces the stored row.
+    """
+    cols = changes.columns
+    incoming = changes.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn("_incoming", F.lit(1))
+    incoming = cut_lineage(_winners(incoming, keys, version))
+    if storage.exists(spark, target):
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        stored = (
+            spark.read.parquet(target)
+            .where(C(BUCKET).isin(touched))
+            .select(*cols, BUCKET)
+            .withColumn("_incoming", F.lit(0))
+        )
+        merged = _winners(stored.unionByName(incoming), keys, version)
+        # Materialise before writing: the write replaces folders this plan reads.
+        merged = cut_lineage(merged)
+    else:
+        merged = incoming
+    (
+        merged.drop("_incoming")
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target)
+    )
+
+
+def read_store(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(target).select(*columns)
