@@ -128,22 +128,19 @@ MART_INPUTS = {
 }
 
 
-def _refresh_inputs(spark: SparkSession, source_dir: str, mart: str) -> Layers:
-    layers = Layers.for_input(spark, source_dir)
-    for table in MART_INPUTS[mart]:
-        ingest_jobs.ingest_from_landing(spark, table, source_dir, layers)
-    return layers
-
-
 def race_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest the five inputs from ``source_dir``, rebuild the race_results mart and read it back."""
-    layers = _refresh_inputs(spark, source_dir, "race_results")
-    write_race_results(spark, layers)
+    """Rebuild the race_results mart from ``source_dir`` (refreshing stale inputs) and read it back."""
+    from pitwall.plans.refresh import ensure_current
+
+    layers = Layers.for_input(spark, source_dir)
+    ensure_current(spark, source_dir, layers, ("race_results",), force=("race_results",))
     return read_race_results(spark, layers)
 
 
 def drivers_constructors_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest the four inputs, rebuild the drivers_constructors_results mart and read it back."""
-    layers = _refresh_inputs(spark, source_dir, "drivers_constructors_results")
-    write_drivers_constructors_results(spark, layers)
+    """Rebuild the drivers_constructors_results mart (refreshing stale inputs) and read it back."""
+    from pitwall.plans.refresh import ensure_current
+
+    layers = Layers.for_input(spark, source_dir)
+    ensure_current(spark, source_dir, layers, ("drivers_constructors_results",), force=("drivers_constructors_results",))
     return read_drivers_constructors_results(spark, layers)

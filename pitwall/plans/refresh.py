@@ -97,10 +97,18 @@ def _write(spark: SparkSession, source_dir: str, layers: Layers, table: str) ->
         ingest_jobs.ingest_from_landing(spark, table, source_dir, layers)
 
 
-def refresh(spark: SparkSession, source_dir: str, layers: Layers, resume: bool = False) -> list[str]:
+def refresh(
+    spark: SparkSession,
+    source_dir: str,
+    layers: Layers,
+    resume: bool = False,
+    only: tuple[str, ...] | None = None,
+    force: tuple[str, ...] = (),
+) -> list[str]:
     """Write the six processed tables and both marts; with ``resume`` skip complete ones.
 
-    Returns the tables written in this call.
+    ``only`` limits the run to some tables (in dependency order); tables in ``force``
+    are rewritten even when complete. Returns the tables written in this call.
     """
     create_namespace(spark, layers.processed_db, layers.processed_root)
     create_namespace(spark, layers.presentation_db, layers.presentation_root)
@@ -108,8 +116,10 @@ def refresh(spark: SparkSession, source_dir: str, layers: Layers, resume: bool =
     done = _recorded(spark, layers) if resume else set()
     written = []
     for table in (*ingest_jobs.REFRESH_TABLES, *MART_TABLES):
+        if only is not None and table not in only:
+            continue
         folder, name = _table_folder(layers, table), _table_name(layers, table)
-        if resume and (table, fps[table]) in done and storage.committed(spark, folder):
+        if resume and table not in force and (table, fps[table]) in done and storage.committed(spark, folder):
             if not spark.catalog.tableExists(name):
                 spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
             continue
@@ -119,6 +129,20 @@ def refresh(spark: SparkSession, source_dir: str, layers: Layers, resume: bool =
     return written
 
 
+def ensure_current(
+    spark: SparkSession, source_dir: str, layers: Layers, tables: tuple[str, ...], force: tuple[str, ...] = ()
+) -> None:
+    """Bring ``tables`` and the tables they read up to date with the landing folder.
+
+    Tables already built from the current input files are kept; the rest (and those in
+    ``force``) are rewritten whole, inputs before the marts that read them.
+    """
+    needed = set(tables)
+    for t in tables:
+        needed.update(marts.MART_INPUTS.get(t, ()))
+    refresh(spark, source_dir, layers, resume=True, only=tuple(needed), force=force)
+
+
 def table_row_counts(spark: SparkSession, layers: Layers) -> DataFrame:
     parts = [
         spark.table(_table_name(layers, t)).groupBy().count().select(F.lit(t).alias("table_name"), C("count").alias("row_count"))

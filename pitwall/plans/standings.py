@@ -13,24 +13,10 @@ from pyspark.sql import functions as F
 from pitwall.layers import Layers
 from pitwall.operators.ranking import competition_rank
 from pitwall.operators.versions import valid_results, with_season
-from pitwall.plans import marts
 from pitwall.sources import Feeds
 
 C = F.col
 
-# The flagship question, as the project asks it of the race_results mart.
-LATEST_SEASON_STANDINGS_SQL = """
-SELECT driver_name,
-       team,
-       count_if(position = 1) AS Wins,
-       sum(CAST(points AS DOUBLE)) AS Points
-FROM race_results
-WHERE race_year = (SELECT max(race_year) FROM race_results)
-GROUP BY driver_name, team
-ORDER BY Wins DESC, Points DESC NULLS LAST, driver_name ASC NULLS LAST, team ASC NULLS LAST
-"""
-
-
 def wins_and_points(df: DataFrame, keys: list[str], wins: str = "wins", points: str = "points") -> DataFrame:
     """Wins (rows with position 1; NULL counts 0) and summed points (NULL if all NULL) per group."""
     return df.groupBy(*keys).agg(
@@ -102,23 +88,26 @@ def top_drivers(results: DataFrame, races: DataFrame, k: int = 10) -> DataFrame:
 # Jobs over a landing folder ------------------------------------------------------------
 
 
-def latest_season_standings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the race_results mart from ``source_dir`` and answer the latest-season standings."""
-    marts.race_results(spark, source_dir)
+def _current_mart(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
+    """The presentation mart, rebuilt first only when it is missing or its inputs changed."""
+    from pitwall.plans.refresh import ensure_current
+
     layers = Layers.for_input(spark, source_dir)
-    return standings_of_latest_season(spark.table(layers.presentation("race_results")))
+    ensure_current(spark, source_dir, layers, (mart,))
+    return spark.table(layers.presentation(mart))
+
+
+def latest_season_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer the latest-season standings from the presentation race_results table."""
+    return standings_of_latest_season(_current_mart(spark, source_dir, "race_results"))
 
 
 def season_standings_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    marts.race_results(spark, source_dir)
-    layers = Layers.for_input(spark, source_dir)
-    return standings_of_every_season(spark.table(layers.presentation("race_results")))
+    return standings_of_every_season(_current_mart(spark, source_dir, "race_results"))
 
 
 def latest_constructor_standings(spark: SparkSession, source_dir: str) -> DataFrame:
-    marts.drivers_constructors_results(spark, source_dir)
-    layers = Layers.for_input(spark, source_dir)
-    return constructor_standings_of_latest_season(spark.table(layers.presentation("drivers_constructors_results")))
+    return constructor_standings_of_latest_season(_current_mart(spark, source_dir, "drivers_constructors_results"))
 
 
 def driver_championship_table(spark: SparkSession, source_dir: str) -> DataFrame:
