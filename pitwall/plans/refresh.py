@@ -122,6 +122,8 @@ def refresh(
         if resume and table not in force and (table, fps[table]) in done and storage.committed(spark, folder):
             if not spark.catalog.tableExists(name):
                 spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+                if any(c.isPartition for c in spark.catalog.listColumns(name)):
+                    spark.catalog.recoverPartitions(name)
             continue
         _write(spark, source_dir, layers, table)
         _record(spark, layers, table, fps[table])
