@@ -10,6 +10,7 @@ every other table whole and re-registers complete tables the catalog has forgott
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,14 @@ def _digest(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()
 
 
-def _record(spark: SparkSession, layers: Layers, table: str, fp: str) -> None:
-    row = spark.createDataFrame([(table, fp)], "table_name string, fingerprint string").withColumn(
+def _record(spark: SparkSession, layers: Layers, entries: list[tuple[str, str]]) -> None:
+    """Append (table, fingerprint) rows for tables whose writes have committed, in one write."""
+    if not entries:
+        return
+    rows = spark.createDataFrame(entries, "table_name string, fingerprint string").withColumn(
         "written_at", F.current_timestamp()
     )
-    row.coalesce(1).write.mode("append").parquet(_ledger_path(layers))
+    rows.coalesce(1).write.mode("append").parquet(_ledger_path(layers))
 
 
 def _recorded(spark: SparkSession, layers: Layers) -> set[tuple[str, str]]:
@@ -107,27 +111,36 @@ def refresh(
 ) -> list[str]:
     """Write the six processed tables and both marts; with ``resume`` skip complete ones.
 
-    ``only`` limits the run to some tables (in dependency order); tables in ``force``
-    are rewritten even when complete. Returns the tables written in this call.
+    ``only`` limits the run to some tables; tables in ``force`` are rewritten even when
+    complete. The processed tables are independent of each other, and so are the two
+    marts, so each stage submits its writes as concurrent Spark jobs; the marts start
+    after every processed table has committed. Returns the tables written in this call.
     """
     create_namespace(spark, layers.processed_db, layers.processed_root)
     create_namespace(spark, layers.presentation_db, layers.presentation_root)
     fps = _input_fingerprints(spark, source_dir, layers)
     done = _recorded(spark, layers) if resume else set()
-    written = []
-    for table in (*ingest_jobs.REFRESH_TABLES, *MART_TABLES):
-        if only is not None and table not in only:
+    written: list[str] = []
+    for stage in (ingest_jobs.REFRESH_TABLES, MART_TABLES):
+        todo = []
+        for table in stage:
+            if only is not None and table not in only:
+                continue
+            folder, name = _table_folder(layers, table), _table_name(layers, table)
+            if resume and table not in force and (table, fps[table]) in done and storage.committed(spark, folder):
+                if not spark.catalog.tableExists(name):
+                    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+                    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+                        spark.catalog.recoverPartitions(name)
+                continue
+            todo.append(table)
+        if not todo:
             continue
-        folder, name = _table_folder(layers, table), _table_name(layers, table)
-        if resume and table not in force and (table, fps[table]) in done and storage.committed(spark, folder):
-            if not spark.catalog.tableExists(name):
-                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
-                if any(c.isPartition for c in spark.catalog.listColumns(name)):
-                    spark.catalog.recoverPartitions(name)
-            continue
-        _write(spark, source_dir, layers, table)
-        _record(spark, layers, table, fps[table])
-        written.append(table)
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            for future in [pool.submit(_write, spark, source_dir, layers, t) for t in todo]:
+                future.result()
+        _record(spark, layers, [(t, fps[t]) for t in todo])
+        written.extend(todo)
     return written
 
 
