@@ -12,7 +12,7 @@ gaps in the lap sequence).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import lap_time_ms
@@ -97,24 +97,47 @@ def laps_led_of(laps: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def _per_car(laps: DataFrame) -> DataFrame:
+    """Distinct lap rows hash-partitioned by car and race.
+
+    The de-duplication, the per-lap and per-car windows and the lap-to-lap pairing
+    below all cluster on (raceId, driverId) or finer, so this one exchange serves them
+    all instead of one shuffle each.
+    """
+    return laps.select(*LAP_COLUMNS).repartition("raceId", "driverId").dropDuplicates()
+
+
 def position_changes(laps: DataFrame) -> DataFrame:
     """Running-position changes from each lap to the next, per car and race.
 
-    Rows collapse to (race, driver, lap, position) with a multiplicity first, so the
-    lap-to-next-lap join meets distinct positions only.
+    Each lap is collapsed to its distinct positions with their multiplicities (several
+    only for cars sharing the placeholder id); consecutive laps are paired through a
+    ``lag`` over the car's laps, and the pair counts between two small position lists
+    are computed with array functions, so no self-join is needed.
     """
-    d = distinct_laps(laps)
+    d = _per_car(laps)
     slots = d.groupBy("raceId", "driverId", "lap", "position").agg(F.count("*").alias("n"))
-    a, b = slots.alias("a"), slots.alias("b")
-    pairs = a.join(
-        b,
-        (C("a.raceId") == C("b.raceId")) & (C("a.driverId") == C("b.driverId")) & (C("b.lap") == C("a.lap") + 1),
+    per_lap = slots.groupBy("raceId", "driverId", "lap").agg(
+        F.collect_list(F.struct("position", "n")).alias("here")
     )
-    w = C("a.n") * C("b.n")
-    counted = pairs.groupBy(C("a.raceId").alias("race_id"), C("a.driverId").alias("driver_id")).agg(
-        F.sum(F.when(C("a.position") != C("b.position"), w).otherwise(0)).alias("changes"),
-        F.sum(F.when(C("b.position") < C("a.position"), w).otherwise(0)).alias("gained"),
-        F.sum(F.when(C("b.position") > C("a.position"), w).otherwise(0)).alias("lost"),
+    car = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    prev = per_lap.select(
+        "raceId", "driverId", "lap", "here",
+        F.lag("here").over(car).alias("before"), F.lag("lap").over(car).alias("before_lap"),
+    ).where(C("before_lap") == C("lap") - 1)
+
+    def pairs(cond) -> Column:
+        return F.aggregate(
+            "here",
+            F.lit(0).cast("bigint"),
+            lambda acc, h: acc
+            + h["n"] * F.aggregate(F.filter("before", lambda b: cond(b, h)), F.lit(0).cast("bigint"), lambda a2, b: a2 + b["n"]),
+        )
+
+    counted = prev.groupBy(C("raceId").alias("race_id"), C("driverId").alias("driver_id")).agg(
+        F.sum(pairs(lambda b, h: b["position"] != h["position"])).alias("changes"),
+        F.sum(pairs(lambda b, h: h["position"] < b["position"])).alias("gained"),
+        F.sum(pairs(lambda b, h: h["position"] > b["position"])).alias("lost"),
     )
     cars = d.select(C("raceId").alias("race_id"), C("driverId").alias("driver_id")).distinct()
     out = cars.join(counted, ["race_id", "driver_id"], "left")
@@ -131,15 +154,12 @@ def gaps_to_leader(laps: DataFrame) -> DataFrame:
     Cars with two different rows for one lap cannot be timed and are left out. The
     elapsed time at lap n is defined only when laps 1..n all carry a time.
     """
-    d = distinct_laps(laps)
-    dup = (
-        d.groupBy("raceId", "driverId", "lap")
-        .agg(F.count("*").alias("_n"))
-        .where(C("_n") > 1)
-        .select("raceId", "driverId")
-        .distinct()
+    d = _per_car(laps)
+    rows_on_lap = F.count("*").over(Window.partitionBy("raceId", "driverId", "lap"))
+    marked = d.withColumn("_rows_on_lap", rows_on_lap).withColumn(
+        "_worst", F.max("_rows_on_lap").over(Window.partitionBy("raceId", "driverId"))
     )
-    clean = d.join(dup, ["raceId", "driverId"], "left_anti")
+    clean = marked.where(C("_worst") == 1)
     w = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     timed_so_far = F.count(F.when((C("lap") >= 1) & C("milliseconds").isNotNull(), 1)).over(w)
     run = clean.select(
