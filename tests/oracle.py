@@ -30,6 +30,8 @@ def _norm(v):
     if isinstance(v, (int, float, np.integer, np.floating)):
         f = float(v)
         return None if math.isnan(f) else round(f, 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
