@@ -595,3 +595,20 @@ def season_points_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 def teammate_head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     return teammate_pairs(f.results, f.races)
+
+
+def reliability_trend(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per team and season: entries, share classified, and its change from the team's previous season.
+
+    The window spans one team's seasons after aggregation, a few dozen rows at most.
+    """
+    per = valid_with_races(results, races).groupBy(C("constructorId").alias("constructor_id"), "season").agg(
+        F.count("*").alias("entries"), F.avg(C("position").isNotNull().cast("double")).alias("classified_share")
+    )
+    prev = F.lag("classified_share").over(Window.partitionBy("constructor_id").orderBy("season"))
+    return per.select("constructor_id", "season", "entries", "classified_share", (C("classified_share") - prev).alias("change"))
+
+
+def constructor_reliability_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return reliability_trend(f.results, f.races)
