@@ -86,7 +86,7 @@ def _split_latest(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def finish_order_predictions(results: DataFrame, races: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Predicted finishing order for the latest season from a gradient-boosted tree.
 
-    The trees minimise absolute error, the measure the predictions are judged by.
+    The trees minimise absolute error, the measure the predictions are scored with.
     """
     feats = pre_race_features(results, races, qualifying)
     train, test = _split_latest(feats)
