@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the checkpoint root, unique to this call."""
-    return _join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and drop its lineage.
 
