@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.graph import connected_components
 from pitwall.operators.versions import valid_results, with_season
 from pitwall.plans.laps import distinct_laps
+from pitwall.session import cut_lineage
 from pitwall.sources import Feeds
 
 C = F.col
@@ -88,12 +89,13 @@ def finish_order_predictions(results: DataFrame, races: DataFrame, qualifying: D
 
     The trees minimise absolute error, the measure the predictions are scored with.
     """
-    feats = pre_race_features(results, races, qualifying)
+    # One row per result, read by every boosting round and by scoring: materialise once.
+    feats = cut_lineage(pre_race_features(results, races, qualifying))
     train, test = _split_latest(feats)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=RESULT_FEATURES, outputCol="features"),
-            GBTRegressor(labelCol="label", lossType="absolute", maxIter=40, maxDepth=4, seed=11),
+            GBTRegressor(labelCol="label", lossType="absolute", maxIter=20, maxDepth=4, seed=11),
         ]
     ).fit(train.withColumn("label", C("positionOrder").cast("double")))
     return model.transform(test).select(
@@ -102,8 +104,10 @@ def finish_order_predictions(results: DataFrame, races: DataFrame, qualifying: D
 
 
 def podium_probabilities(results: DataFrame, races: DataFrame, qualifying: DataFrame) -> DataFrame:
-    feats = pre_race_features(results, races, qualifying).withColumn(
-        "label", F.coalesce(C("position").between(1, 3), F.lit(False)).cast("double")
+    feats = cut_lineage(
+        pre_race_features(results, races, qualifying).withColumn(
+            "label", F.coalesce(C("position").between(1, 3), F.lit(False)).cast("double")
+        )
     )
     train, test = _split_latest(feats)
     model = Pipeline(
@@ -200,7 +204,8 @@ def style_clusters(drivers: DataFrame, results: DataFrame, laps: DataFrame, k: i
         known, C("driverId") == C("_known"), "left_semi"
     )
     cols = ["pace", "consistency", "overtaking", "reliability"]
-    prof = prof.select("driverId", *[F.coalesce(C(c), F.lit(0.0)).alias(c) for c in cols])
+    # One row per driver, read by the scaler, every k-means round and scoring: materialise once.
+    prof = cut_lineage(prof.select("driverId", *[F.coalesce(C(c), F.lit(0.0)).alias(c) for c in cols]))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="raw"),
