@@ -26,6 +26,8 @@ def _write(path, text):
 
 def _landing(root):
     """A tiny landing folder in the project's native text formats, with odd rows."""
+    # Every row here is made up for the test, including the deliberately malformed ones
+    # (a line that is not JSON, a quoted number, text in a numeric column).
     _write(f"{root}/circuits.csv", "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
            '1,north,North Ring,"Alba, Upper",Norland,10.5,-20.25,12,u\n'
            "2,south,South Park,São Brás,Sudia,-3.75,101.5,\\N,u\n")
