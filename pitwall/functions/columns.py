@@ -8,6 +8,7 @@ yields NULL.
 from __future__ import annotations
 
 import unicodedata
+from typing import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -105,14 +106,22 @@ def spelling_key(text: str | Column) -> Column:
     return F.lower(F.trim(col_of(text)))
 
 
-@pandas_udf(StringType())
-def _nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def _nfc() -> Callable[[Column], Column]:
+    """An Arrow-batched NFC normaliser.
+
+    The function is built here rather than at module level so it is shipped to the
+    workers by value: they need pandas, not this package.
+    """
+
+    def normalise(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+    return pandas_udf(normalise, StringType())
 
 
 def name_part_key(text: str | Column) -> Column:
     """Unicode NFC, trimmed, inner white space collapsed to one blank, lower case; accents kept."""
-    collapsed = F.regexp_replace(_nfc(col_of(text)), r"\s+", " ")
+    collapsed = F.regexp_replace(_nfc()(col_of(text)), r"\s+", " ")
     return F.lower(F.trim(collapsed))
 
 

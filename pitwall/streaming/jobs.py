@@ -106,35 +106,36 @@ FASTEST_OUTPUT = "race_id long, best_ms int, holders long, timed_rows long"
 FASTEST_STATE = "best_ms int, holders string, timed_rows long"
 
 
-def _fastest_lap_state(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold one race's new timed laps into (best time, set of (driver, lap) at it, rows seen)."""
-    if state.exists:
-        best, holders_text, rows = state.get
-        holders = set(holders_text.split(",")) if holders_text else set()
-    else:
-        best, holders, rows = None, set(), 0
-    for pdf in batches:
-        rows += len(pdf)
-        if pdf.empty:
-            continue
-        low = int(pdf["milliseconds"].min())
-        at_low = pdf[pdf["milliseconds"] == low]
-        pairs = {f"{d}:{lap}" for d, lap in zip(at_low["driverId"], at_low["lap"])}
-        if best is None or low < best:
-            best, holders = low, pairs
-        elif low == best:
-            holders |= pairs
-    state.update((best, ",".join(sorted(holders)), rows))
-    yield pd.DataFrame({"race_id": [key[0]], "best_ms": [best], "holders": [len(holders)], "timed_rows": [rows]})
+def fastest_lap_so_far(laps: DataFrame) -> DataFrame:
+    """Fastest lap of every race so far; ties are tracked as a set of (driver, lap) pairs in state.
+
+    The state function is defined in here so it is shipped to the workers by value.
+    """
 
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Fold one race's new timed laps into (best time, set of (driver, lap) at it, rows seen)."""
+        if state.exists:
+            best, holders_text, rows = state.get
+            holders = set(holders_text.split(",")) if holders_text else set()
+        else:
+            best, holders, rows = None, set(), 0
+        for pdf in batches:
+            rows += len(pdf)
+            if pdf.empty:
+                continue
+            low = int(pdf["milliseconds"].min())
+            at_low = pdf[pdf["milliseconds"] == low]
+            pairs = {f"{d}:{lap}" for d, lap in zip(at_low["driverId"], at_low["lap"])}
+            if best is None or low < best:
+                best, holders = low, pairs
+            elif low == best:
+                holders |= pairs
+        state.update((best, ",".join(sorted(holders)), rows))
+        yield pd.DataFrame({"race_id": [key[0]], "best_ms": [best], "holders": [len(holders)], "timed_rows": [rows]})
 
-def fastest_lap_so_far(laps: DataFrame) -> DataFrame:
-    """Fastest lap of every race so far; ties are tracked as a set of (driver, lap) pairs in state."""
     timed = laps.where(C("milliseconds").isNotNull()).select("raceId", "driverId", "lap", "milliseconds")
     return timed.groupBy("raceId").applyInPandasWithState(
-        _fastest_lap_state, FASTEST_OUTPUT, FASTEST_STATE, "update", GroupStateTimeout.NoTimeout
+        fold, FASTEST_OUTPUT, FASTEST_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
