@@ -107,13 +107,14 @@ def _per_car(laps: DataFrame) -> DataFrame:
     return laps.select(*LAP_COLUMNS).repartition("raceId", "driverId").dropDuplicates()
 
 
-def position_changes(laps: DataFrame) -> DataFrame:
-    """Running-position changes from each lap to the next, per car and race.
+def lap_transitions(laps: DataFrame) -> DataFrame:
+    """Per car and race: lap-to-next-lap row pairs and how many changed, gained or lost places.
 
     Each lap is collapsed to its distinct positions with their multiplicities (several
     only for cars sharing the placeholder id); consecutive laps are paired through a
     ``lag`` over the car's laps, and the pair counts between two small position lists
-    are computed with array functions, so no self-join is needed.
+    are computed with array functions, so no self-join is needed. Cars without any
+    consecutive pair are absent.
     """
     d = _per_car(laps)
     slots = d.groupBy("raceId", "driverId", "lap", "position").agg(F.count("*").alias("n"))
@@ -134,12 +135,18 @@ def position_changes(laps: DataFrame) -> DataFrame:
             + h["n"] * F.aggregate(F.filter("before", lambda b: cond(b, h)), F.lit(0).cast("bigint"), lambda a2, b: a2 + b["n"]),
         )
 
-    counted = prev.groupBy(C("raceId").alias("race_id"), C("driverId").alias("driver_id")).agg(
+    return prev.groupBy(C("raceId").alias("race_id"), C("driverId").alias("driver_id")).agg(
+        F.sum(pairs(lambda b, h: F.lit(True))).alias("pairs"),
         F.sum(pairs(lambda b, h: b["position"] != h["position"])).alias("changes"),
         F.sum(pairs(lambda b, h: h["position"] < b["position"])).alias("gained"),
         F.sum(pairs(lambda b, h: h["position"] > b["position"])).alias("lost"),
     )
-    cars = d.select(C("raceId").alias("race_id"), C("driverId").alias("driver_id")).distinct()
+
+
+def position_changes(laps: DataFrame) -> DataFrame:
+    """Running-position changes from each lap to the next, per car and race (zeros when none)."""
+    counted = lap_transitions(laps)
+    cars = laps.select(C("raceId").alias("race_id"), C("driverId").alias("driver_id")).distinct()
     out = cars.join(counted, ["race_id", "driver_id"], "left")
     return out.select(
         "race_id",
@@ -148,6 +155,18 @@ def position_changes(laps: DataFrame) -> DataFrame:
     )
 
 
+def overtaking_index(laps: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit: races with timing, lap-to-lap transitions and the share that changed position."""
+    t = lap_transitions(laps)
+    r = races.select(C("raceId").alias("_race"), C("circuitId").alias("circuit_id"))
+    j = t.join(r, t["race_id"] == r["_race"])
+    return j.groupBy("circuit_id").agg(
+        F.count_distinct("race_id").alias("races"),
+        F.sum("pairs").alias("transitions"),
+        F.sum("changes").alias("position_changes"),
+    ).withColumn("overtaking_index", C("position_changes") / C("transitions"))
+
+
 def gaps_to_leader(laps: DataFrame) -> DataFrame:
     """Elapsed race time per car and lap, and the gap to the quickest car on that lap.
 
@@ -337,6 +356,11 @@ def position_changes_per_race(spark: SparkSession, source_dir: str) -> DataFrame
     return position_changes(Feeds(spark, source_dir).lap_times)
 
 
+def circuit_overtaking_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return overtaking_index(f.lap_times, f.races)
+
+
 def gap_to_leader_by_lap(spark: SparkSession, source_dir: str) -> DataFrame:
     return gaps_to_leader(Feeds(spark, source_dir).lap_times)
 
