@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.graph import connected_components
@@ -241,3 +241,53 @@ def teammate_network_components(spark: SparkSession, source_dir: str) -> DataFra
 def driver_style_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     return style_clusters(f.drivers, f.results, f.lap_times)
+
+
+def finishing_order_strengths(results: DataFrame, races: DataFrame, rounds: int = 30) -> DataFrame:
+    """Driver strengths fitted jointly to every race's finishing order (Plackett-Luce model).
+
+    A finishing order is read as a sequence of choices: the winner is picked from the
+    whole field with probability proportional to strength, second place from the rest,
+    and so on. Strengths are fitted with minorise-maximise rounds. In each round a driver's
+    new strength is (times picked + 1) / (sum, over the stages it took part in, of
+    1 / total strength still in the field + 2 / (strength + 1)); the +1 and the last term
+    are one won and one lost comparison against a reference driver of strength 1, which
+    keeps every strength finite. The field totals are suffix sums in a window over one
+    race's entrants; everything else is a per-driver aggregate, so no pair of drivers is
+    ever formed. Each round's strengths are checkpointed. ``strength`` is the natural log.
+    """
+    v = valid_results(results.select("resultId", "raceId", "driverId", "positionOrder", "file_date"))
+    v = with_season(v, races).where(C("positionOrder").isNotNull() & C("driverId").isNotNull())
+    field = Window.partitionBy("raceId")
+    staged = v.select(
+        "raceId",
+        "driverId",
+        F.row_number().over(field.orderBy("positionOrder", "resultId")).alias("stage"),
+        F.count("*").over(field).alias("entrants"),
+    ).where(C("entrants") >= 2)
+    staged = cut_lineage(staged)
+    picks = staged.groupBy("driverId").agg(
+        F.count(F.when(C("stage") < C("entrants"), 1)).alias("picked"), F.count("*").alias("races_rated")
+    )
+    picks = cut_lineage(picks)
+    weights = picks.select("driverId", F.lit(1.0).alias("w"))
+    from_stage_on = field.orderBy(C("stage").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    up_to_stage = field.orderBy("stage").rowsBetween(Window.unboundedPreceding, 0)
+    for _ in range(rounds):
+        x = staged.join(weights, "driverId")
+        x = x.withColumn("remaining", F.sum("w").over(from_stage_on))
+        x = x.withColumn("inv", F.when(C("stage") < C("entrants"), 1.0 / C("remaining")).otherwise(0.0))
+        x = x.withColumn("exposure", F.sum("inv").over(up_to_stage))
+        denom = x.groupBy("driverId").agg(F.sum("exposure").alias("exposure"), F.max("w").alias("w"))
+        updated = denom.join(picks, "driverId").select(
+            "driverId", ((C("picked") + 1.0) / (C("exposure") + 2.0 / (C("w") + 1.0))).alias("w")
+        )
+        weights = cut_lineage(updated)
+    return weights.join(picks, "driverId").select(
+        C("driverId").alias("driver_id"), F.log("w").alias("strength"), "races_rated"
+    )
+
+
+def driver_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return finishing_order_strengths(f.results, f.races)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,13 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and drop its lineage.
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
-    Used where an iterative plan would otherwise grow without bound; a lost executor
-    then recomputes from the checkpoint files rather than from the start.
+    Used where an iterative plan would otherwise grow without bound. Reading the
+    written files starts a fresh plan: no lineage, and none of the derived constraints
+    a checkpointed plan keeps, which in a loop that meets its previous result twice per
+    round would double every round. A lost executor recomputes from these files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = _join(checkpoint_root(spark), f"tables/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def input_tag(source_dir: str) -> str:

@@ -163,3 +163,32 @@ def test_delivery_windows_count_every_row_and_drop_late_deliveries(spark, sf0001
     run()
     out = spark.read.parquet(paths.output).select("window_start", "lap_rows").collect()
     assert [(r["window_start"].date(), r["lap_rows"]) for r in out] == [(dt.date(2020, 6, 1), 2)]
+
+
+def _plackett_luce_reference(orders: list[list[int]], rounds: int) -> dict[int, float]:
+    """The same minorise-maximise rounds, written directly over Python lists."""
+    drivers = sorted({d for o in orders for d in o})
+    w = {d: 1.0 for d in drivers}
+    picked = {d: sum(1 for o in orders for i, x in enumerate(o) if x == d and i < len(o) - 1) for d in drivers}
+    for _ in range(rounds):
+        exposure = {d: 0.0 for d in drivers}
+        for o in orders:
+            remaining = [sum(w[x] for x in o[i:]) for i in range(len(o))]
+            for i, d in enumerate(o):
+                exposure[d] += sum(1.0 / remaining[s] for s in range(min(i + 1, len(o) - 1)))
+        w = {d: (picked[d] + 1.0) / (exposure[d] + 2.0 / (w[d] + 1.0)) for d in drivers}
+    return {d: float(np.log(w[d])) for d in drivers}
+
+
+def test_strengths_match_direct_rounds(spark, sf0001):
+    got = {r["driver_id"]: r["strength"] for r in models.driver_strength_ratings(spark, sf0001).collect()}
+    v = _valid_results(sf0001)
+    v = v[v["positionOrder"].notna() & v["driverId"].notna()]
+    orders = []
+    for _, race in v.groupby("raceId"):
+        if len(race) >= 2:
+            orders.append(race.sort_values(["positionOrder", "resultId"])["driverId"].astype(int).tolist())
+    want = _plackett_luce_reference(orders, 30)
+    assert set(got) == set(want)
+    for d, s in want.items():
+        assert abs(got[d] - s) < 1e-9
