@@ -4,18 +4,24 @@ The target is stored with one sub-folder per hash bucket of its key. Merging a s
 of changes reads only the buckets the changes fall into, keeps one winning row per
 key, and replaces just those buckets (dynamic partition overwrite). The winner rule
 is a pure function of the rows (largest version, incoming row on a tie), so applying
-the same changes twice, or again after a crash, gives the same target.
+the same changes twice gives the same target.
+
+Replacing a bucket folder is not atomic, so the merged buckets are first written as a
+table under the checkpoint folder and noted as pending in a journal beside the
+target; once they are in place the entry is marked done. Every upsert first re-applies
+pending entries, so a crash in the middle of a replacement loses nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators import storage
-from pitwall.session import cut_lineage
+from pitwall.session import checkpoint_root, cut_lineage
 
 C = F.col
 BUCKET = "_bucket"
@@ -31,6 +37,46 @@ def _winners(df: DataFrame, keys: Sequence[str], version: str | None) -> DataFra
     return df.withColumn("_win", F.row_number().over(w)).where("_win = 1").drop("_win")
 
 
+def _journal_path(target: str) -> str:
+    return target.rstrip("/") + "_journal"
+
+
+def _note(spark: SparkSession, target: str, staged: str, status: str) -> None:
+    spark.createDataFrame([(staged, status)], "staged string, status string").withColumn(
+        "noted_at", F.current_timestamp()
+    ).coalesce(1).write.mode("append").parquet(_journal_path(target))
+
+
+def _apply(spark: SparkSession, staged: str, target: str) -> None:
+    (
+        spark.read.parquet(staged)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target)
+    )
+
+
+def recover(spark: SparkSession, target: str) -> int:
+    """Re-apply merged buckets whose replacement may not have finished; returns how many."""
+    journal = _journal_path(target)
+    if not storage.exists(spark, journal):
+        return 0
+    entries = (
+        spark.read.parquet(journal)
+        .groupBy("staged")
+        .agg(F.max(F.when(C("status") == "done", 1)).alias("done"), F.min("noted_at").alias("first"))
+        .where(C("done").isNull())
+        .orderBy("first")
+        .collect()
+    )
+    for entry in entries:
+        _apply(spark, entry["staged"], target)
+        _note(spark, target, entry["staged"], "done")
+    return len(entries)
+
+
 def upsert(
     spark: SparkSession,
     changes: DataFrame,
@@ -44,6 +90,7 @@ def upsert(
     With ``version`` a change replaces the stored row only when its version is not
     older; without it the change always replaces the stored row.
     """
+    recover(spark, target)
     cols = changes.columns
     incoming = changes.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn("_incoming", F.lit(1))
     incoming = cut_lineage(_winners(incoming, keys, version))
@@ -56,18 +103,15 @@ def upsert(
             .withColumn("_incoming", F.lit(0))
         )
         merged = _winners(stored.unionByName(incoming), keys, version)
-        # Materialise before writing: the write replaces folders this plan reads.
-        merged = cut_lineage(merged)
     else:
         merged = incoming
-    (
-        merged.drop("_incoming")
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
+    # Written in full before any bucket of the target is replaced: the replacement
+    # reads only this table, never the folders it overwrites.
+    staged = f"{checkpoint_root(spark).rstrip('/')}/upserts/{uuid.uuid4().hex}"
+    merged.drop("_incoming").write.parquet(staged)
+    _note(spark, target, staged, "pending")
+    _apply(spark, staged, target)
+    _note(spark, target, staged, "done")
 
 
 def read_store(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
