@@ -146,7 +146,8 @@ def lap_transitions(laps: DataFrame) -> DataFrame:
 def position_changes(laps: DataFrame) -> DataFrame:
     """Running-position changes from each lap to the next, per car and race (zeros when none)."""
     counted = lap_transitions(laps)
-    cars = laps.select(C("raceId").alias("race_id"), C("driverId").alias("driver_id")).distinct()
+    # Same plan as inside lap_transitions, so Spark reuses its exchange; no new shuffle.
+    cars = _per_car(laps).select(C("raceId").alias("race_id"), C("driverId").alias("driver_id")).distinct()
     out = cars.join(counted, ["race_id", "driver_id"], "left")
     return out.select(
         "race_id",
