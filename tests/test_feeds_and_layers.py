@@ -140,3 +140,19 @@ def test_resume_after_a_stop_matches_a_clean_run(spark, sf0001):
     again = {r["table_name"]: r["row_count"] for r in refresh.table_row_counts(spark, layers).collect()}
     assert again == clean
     assert refresh.refresh(spark, sf0001, layers, resume=True) == []
+
+
+def test_refresh_reruns_over_forgotten_tables_without_doubling(spark, sf0001):
+    root = _scratch()
+    layers = Layers.under(f"{root}/lake", processed_db="t_rr_p", presentation_db="t_rr_q")
+    first = refresh.refresh_all_layers(spark, sf0001, layers).collect()
+    counts = {r["table_name"]: r["row_count"] for r in refresh.table_row_counts(spark, layers).collect()}
+    # A new session's in-memory catalog knows none of the tables, but their folders remain.
+    for t in ("circuits", "races", "constructors", "drivers", "results", "lap_times"):
+        spark.sql(f"DROP TABLE IF EXISTS {layers.processed(t)}")
+    for t in ("race_results", "drivers_constructors_results"):
+        spark.sql(f"DROP TABLE IF EXISTS {layers.presentation(t)}")
+    second = refresh.refresh_all_layers(spark, sf0001, layers).collect()
+    assert second == first
+    again = {r["table_name"]: r["row_count"] for r in refresh.table_row_counts(spark, layers).collect()}
+    assert again == counts
