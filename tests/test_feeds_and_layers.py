@@ -156,3 +156,13 @@ def test_refresh_reruns_over_forgotten_tables_without_doubling(spark, sf0001):
     assert second == first
     again = {r["table_name"]: r["row_count"] for r in refresh.table_row_counts(spark, layers).collect()}
     assert again == counts
+
+
+def test_export_replaces_every_earlier_season_folder(spark, sf0001):
+    folder = _scratch() + "/export"
+    mart = marts.race_results(spark, sf0001)
+    full = {r["race_year"]: r["row_count"] for r in refresh.export_by_season(spark, mart, folder).collect()}
+    assert sum(full.values()) == mart.count() and len(full) > 1
+    latest = max(full)
+    only_latest = refresh.export_by_season(spark, mart.where(F.col("race_year") == latest), folder).collect()
+    assert [(r["race_year"], r["row_count"]) for r in only_latest] == [(latest, full[latest])]
