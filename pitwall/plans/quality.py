@@ -90,25 +90,45 @@ REFERENCES = [
 
 
 def dangling_references(feeds: Feeds) -> DataFrame:
-    parts = []
-    for child, col, parent, key in REFERENCES:
-        values = getattr(feeds, child).groupBy(C(col).alias("value")).agg(F.count("*").alias("n"))
-        targets = getattr(feeds, parent).select(C(key).alias("_target")).distinct().withColumn("_hit", F.lit(True))
-        j = values.join(targets, values["value"] == targets["_target"], "left")
-        dangling = C("_hit").isNull()
-        parts.append(
-            j.agg(
-                F.sum("n").alias("rows"),
-                F.sum(F.when(dangling, C("n")).otherwise(0)).alias("dangling_rows"),
-                F.count(F.when(dangling & C("value").isNotNull(), 1)).alias("dangling_values"),
-            ).select(
-                F.lit(f"{child}.{col}").alias("reference"),
-                F.coalesce(C("rows"), F.lit(0)).cast("bigint").alias("rows"),
-                F.coalesce(C("dangling_rows"), F.lit(0)).cast("bigint").alias("dangling_rows"),
-                C("dangling_values").cast("bigint").alias("dangling_values"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """Rows, dangling rows and dangling distinct values for every reference between the feeds.
+
+    Each child table is scanned once: its reference columns are stacked into
+    (reference, value) rows and counted per value with a partial-then-final aggregate.
+    All parents' keys are stacked the same way, so one join on (reference, value) and
+    one aggregate per reference finish the report; nothing is split per reference.
+    """
+    children: dict[str, list[str]] = {}
+    for child, col, _, _ in REFERENCES:
+        children.setdefault(child, []).append(col)
+    stacked = [
+        getattr(feeds, child).select(
+            F.explode(
+                F.array(*[F.struct(F.lit(f"{child}.{col}").alias("reference"), C(col).cast("bigint").alias("value")) for col in cols])
+            ).alias("r")
+        ).select("r.*")
+        for child, cols in children.items()
+    ]
+    values = reduce(DataFrame.unionByName, stacked).groupBy("reference", "value").agg(F.count("*").alias("n"))
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            getattr(feeds, parent).select(F.lit(f"{child}.{col}").alias("_reference"), C(key).cast("bigint").alias("_key"))
+            for child, col, parent, key in REFERENCES
+        ],
+    ).distinct()
+    j = values.join(keys, (values["reference"] == keys["_reference"]) & (values["value"] == keys["_key"]), "left")
+    dangling = C("_key").isNull()
+    stats = j.groupBy("reference").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(dangling, C("n")).otherwise(0)).alias("dangling_rows"),
+        F.count(F.when(dangling & C("value").isNotNull(), 1)).alias("dangling_values"),
+    )
+    names = feeds.spark.createDataFrame([(f"{c}.{col}",) for c, col, _, _ in REFERENCES], "reference string")
+    out = names.join(stats, "reference", "left")
+    return out.select(
+        "reference",
+        *[F.coalesce(C(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "dangling_rows", "dangling_values")],
+    )
 
 
 def late_arrivals(feeds: Feeds, max_days: int = 7) -> DataFrame:
