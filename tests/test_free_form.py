@@ -192,3 +192,12 @@ def test_strengths_match_direct_rounds(spark, sf0001):
     assert set(got) == set(want)
     for d, s in want.items():
         assert abs(got[d] - s) < 1e-9
+
+
+def test_lap_quarantine_stream_accounts_for_every_row(spark, odd):
+    quarantine = streams.stream_lap_quarantine(spark, odd)
+    layers = Layers.for_input(spark, odd)
+    accepted = spark.read.parquet(streams.StreamPaths(layers, "lap_quarantine").output + "/accepted")
+    total = _pandas(odd, "lap_times").shape[0]
+    assert accepted.count() + quarantine.count() == total
+    assert accepted.where(F.col("milliseconds").isNull()).count() == 0
