@@ -201,3 +201,19 @@ def test_lap_quarantine_stream_accounts_for_every_row(spark, odd):
     total = _pandas(odd, "lap_times").shape[0]
     assert accepted.count() + quarantine.count() == total
     assert accepted.where(F.col("milliseconds").isNull()).count() == 0
+
+
+def test_validation_splits_every_row_and_clean_rows_pass_every_rule(spark, odd):
+    from pitwall.plans import quality
+
+    quarantine = quality.validate_results(spark, odd)
+    layers = Layers.for_input(spark, odd)
+    clean = spark.table(layers.processed("results_clean"))
+    raw = _pandas(odd, "results")
+    assert clean.count() + quarantine.count() == len(raw)
+    c = clean.toPandas()
+    assert not c.duplicated().any()
+    assert c["raceId"].isin(set(_pandas(odd, "races")["raceId"])).all()
+    assert c["driverId"].isin(set(_pandas(odd, "drivers")["driverId"])).all()
+    assert c["constructorId"].isin(set(_pandas(odd, "constructors")["constructorId"])).all()
+    assert c["points"].notna().all()
