@@ -217,3 +217,16 @@ def test_validation_splits_every_row_and_clean_rows_pass_every_rule(spark, odd):
     assert c["driverId"].isin(set(_pandas(odd, "drivers")["driverId"])).all()
     assert c["constructorId"].isin(set(_pandas(odd, "constructors")["constructorId"])).all()
     assert c["points"].notna().all()
+
+
+def test_all_season_standings_agree_with_latest_season(spark, sf001):
+    from pitwall.plans import standings
+
+    every = standings.season_standings_all_years(spark, sf001)
+    latest_year = every.select(F.max("race_year")).first()[0]
+    some = {
+        (r["driver_name"], r["team"]): (r["wins"], r["points"])
+        for r in every.where(F.col("race_year") == latest_year).collect()
+    }
+    latest = {(r["driver_name"], r["team"]): (r["Wins"], r["Points"]) for r in standings.latest_season_standings(spark, sf001).collect()}
+    assert some == latest
