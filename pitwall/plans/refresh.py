@@ -92,6 +92,23 @@ def _table_name(layers: Layers, table: str) -> str:
     return layers.presentation(table) if table in MART_TABLES else layers.processed(table)
 
 
+def _point_table_at(spark: SparkSession, name: str, folder: str) -> None:
+    """Make catalog table ``name`` read the committed files in ``folder``.
+
+    The catalog may have forgotten the table (a new session) or point it at another
+    landing folder's copy (one session serving several inputs); either way it is
+    re-registered over ``folder``. The files are not touched.
+    """
+    if spark.catalog.tableExists(name):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
+        if rows and rows[0]["data_type"].rstrip("/") == folder.rstrip("/"):
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+
+
 def _write(spark: SparkSession, source_dir: str, layers: Layers, table: str) -> None:
     if table == "race_results":
         marts.write_race_results(spark, layers)
@@ -128,10 +145,7 @@ def refresh(
                 continue
             folder, name = _table_folder(layers, table), _table_name(layers, table)
             if resume and table not in force and (table, fps[table]) in done and storage.committed(spark, folder):
-                if not spark.catalog.tableExists(name):
-                    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
-                    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-                        spark.catalog.recoverPartitions(name)
+                _point_table_at(spark, name, folder)
                 continue
             todo.append(table)
         if not todo:

@@ -166,3 +166,13 @@ def test_export_replaces_every_earlier_season_folder(spark, sf0001):
     latest = max(full)
     only_latest = refresh.export_by_season(spark, mart.where(F.col("race_year") == latest), folder).collect()
     assert [(r["race_year"], r["row_count"]) for r in only_latest] == [(latest, full[latest])]
+
+
+def test_one_session_serving_two_landing_folders_reads_the_right_tables(spark, sf0001, sf001):
+    from pitwall.plans import standings
+
+    first = standings.latest_season_standings(spark, sf0001).collect()
+    second = standings.latest_season_standings(spark, sf001).collect()
+    assert standings.latest_season_standings(spark, sf0001).collect() == first
+    assert standings.latest_season_standings(spark, sf001).collect() == second
+    assert first != second
