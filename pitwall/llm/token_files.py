@@ -28,6 +28,7 @@ SEGMENT_IDS = 1 << 22
 SCALE = 20  # frequencies of a table sum to 2 ** SCALE
 LOW = np.uint64(1 << 31)  # states lie from LOW to 2 ** 63
 MEMO_WORDS = 400_000
+GROUP = 500  # texts whose new words are encoded together
 
 SCHEMA = (
     "part int, segment int, ids_before bigint, doc_ids array<bigint>, lengths array<bigint>, symbols binary, frequencies binary, "
@@ -123,28 +124,30 @@ def _writer(tokenizer, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         part, segment, before = TaskContext.get().partitionId(), 0, 0
         doc_ids, coded, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                doc_ids.append(doc_id)
-                coded.append(encode(text.as_py() or ""))
-                size += len(coded[-1]) // 4
-                if size >= SEGMENT_IDS:
-                    yield _segment(part, segment, before, doc_ids, coded)
-                    segment, before = segment + 1, before + size
-                    doc_ids, coded, size = [], [], 0
+            for own in (batch.slice(at, GROUP) for at in range(0, batch.num_rows, GROUP)):
+                for doc_id, ids in zip(own["doc_id"].to_pylist(), encode([t or "" for t in own["text"].to_pylist()])):
+                    doc_ids.append(doc_id)
+                    coded.append(ids)
+                    size += len(ids) // 4
+                    if size >= SEGMENT_IDS:
+                        yield _segment(part, segment, before, doc_ids, coded)
+                        segment, before = segment + 1, before + size
+                        doc_ids, coded, size = [], [], 0
         if doc_ids:
             yield _segment(part, segment, before, doc_ids, coded)
 
     return run
 
 
-def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[str], bytes]:
-    """A function from a text to its ids as 32-bit integers, with ``end_id`` after them.
+def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], Iterator[bytes]]:
+    """A function from texts to their ids as 32-bit integers, with ``end_id`` after each text.
 
     A byte-level tokenizer never joins what lies before a blank with the word after it,
     so texts without neighbouring white space are encoded word by word, and words met
     before are taken from a memo. Other texts are encoded whole.
     """
     import re
+    from array import array
 
     from tokenizers import Tokenizer
 
@@ -153,21 +156,17 @@ def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[str], bytes]:
     tokenizer.encode_special_tokens = True
     end, memo = np.uint32(end_id).tobytes(), {}
     spaced = re.compile(r"\s\s").search
-    pack = lambda ids: np.array(ids, np.uint32).tobytes()
-
-    def encode(text: str) -> bytes:
-        if spaced(text):
-            return pack(tokenizer.encode(text, add_special_tokens=False).ids) + end
-        first, *words = text.split(" ")
-        new = list({w for w in words if w not in memo})
-        if new:
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)):
-                memo[word] = pack(found.ids)
-        head = pack(tokenizer.encode(first, add_special_tokens=False).ids) if first else b""
-        return b"".join([head, *map(memo.__getitem__, words), end])
+    pack = lambda found: array("I", found.ids).tobytes()
+
+    def encode(texts: list[str]) -> Iterator[bytes]:
+        if len(memo) > MEMO_WORDS:
+            memo.clear()
+        parts = [[t] if spaced(t) else t.split(" ") for t in texts]
+        heads = [words.pop(0) for words in parts]  # every other word follows a blank
+        new = list(set().union(*parts).difference(memo))
+        memo.update(zip(new, map(pack, tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False))))
+        for words, head in zip(parts, tokenizer.encode_batch_fast(heads, add_special_tokens=False)):
+            yield b"".join([pack(head), *map(memo.__getitem__, words), end])
 
     return encode
 
