@@ -36,7 +36,9 @@ class Layers:
     @classmethod
     def for_input(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Layers":
         """Layers kept in the session's warehouse, apart for every input folder."""
-        return cls.under(f"{warehouse_root(spark).rstrip('/')}/pitwall/{input_tag(source_dir)}", **kwargs)
+        tag = input_tag(source_dir)
+        names = {f"{layer}_db": f"f1_{layer}_{tag}" for layer in ("raw", "processed", "presentation")}
+        return cls.under(f"{warehouse_root(spark).rstrip('/')}/pitwall/{tag}", **(names | kwargs))
 
     def processed_path(self, table: str) -> str:
         return f"{self.processed_root}/{table.lower()}"

@@ -14,17 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.session import cut_lineage
+from pitwall.session import cut_lineage, discard
 
 C = F.col
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component): ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``."""
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component): ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.
+
+    Rounds go on until no label changes.
+    """
     both = edges.select("src", "dst").unionByName(edges.select(C("dst").alias("src"), C("src").alias("dst")))
     both = cut_lineage(both.where(C("src") != C("dst")).distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", C("node")))
-    for _ in range(max_rounds):
+    while True:
         heard = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "heard"), "dst").select(
             C("src").alias("node"), "heard"
         )
@@ -40,7 +43,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         jumped = cut_lineage(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(C("label") != C("_old"))
+        settled = changed.isEmpty()
+        discard(labels)
         labels = jumped
-        if changed.isEmpty():
+        if settled:
             break
+    discard(both)
     return labels.select("node", C("label").alias("component"))

@@ -28,6 +28,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` committed (its _SUCCESS marker exists)."""
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")

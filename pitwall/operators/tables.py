@@ -1,16 +1,26 @@
 """Writing and inspecting stored tables.
 
-Tables are written with an explicit location, which makes them external catalog
-tables: a rerun in a new session, whose catalog has forgotten the table, can still
-replace the folder whole instead of failing on an unknown existing location.
+Every write makes a new version folder under the table's path, and readers take the
+newest committed one. Jobs that run side by side so never change files that another
+reads. The catalog name is moved to a version once its write has committed. Earlier versions
+stay until whoever runs the store removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+from threading import Lock
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pitwall.operators import storage
+
+# Moving a name takes two catalog steps; threads of one session take turns.
+catalog_lock = Lock()
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -25,33 +35,56 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
-) -> None:
-    """Create or wholly replace ``table`` stored at ``path``.
+    tag: str = "",
+) -> DataFrame:
+    """Write a new version of ``table`` under ``path``, name it in the catalog and return its rows.
 
-    With ``partition_by`` there is one folder per value and every partition of an
-    earlier run goes. The rows are rebalanced on the partition columns first so
-    each value is written by few tasks into few files, while adaptive execution can
-    still split a hot value across several tasks.
+    ``tag`` marks what the version was made from, for ``newest_version``.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt).mode("overwrite").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    spark = df.sparkSession
-    # An earlier definition may point elsewhere or hold another schema: replace it.
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer.saveAsTable(table)
+    folder = write_version(df, path, partition_by, fmt, tag)
+    point_table_at(df.sparkSession, table, folder, fmt)
+    return read_version(df.sparkSession, folder, df.schema, fmt)
+
 
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet", tag: str = "") -> str:
+    """Write ``df`` to a new folder under ``path`` and return the folder.
 
-def write_folder(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Replace the folder ``path`` whole with ``df``'s rows, one sub-folder per partition value."""
+    With ``partition_by`` there is one sub-folder per value. The rows are rebalanced on the
+    partition columns first so each value is written by few tasks into few files, while
+    adaptive execution can still split a hot value across several tasks.
+    """
+    folder = f"{path.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{tag}-{uuid.uuid4().hex[:8]}"
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(folder)
+    return folder
+
+
+def newest_version(spark: SparkSession, path: str, tag: str | None = None) -> str | None:
+    """The newest committed version under ``path``, of those with ``tag`` if one is given."""
+    names = [n for n in storage.folders(spark, path) if n.count("-") == 2 and (tag is None or n.split("-")[1] == tag)]
+    for name in sorted(names, reverse=True):
+        folder = f"{path.rstrip('/')}/{name}"
+        if storage.committed(spark, folder):
+            return folder
+    return None
+
+
+def read_version(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """The rows of a version, also when it has none, with columns in the order of ``schema``."""
+    return spark.read.format(fmt).schema(schema).load(folder).select(*schema.names)
+
+
+def point_table_at(spark: SparkSession, table: str, folder: str, fmt: str = "parquet") -> None:
+    """Make catalog table ``table`` read the committed files in ``folder``; no files are touched."""
+    with catalog_lock:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{folder}'")
+        if any(c.isPartition for c in spark.catalog.listColumns(table)):
+            spark.catalog.recoverPartitions(table)
 
 
 def _table_files(spark: SparkSession, table: str) -> DataFrame:

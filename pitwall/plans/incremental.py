@@ -1,9 +1,9 @@
 """Loading deliveries incrementally, restartable after a stop.
 
 A delivery is the set of rows sharing a ``file_date``. Applied deliveries are noted
-in a small ledger folder after their data has committed, so a restart only picks up
-what is missing; applying a delivery again is harmless because both loads are
-idempotent:
+in a small ledger folder, with their row count and a digest of their rows, after their data
+has committed. A restart so only picks up what is missing, and a day that has gained or
+changed rows since is applied again, which is harmless because both loads are idempotent:
 
 * results are upserted by resultId into a bucketed store (newest delivery wins);
 * lap times are stored with one folder per delivery day, and a row identical in all
@@ -23,26 +23,29 @@ from pitwall.sources import Feeds, schemas
 
 C = F.col
 RESULT_COLUMNS = [f.split(" ")[0] for f in schemas.RESULTS_DELIVERED.split(", ")]
+LEDGER = "file_date date, rows bigint, digest string, applied_at timestamp"
 LAP_COLUMNS = [f.split(" ")[0] for f in schemas.LAP_TIMES_DELIVERED.split(", ")]
 
 
 def _applied(spark: SparkSession, ledger: str) -> DataFrame | None:
     if not storage.exists(spark, ledger):
         return None
-    return spark.read.parquet(ledger).select("file_date").distinct()
+    notes = spark.read.schema(LEDGER).parquet(ledger).groupBy("file_date")
+    return notes.agg(F.max_by(F.struct("rows", "digest"), "applied_at").alias("noted")).select("file_date", "noted.*")
 
 
 def pending_deliveries(spark: SparkSession, feed: DataFrame, ledger: str) -> list[tuple]:
-    """(delivery day, rows) for days present in ``feed`` and not yet in the ledger, oldest first."""
-    days = feed.groupBy("file_date").agg(F.count("*").alias("rows"))
+    """(delivery day, rows, digest) for days of ``feed`` that the ledger lacks or notes otherwise, oldest first."""
+    digest = F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)")).cast("string")
+    days = feed.groupBy("file_date").agg(F.count("*").alias("rows"), digest.alias("digest"))
     done = _applied(spark, ledger)
     if done is not None:
-        days = days.join(done, "file_date", "left_anti")
-    return sorted((r["file_date"], r["rows"]) for r in days.collect())
+        days = days.join(done, ["file_date", "rows", "digest"], "left_anti")
+    return sorted((r["file_date"], r["rows"], r["digest"]) for r in days.collect())
 
 
 def _note(spark: SparkSession, ledger: str, days: list) -> None:
-    spark.createDataFrame([(d,) for d in days], "file_date date").withColumn(
+    spark.createDataFrame(days, "file_date date, rows bigint, digest string").withColumn(
         "applied_at", F.current_timestamp()
     ).coalesce(1).write.mode("append").parquet(ledger)
 
@@ -50,12 +53,12 @@ def _note(spark: SparkSession, ledger: str, days: list) -> None:
 def _chunks(days: list[tuple], max_rows: int):
     """Consecutive runs of delivery days holding at most ``max_rows`` rows (one day may exceed it alone)."""
     run, rows = [], 0
-    for day, n in days:
-        if run and rows + n > max_rows:
+    for day in days:
+        if run and rows + day[1] > max_rows:
             yield run
             run, rows = [], 0
         run.append(day)
-        rows += n
+        rows += day[1]
     if run:
         yield run
 
@@ -65,7 +68,7 @@ def upsert_results(
 ) -> DataFrame:
     """Apply pending results deliveries in ascending order; return the target (one row per resultId)."""
     for days in _chunks(pending_deliveries(spark, results, ledger), rows_per_commit):
-        batch = results.where(C("file_date").isin(days)).select(*RESULT_COLUMNS)
+        batch = results.where(C("file_date").isin([d[0] for d in days])).select(*RESULT_COLUMNS)
         upsert(spark, batch, target, ["resultId"], "file_date", buckets)
         _note(spark, ledger, days)
     if not storage.exists(spark, target):
@@ -78,7 +81,7 @@ def append_lap_deliveries(
 ) -> DataFrame:
     """Apply pending lap-time deliveries; return the target (the distinct lap rows)."""
     for days in _chunks(pending_deliveries(spark, laps, ledger), rows_per_commit):
-        day_rows = laps.where(C("file_date").isin(days)).select(*LAP_COLUMNS).dropDuplicates()
+        day_rows = laps.where(C("file_date").isin([d[0] for d in days])).select(*LAP_COLUMNS).dropDuplicates()
         (
             day_rows.withColumn("delivery", C("file_date"))
             .repartition("delivery")

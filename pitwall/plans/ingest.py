@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import full_name, iso_date, race_timestamp, source_label
 from pitwall.layers import Layers
-from pitwall.operators.tables import create_namespace, write_table
+from pitwall.operators.tables import create_namespace, newest_version, read_version, write_table
 from pitwall.sources import feed_path, read_feed, schemas
 
 C = F.col
@@ -167,30 +167,32 @@ def ingest(
     raw_path: str,
     layers: Layers,
     fmt: str = "parquet",
+    tag: str = "",
     **reader_options,
 ) -> DataFrame:
-    """Read one feed under its declared schema and wholly replace its processed table."""
+    """Read one feed under its declared schema and write its processed table anew."""
     create_namespace(spark, layers.processed_db, layers.processed_root)
     raw = read_feed(spark, raw_path, spec.schema, fmt, **reader_options)
     out = spec.transform(raw, layers.source_label)
-    write_table(out, layers.processed(spec.table), layers.processed_path(spec.table), spec.partition_by)
-    return read_processed(spark, layers, spec.table)
+    return write_table(out, layers.processed(spec.table), layers.processed_path(spec.table), spec.partition_by, tag=tag)
 
 
 def read_processed(spark: SparkSession, layers: Layers, table: str) -> DataFrame:
-    """A processed table by name, columns in the spec's order (a partition column is stored last)."""
+    """The newest committed version of a processed table."""
     spec = SPECS[table]
-    order = spec.transform(spark.createDataFrame([], spec.schema), layers.source_label).columns
-    return spark.table(layers.processed(table)).select(*order)
+    folder = newest_version(spark, layers.processed_path(table))
+    if folder is None:
+        raise ValueError(f"{table} has not been written under {layers.processed_root}")
+    return read_version(spark, folder, spec.transform(spark.createDataFrame([], spec.schema), layers.source_label).schema)
 
 
 def ingest_from_landing(
-    spark: SparkSession, table: str, source_dir: str, layers: Layers | None = None, fmt: str = "parquet"
+    spark: SparkSession, table: str, source_dir: str, layers: Layers | None = None, fmt: str = "parquet", tag: str = "", **reader_options
 ) -> DataFrame:
     """Ingest feed ``table`` from a landing folder into the processed layer."""
     layers = layers or Layers.for_input(spark, source_dir)
     spec = SPECS[table]
-    return ingest(spark, spec, feed_path(source_dir, spec.feed, fmt), layers, fmt)
+    return ingest(spark, spec, feed_path(source_dir, spec.feed, fmt), layers, fmt, tag, **reader_options)
 
 
 def ingest_circuits(spark: SparkSession, source_dir: str) -> DataFrame:

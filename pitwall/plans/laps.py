@@ -408,5 +408,5 @@ def dedupe_lap_times(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers.for_input(spark, source_dir)
     create_namespace(spark, layers.processed_db, layers.processed_root)
     table = layers.processed("lap_times_deduplicated")
-    write_table(distinct_laps(Feeds(spark, source_dir).lap_times), table, layers.processed_path("lap_times_deduplicated"))
-    return spark.table(table).select(*LAP_COLUMNS)
+    rows = distinct_laps(Feeds(spark, source_dir).lap_times).select(*LAP_COLUMNS)
+    return write_table(rows, table, layers.processed_path("lap_times_deduplicated"))

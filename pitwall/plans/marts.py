@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.layers import Layers
-from pitwall.operators.tables import create_namespace, write_table
+from pitwall.operators.tables import create_namespace, newest_version, read_version, write_table
 from pitwall.plans import ingest as ingest_jobs
 
 C = F.col
@@ -82,46 +82,44 @@ def build_drivers_constructors_results(
     return joined.select(*DRIVERS_CONSTRUCTORS_COLUMNS[:-1], stamp.cast("timestamp").alias("created_date"))
 
 
-def _processed_reader(spark: SparkSession, layers: Layers):
-    def read(table: str) -> DataFrame:
-        return ingest_jobs.read_processed(spark, layers, table)
+def write_race_results(spark: SparkSession, layers: Layers, as_of: Column | None = None, tag: str = "") -> DataFrame:
+    """Write the presentation race_results table anew from the processed tables."""
+    return _write(spark, layers, "race_results", as_of, tag)
 
-    return read
 
+def write_drivers_constructors_results(
+    spark: SparkSession, layers: Layers, as_of: Column | None = None, tag: str = ""
+) -> DataFrame:
+    """Write the presentation drivers_constructors_results table anew from the processed tables."""
+    return _write(spark, layers, "drivers_constructors_results", as_of, tag)
 
-def write_race_results(spark: SparkSession, layers: Layers, as_of: Column | None = None) -> None:
-    """Replace the presentation race_results table from the processed tables.
 
-    The mart is stored with one folder per season, so the latest-season standings
-    read only the newest partition.
-    """
-    p = _processed_reader(spark, layers)
-    mart = build_race_results(p("results"), p("races"), p("circuits"), p("drivers"), p("constructors"), as_of)
+def _write(spark: SparkSession, layers: Layers, mart: str, as_of: Column | None, tag: str) -> DataFrame:
+    """Marts have one folder per season, so the latest-season standings read only the newest."""
+    rows = BUILDERS[mart](*(ingest_jobs.read_processed(spark, layers, t) for t in MART_INPUTS[mart]), as_of)
     create_namespace(spark, layers.presentation_db, layers.presentation_root)
-    write_table(mart, layers.presentation("race_results"), layers.presentation_path("race_results"), ("race_year",))
+    return write_table(rows, layers.presentation(mart), layers.presentation_path(mart), ("race_year",), tag=tag)
 
 
-def write_drivers_constructors_results(spark: SparkSession, layers: Layers, as_of: Column | None = None) -> None:
-    """Replace the presentation drivers_constructors_results table from the processed tables."""
-    p = _processed_reader(spark, layers)
-    mart = build_drivers_constructors_results(p("results"), p("drivers"), p("constructors"), p("races"), as_of)
-    create_namespace(spark, layers.presentation_db, layers.presentation_root)
-    write_table(
-        mart,
-        layers.presentation("drivers_constructors_results"),
-        layers.presentation_path("drivers_constructors_results"),
-        ("race_year",),
-    )
+def read_mart(spark: SparkSession, layers: Layers, mart: str) -> DataFrame:
+    """The newest committed version of a mart."""
+    folder = newest_version(spark, layers.presentation_path(mart))
+    if folder is None:
+        raise ValueError(f"{mart} has not been written under {layers.presentation_root}")
+    specs = [ingest_jobs.SPECS[t] for t in MART_INPUTS[mart]]
+    empty = [s.transform(spark.createDataFrame([], s.schema), layers.source_label) for s in specs]
+    return read_version(spark, folder, BUILDERS[mart](*empty).schema)
 
 
 def read_race_results(spark: SparkSession, layers: Layers) -> DataFrame:
-    return spark.table(layers.presentation("race_results")).select(*RACE_RESULTS_COLUMNS)
+    return read_mart(spark, layers, "race_results")
 
 
 def read_drivers_constructors_results(spark: SparkSession, layers: Layers) -> DataFrame:
-    return spark.table(layers.presentation("drivers_constructors_results")).select(*DRIVERS_CONSTRUCTORS_COLUMNS)
+    return read_mart(spark, layers, "drivers_constructors_results")
 
 
+BUILDERS = {"race_results": build_race_results, "drivers_constructors_results": build_drivers_constructors_results}
 MART_INPUTS = {
     "race_results": ("results", "races", "circuits", "drivers", "constructors"),
     "drivers_constructors_results": ("results", "drivers", "constructors", "races"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.graph import connected_components
 from pitwall.operators.versions import valid_results, with_season
 from pitwall.plans.laps import distinct_laps
-from pitwall.session import cut_lineage
+from pitwall.session import cut_lineage, discard
 from pitwall.sources import Feeds
 
 C = F.col
@@ -243,7 +243,7 @@ def driver_style_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return style_clusters(f.drivers, f.results, f.lap_times)
 
 
-def finishing_order_strengths(results: DataFrame, races: DataFrame, rounds: int = 30) -> DataFrame:
+def finishing_order_strengths(results: DataFrame, races: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Driver strengths fitted jointly to every race's finishing order (Plackett-Luce model).
 
     A finishing order is read as a sequence of choices: the winner is picked from the
@@ -254,7 +254,8 @@ def finishing_order_strengths(results: DataFrame, races: DataFrame, rounds: int
     are one won and one lost comparison against a reference driver of strength 1, which
     keeps every strength finite. The field totals are suffix sums in a window over one
     race's entrants; everything else is a per-driver aggregate, so no pair of drivers is
-    ever formed. Each round's strengths are checkpointed. ``strength`` is the natural log.
+    ever formed. Each round's strengths are checkpointed. Rounds end when no log-strength
+    moves by more than ``tolerance``. ``strength`` is the natural log.
     """
     v = valid_results(results.select("resultId", "raceId", "driverId", "positionOrder", "file_date"))
     v = with_season(v, races).where(C("positionOrder").isNotNull() & C("driverId").isNotNull())
@@ -273,16 +274,20 @@ def finishing_order_strengths(results: DataFrame, races: DataFrame, rounds: int
     weights = picks.select("driverId", F.lit(1.0).alias("w"))
     from_stage_on = field.orderBy(C("stage").desc()).rowsBetween(Window.unboundedPreceding, 0)
     up_to_stage = field.orderBy("stage").rowsBetween(Window.unboundedPreceding, 0)
-    for _ in range(rounds):
+    settled = picks.isEmpty()
+    while not settled:
         x = staged.join(weights, "driverId")
         x = x.withColumn("remaining", F.sum("w").over(from_stage_on))
         x = x.withColumn("inv", F.when(C("stage") < C("entrants"), 1.0 / C("remaining")).otherwise(0.0))
         x = x.withColumn("exposure", F.sum("inv").over(up_to_stage))
         denom = x.groupBy("driverId").agg(F.sum("exposure").alias("exposure"), F.max("w").alias("w"))
         updated = denom.join(picks, "driverId").select(
-            "driverId", ((C("picked") + 1.0) / (C("exposure") + 2.0 / (C("w") + 1.0))).alias("w")
+            "driverId", ((C("picked") + 1.0) / (C("exposure") + 2.0 / (C("w") + 1.0))).alias("w"), C("w").alias("before")
         )
-        weights = cut_lineage(updated)
+        updated = cut_lineage(updated)
+        settled = updated.where(F.abs(F.log(C("w") / C("before"))) > tolerance).isEmpty()
+        discard(weights)
+        weights = updated.drop("before") if settled else updated.select("driverId", "w")
     return weights.join(picks, "driverId").select(
         C("driverId").alias("driver_id"), F.log("w").alias("strength"), "races_rated"
     )

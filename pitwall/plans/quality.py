@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import iso_date, name_part_key, spelling_key
 from pitwall.layers import Layers
 from pitwall.operators.tables import create_namespace, write_table
+from pitwall.session import cut_lineage, discard
 from pitwall.sources import Feeds, schemas
 
 C = F.col
@@ -57,22 +57,16 @@ def check_results(results: DataFrame, races: DataFrame, drivers: DataFrame, cons
 def validate_results_into(spark: SparkSession, feeds: Feeds, layers: Layers) -> DataFrame:
     """Write clean results and a quarantine of rejected rows with reasons; return the quarantine.
 
-    The checked rows are persisted once so both writes share one evaluation of the joins.
+    The checked rows are written once, so both tables share one evaluation of the joins.
     """
-    checked = check_results(feeds.results, feeds.races, feeds.drivers, feeds.constructors).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        create_namespace(spark, layers.processed_db, layers.processed_root)
-        clean = checked.where(C("reason").isNull()).select(*RESULT_COLUMNS)
-        quarantine = checked.where(C("reason").isNotNull()).select(
-            C("resultId").alias("result_id"), "file_date", "reason"
-        )
-        write_table(clean, layers.processed("results_clean"), layers.processed_path("results_clean"))
-        write_table(quarantine, layers.processed("results_quarantine"), layers.processed_path("results_quarantine"))
-    finally:
-        checked.unpersist()
-    return spark.table(layers.processed("results_quarantine"))
+    checked = cut_lineage(check_results(feeds.results, feeds.races, feeds.drivers, feeds.constructors))
+    create_namespace(spark, layers.processed_db, layers.processed_root)
+    clean = checked.where(C("reason").isNull()).select(*RESULT_COLUMNS)
+    quarantine = checked.where(C("reason").isNotNull()).select(C("resultId").alias("result_id"), "file_date", "reason")
+    write_table(clean, layers.processed("results_clean"), layers.processed_path("results_clean"))
+    rejected = write_table(quarantine, layers.processed("results_quarantine"), layers.processed_path("results_quarantine"))
+    discard(checked)
+    return rejected
 
 
 # (child feed, column, parent feed, parent key) for every reference between the feeds.

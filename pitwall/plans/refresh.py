@@ -1,15 +1,18 @@
 """Running the layers: raw registration, a full refresh, and resuming a stopped refresh.
 
-A refresh writes six processed tables and two marts. After each table's write has
-committed, a row (table, input fingerprint) is appended to a small ledger table
-beside the layers. A table counts as complete when its folder holds a committed
-write and the ledger shows it was built from the current inputs; resuming rewrites
-every other table whole and re-registers complete tables the catalog has forgotten.
+A refresh writes six processed tables and two marts. The folder of each version carries
+the fingerprint of the inputs it was built from. A table counts as complete when a
+committed version of the current inputs exists; resuming writes every other table anew
+and names complete tables again that the catalog has forgotten.
+
+The feeds may land in different formats: ``formats`` gives each feed's own, as a name or as
+(name, reader options), and Parquet is the default.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,18 +21,29 @@ from pyspark.sql import functions as F
 
 from pitwall.layers import Layers
 from pitwall.operators import storage
-from pitwall.operators.tables import create_namespace, partition_inventory as inventory_of, table_detail as detail_of, write_folder
+from pitwall.operators.tables import (
+    catalog_lock,
+    create_namespace,
+    newest_version,
+    partition_inventory as inventory_of,
+    point_table_at,
+    read_version,
+    table_detail as detail_of,
+    write_version,
+)
 from pitwall.plans import ingest as ingest_jobs
 from pitwall.plans import marts
+from pitwall.plans.marts import read_mart
 from pitwall.plans.standings import standings_of_latest_season
 from pitwall.sources import feed_path, register_external_table, schemas
 
 C = F.col
 
 MART_TABLES = ("race_results", "drivers_constructors_results")
+Formats = Mapping[str, "str | tuple[str, dict]"]
 
 
-def register_raw(spark: SparkSession, source_dir: str, layers: Layers, fmt: str = "parquet") -> DataFrame:
+def register_raw(spark: SparkSession, source_dir: str, layers: Layers, formats: Formats = {}) -> DataFrame:
     """Create the three namespaces and register the six raw feeds as external tables.
 
     Returns one row per raw table with the row count a full scan of it gives.
@@ -40,20 +54,22 @@ def register_raw(spark: SparkSession, source_dir: str, layers: Layers, fmt: str
     counts = []
     for name, schema in schemas.RAW_TABLE_SCHEMAS.items():
         table = layers.raw(name)
-        register_external_table(spark, table, schema, feed_path(source_dir, name, fmt), fmt)
-        counts.append(spark.table(table).groupBy().count().select(F.lit(name).alias("table_name"), C("count").alias("row_count")))
+        fmt, options = _format(formats, name)
+        with catalog_lock:
+            register_external_table(spark, table, schema, feed_path(source_dir, name, fmt), fmt, **options)
+            rows = spark.table(table)
+        counts.append(rows.groupBy().count().select(F.lit(name).alias("table_name"), C("count").alias("row_count")))
     return reduce(DataFrame.unionByName, counts)
 
 
-# Ledger of committed table writes --------------------------------------------------------
-
+def _format(formats: Formats, feed: str) -> tuple[str, dict]:
+    own = formats.get(feed, "parquet")
+    return (own, {}) if isinstance(own, str) else own
 
-def _ledger_path(layers: Layers) -> str:
-    return layers.side_root("_refresh_ledger")
 
-
-def _input_fingerprints(spark: SparkSession, source_dir: str, layers: Layers) -> dict[str, str]:
-    feeds = {t: storage.fingerprint(spark, feed_path(source_dir, ingest_jobs.SPECS[t].feed)) for t in ingest_jobs.REFRESH_TABLES}
+def _input_fingerprints(spark: SparkSession, source_dir: str, layers: Layers, formats: Formats) -> dict[str, str]:
+    path = lambda feed: feed_path(source_dir, feed, _format(formats, feed)[0])
+    feeds = {t: storage.fingerprint(spark, path(ingest_jobs.SPECS[t].feed)) for t in ingest_jobs.REFRESH_TABLES}
     out = {}
     for t in ingest_jobs.REFRESH_TABLES:
         out[t] = _digest(layers.source_label, feeds[t])
@@ -63,25 +79,7 @@ def _input_fingerprints(spark: SparkSession, source_dir: str, layers: Layers) ->
 
 
 def _digest(*parts: str) -> str:
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()
-
-
-def _record(spark: SparkSession, layers: Layers, entries: list[tuple[str, str]]) -> None:
-    """Append (table, fingerprint) rows for tables whose writes have committed, in one write."""
-    if not entries:
-        return
-    rows = spark.createDataFrame(entries, "table_name string, fingerprint string").withColumn(
-        "written_at", F.current_timestamp()
-    )
-    rows.coalesce(1).write.mode("append").parquet(_ledger_path(layers))
-
-
-def _recorded(spark: SparkSession, layers: Layers) -> set[tuple[str, str]]:
-    path = _ledger_path(layers)
-    if not storage.exists(spark, path):
-        return set()
-    rows = spark.read.parquet(path).select("table_name", "fingerprint").distinct().collect()
-    return {(r["table_name"], r["fingerprint"]) for r in rows}
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def _table_folder(layers: Layers, table: str) -> str:
@@ -92,30 +90,14 @@ def _table_name(layers: Layers, table: str) -> str:
     return layers.presentation(table) if table in MART_TABLES else layers.processed(table)
 
 
-def _point_table_at(spark: SparkSession, name: str, folder: str) -> None:
-    """Make catalog table ``name`` read the committed files in ``folder``.
-
-    The catalog may have forgotten the table (a new session) or point it at another
-    landing folder's copy (one session serving several inputs); either way it is
-    re-registered over ``folder``. The files are not touched.
-    """
-    if spark.catalog.tableExists(name):
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-        if rows and rows[0]["data_type"].rstrip("/") == folder.rstrip("/"):
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.catalog.recoverPartitions(name)
-
-
-def _write(spark: SparkSession, source_dir: str, layers: Layers, table: str) -> None:
+def _write(spark: SparkSession, source_dir: str, layers: Layers, table: str, tag: str, formats: Formats) -> None:
     if table == "race_results":
-        marts.write_race_results(spark, layers)
+        marts.write_race_results(spark, layers, tag=tag)
     elif table == "drivers_constructors_results":
-        marts.write_drivers_constructors_results(spark, layers)
+        marts.write_drivers_constructors_results(spark, layers, tag=tag)
     else:
-        ingest_jobs.ingest_from_landing(spark, table, source_dir, layers)
+        fmt, options = _format(formats, ingest_jobs.SPECS[table].feed)
+        ingest_jobs.ingest_from_landing(spark, table, source_dir, layers, fmt, tag, **options)
 
 
 def refresh(
@@ -125,6 +107,7 @@ def refresh(
     resume: bool = False,
     only: tuple[str, ...] | None = None,
     force: tuple[str, ...] = (),
+    formats: Formats = {},
 ) -> list[str]:
     """Write the six processed tables and both marts; with ``resume`` skip complete ones.
 
@@ -135,25 +118,23 @@ def refresh(
     """
     create_namespace(spark, layers.processed_db, layers.processed_root)
     create_namespace(spark, layers.presentation_db, layers.presentation_root)
-    fps = _input_fingerprints(spark, source_dir, layers)
-    done = _recorded(spark, layers) if resume else set()
+    fps = _input_fingerprints(spark, source_dir, layers, formats)
     written: list[str] = []
     for stage in (ingest_jobs.REFRESH_TABLES, MART_TABLES):
         todo = []
         for table in stage:
             if only is not None and table not in only:
                 continue
-            folder, name = _table_folder(layers, table), _table_name(layers, table)
-            if resume and table not in force and (table, fps[table]) in done and storage.committed(spark, folder):
-                _point_table_at(spark, name, folder)
+            folder = newest_version(spark, _table_folder(layers, table), fps[table]) if resume and table not in force else None
+            if folder:
+                point_table_at(spark, _table_name(layers, table), folder)
                 continue
             todo.append(table)
         if not todo:
             continue
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            for future in [pool.submit(_write, spark, source_dir, layers, t) for t in todo]:
+            for future in [pool.submit(_write, spark, source_dir, layers, t, fps[t], formats) for t in todo]:
                 future.result()
-        _record(spark, layers, [(t, fps[t]) for t in todo])
         written.extend(todo)
     return written
 
@@ -172,9 +153,13 @@ def ensure_current(
     refresh(spark, source_dir, layers, resume=True, only=tuple(needed), force=force)
 
 
+def _read(spark: SparkSession, layers: Layers, table: str) -> DataFrame:
+    return read_mart(spark, layers, table) if table in MART_TABLES else ingest_jobs.read_processed(spark, layers, table)
+
+
 def table_row_counts(spark: SparkSession, layers: Layers) -> DataFrame:
     parts = [
-        spark.table(_table_name(layers, t)).groupBy().count().select(F.lit(t).alias("table_name"), C("count").alias("row_count"))
+        _read(spark, layers, t).groupBy().count().select(F.lit(t).alias("table_name"), C("count").alias("row_count"))
         for t in (*ingest_jobs.REFRESH_TABLES, *MART_TABLES)
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -187,12 +172,14 @@ def register_raw_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return register_raw(spark, source_dir, Layers.for_input(spark, source_dir))
 
 
-def refresh_all_layers(spark: SparkSession, source_dir: str, layers: Layers | None = None) -> DataFrame:
+def refresh_all_layers(
+    spark: SparkSession, source_dir: str, layers: Layers | None = None, formats: Formats = {}
+) -> DataFrame:
     """Raw registration, six ingests, both marts; returns the latest-season standings."""
     layers = layers or Layers.for_input(spark, source_dir)
-    register_raw(spark, source_dir, layers).collect()
-    refresh(spark, source_dir, layers)
-    return standings_of_latest_season(spark.table(layers.presentation("race_results")))
+    register_raw(spark, source_dir, layers, formats).collect()
+    refresh(spark, source_dir, layers, formats=formats)
+    return standings_of_latest_season(read_mart(spark, layers, "race_results"))
 
 
 def resume_layer_refresh(spark: SparkSession, source_dir: str, layers: Layers | None = None) -> DataFrame:
@@ -224,9 +211,8 @@ def partition_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_by_season(spark: SparkSession, mart: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` with the mart's rows, one sub-folder per race_year; count rows per year read back."""
-    write_folder(mart, folder, ("race_year",))
-    back = spark.read.parquet(folder)
+    """Publish the mart's rows as a new version in ``folder``, one sub-folder per race_year; count rows per year read back."""
+    back = read_version(spark, write_version(mart, folder, ("race_year",)), mart.schema)
     return back.groupBy(C("race_year").cast("int").alias("race_year")).agg(F.count("*").alias("row_count"))
 
 

@@ -90,11 +90,12 @@ def top_drivers(results: DataFrame, races: DataFrame, k: int = 10) -> DataFrame:
 
 def _current_mart(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
     """The presentation mart, rebuilt first only when it is missing or its inputs changed."""
+    from pitwall.plans.marts import read_mart
     from pitwall.plans.refresh import ensure_current
 
     layers = Layers.for_input(spark, source_dir)
     ensure_current(spark, source_dir, layers, (mart,))
-    return spark.table(layers.presentation(mart))
+    return read_mart(spark, layers, mart)
 
 
 def latest_season_standings(spark: SparkSession, source_dir: str) -> DataFrame:

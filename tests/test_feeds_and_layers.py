@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.layers import Layers
 from pitwall.operators import storage
-from pitwall.operators.tables import partition_inventory, table_detail
+from pitwall.operators.tables import newest_version, partition_inventory, table_detail
 from pitwall.plans import ingest, marts, refresh
 from pitwall.plans.standings import standings_of_latest_season
 from pitwall.sources import read_feed, register_external_table, schemas
@@ -129,7 +129,7 @@ def test_resume_after_a_stop_matches_a_clean_run(spark, sf0001):
     clean = {r["table_name"]: r["row_count"] for r in refresh.resume_layer_refresh(spark, sf0001, layers).collect()}
     # Simulate a stop mid-write: one table loses its commit marker and gains a stray file,
     # and the catalog forgets every table.
-    folder = layers.processed_path("results").replace("file:", "")
+    folder = newest_version(spark, layers.processed_path("results")).replace("file:", "")
     os.remove(folder + "/_SUCCESS")
     part = next(name for name in os.listdir(folder) if name.endswith(".parquet"))
     shutil.copy(os.path.join(folder, part), os.path.join(folder, "part-leftover-of-stopped-run.parquet"))
@@ -176,3 +176,52 @@ def test_one_session_serving_two_landing_folders_reads_the_right_tables(spark, s
     assert standings.latest_season_standings(spark, sf0001).collect() == first
     assert standings.latest_season_standings(spark, sf001).collect() == second
     assert first != second
+
+
+def test_jobs_side_by_side_keep_their_rows(spark, sf0001):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pitwall.plans import standings
+
+    jobs = [
+        marts.race_results, marts.drivers_constructors_results, standings.latest_season_standings, standings.season_standings_all_years,
+        refresh.resume_layer_refresh, refresh.export_race_results_by_season, refresh.refresh_all_layers, ingest.ingest_drivers, ingest.ingest_races,
+    ]
+    alone = [job(spark, sf0001).count() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        together = list(pool.map(lambda job: job(spark, sf0001).count(), jobs))
+    assert together == alone
+
+
+def test_refresh_over_mixed_text_feeds(spark):
+    root = _scratch()
+    _landing(root)
+    layers = Layers.under(f"{root}/out", raw_db="t_mix_r", processed_db="t_mix_p", presentation_db="t_mix_q")
+    formats = dict.fromkeys(("circuits", "races"), "csv") | dict.fromkeys(("constructors", "drivers", "results"), "json")
+    counts = formats | {"lap_times": "csv_noheader"}
+    with open(f"{root}/qualifying.json", "w") as f:  # one pretty-printed array
+        f.write('[\n  {\n    "qualifyId": 1,\n    "raceId": 10\n  },\n  {\n    "qualifyId": 2,\n    "raceId": 10\n  }\n]')
+    written = refresh.refresh(spark, root, layers, formats=counts)
+    assert len(written) == 8 and marts.read_race_results(spark, layers).count() == 4
+    qualifying = ingest.ingest_from_landing(spark, "qualifying", root, layers, "json", multiLine=True)
+    assert [r["qualify_id"] for r in qualifying.orderBy("qualify_id").collect()] == [1, 2]
+
+
+def test_deliveries_that_change_after_they_were_applied(spark, sf0001):
+    from pitwall.plans import incremental
+    from pitwall.sources import Feeds
+
+    feeds, root = Feeds(spark, sf0001), _scratch()
+    laps = feeds.lap_times
+    early = laps.where(F.pmod(F.xxhash64(*laps.columns), F.lit(2)) == 0)
+    incremental.append_lap_deliveries(spark, early, f"{root}/laps", f"{root}/laps_noted")
+    full = incremental.append_lap_deliveries(spark, laps, f"{root}/laps", f"{root}/laps_noted")
+    assert full.count() == laps.distinct().count()
+    results = feeds.results
+    changed = results.withColumn("points", F.col("points") + 1)
+    incremental.upsert_results(spark, results.where("resultId % 2 = 0"), f"{root}/results", f"{root}/results_noted")
+    incremental.upsert_results(spark, results, f"{root}/results", f"{root}/results_noted")
+    last = incremental.upsert_results(spark, changed, f"{root}/results", f"{root}/results_noted")
+    clean = incremental.upsert_results(spark, changed, f"{root}/clean", f"{root}/clean_noted")
+    assert last.count() == results.select("resultId").distinct().count()
+    assert last.exceptAll(clean).isEmpty() and clean.exceptAll(last).isEmpty()
