@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import WordHasher, Words, grams, mix
+from pitwall.llm.words import IDENTITY, WordHasher, Words, grams, identity, mix
 from pitwall.operators.graph import connected_components
 from pitwall.session import cut_lineage, discard
 
@@ -67,11 +67,9 @@ def one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     own = F.struct(C("doc_id").isNull().alias("last"), "doc_id", "text_key")
     first = found.where("family is not null").groupBy("family").agg(F.min(own).alias("own")).select("own.doc_id", "own.text_key")
     wordless = found.where("family is null").select("doc_id", "text_key")
-    name = lambda key, column: column.alias(key)
-    stay = first.unionByName(wordless).select(name("_id", F.coalesce("doc_id", F.lit(-1))), name("_no_id", C("doc_id").isNull()), name("_text", C("text_key")))
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_no_id": C("doc_id").isNull(), "_text": F.xxhash64("text")})
-    keys = ["_id", "_no_id", "_text"]
-    return keyed.join(stay, keys, "left_semi").dropDuplicates(keys).drop(*keys)
+    stay = first.unionByName(wordless).select(*identity(C("text_key")))
+    keyed = docs.select(F.struct("*").alias("whole"), *identity(F.xxhash64("text")))
+    return keyed.join(stay, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select("whole.*")
 
 
 def families(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pitwall.llm.ordering import running_totals
-from pitwall.llm.words import word_count
+from pitwall.llm.words import IDENTITY, identity, word_count
 from pitwall.session import cut_lineage
 
 C = F.col
@@ -96,11 +96,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Rows that repeat both doc_id and text are taken equally often.
     """
-    keys = lambda doc_id, text_key: {"_id": F.coalesce(doc_id, F.lit(-1)), "_no_id": doc_id.isNull(), "_text": text_key}
-    times = mixed(docs, **options).withColumns(keys(C("doc_id"), C("text_key"))).groupBy("_id", "_no_id", "_text")
-    times = times.agg(F.min("copies").alias("_copies")).where("_copies > 0")
-    keyed = docs.withColumns(keys(C("doc_id"), F.xxhash64("text"))).join(times, ["_id", "_no_id", "_text"])
-    return keyed.select(*docs.columns, F.explode(F.sequence(F.lit(1), C("_copies").cast("int")))).drop("col")
+    times = mixed(docs, **options).select("copies", *identity(C("text_key"))).groupBy(*IDENTITY)
+    times = times.agg(F.min("copies").cast("int").alias("copies")).where("copies > 0")
+    keyed = docs.select(F.struct("*").alias("whole"), *identity(F.xxhash64("text"))).join(times, IDENTITY)
+    return keyed.select("whole", F.explode(F.sequence(F.lit(1), C("copies")))).select("whole.*")
 
 
 def schedule(slots: DataFrame, sources: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
+IDENTITY = ["id", "no_id", "text_key"]
+
+
+def identity(text_key: Column) -> list[Column]:
+    """Columns that rows share if they repeat both doc_id, null included, and text."""
+    doc_id = F.col("doc_id")
+    return [F.coalesce(doc_id, F.lit(-1)).alias("id"), doc_id.isNull().alias("no_id"), text_key.alias("text_key")]
+
+
 class Words(NamedTuple):
     """Words of the texts ``first`` to ``first + len(starts) - 1`` of a batch.
 
