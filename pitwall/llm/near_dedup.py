@@ -37,8 +37,8 @@ C = F.col
 BANDS, ROWS = 40, 6
 BASE, RATE = 1.001, 20.0
 #: A pair is dropped if the bound is less likely than the best estimate by a factor of e to this power;
-#: of pairs at the bound, about 4 in a million are.
-CLEAR_MISS = 10.0
+#: of pairs at the bound, fewer than one in a million are.
+CLEAR_MISS = 14.0
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
