@@ -1,19 +1,16 @@
-"""Mixing sources to target weights by a low-discrepancy schedule.
+"""Mixing sources to target weights, to the word.
 
-The words of each source, its documents in shuffled order, are cut into blocks of equal
-length. A mix is a schedule of slots of one block each: slot i takes the point i of the
-golden-ratio sequence, and the source whose stretch of the cumulative target weights
-holds that point. Any run of the schedule so stays close to the weights. The slots of a source, by
-rank, take its blocks in turn and begin again when all are used.
+The documents of each source, in shuffled order, are one run of words. A source that should
+give more words than it has is taken whole as often as that goes; what is left of its target
+is taken from the start of the run. So every source meets its target, however small it is beside the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pitwall.llm.ordering import running_totals
 from pitwall.llm.words import IDENTITY, identity, word_count
@@ -21,9 +18,6 @@ from pitwall.session import cut_lineage
 
 C = F.col
 
-GOLDEN = 0.6180339887498949
-#: Slots of a schedule. It bounds the schedule and the blocks, whatever the corpus holds.
-SLOTS = 1 << 16
 MAX_SOURCES = 100_000
 
 
@@ -54,7 +48,6 @@ def mixed(
     docs: DataFrame,
     weigh: Callable[[list[str | None]], Mapping[str | None, float]] = weights_in_turn,
     most: float = 3.0,
-    slots: int = SLOTS,
 ) -> DataFrame:
     """How often the mix takes each row of ``docs`` (doc_id, text, source).
 
@@ -77,18 +70,26 @@ def mixed(
         raise ValueError(f"more than {MAX_SOURCES} sources")
     sizes = {r.source: r.source_size for r in found}
     targets = capped_targets(sizes, weigh(list(sizes)), most)
-    total = sum(sizes.values())
-    block = max(1, -(-total // slots))
-    table, reached = [], 0.0
+    table = []
     for r in found:
-        share = targets[r.source] / total if total else 0.0
-        table.append((r.source, r.source_size, r.first, targets[r.source], -(-r.source_size // block), reached, reached + share))
-        reached += share
+        wanted = min(round(targets[r.source]), int(most * r.source_size))
+        rounds, rest = divmod(wanted, r.source_size) if r.source_size else (0, 0)
+        table.append((r.source, r.source_size, r.first, targets[r.source], rounds, rest))
     sources = spark.createDataFrame(
-        table, "source string, source_size bigint, first bigint, target double, blocks bigint, low double, high double"
+        table, "other_source string, source_size bigint, first bigint, target double, rounds bigint, rest bigint"
+    )
+    begin = C("size_before") - C("first")
+    again = F.greatest(F.least(C("rest") - begin, C("size")), F.lit(0))
+    return ordered.join(F.broadcast(sources), C("source").eqNullSafe(C("other_source"))).select(
+        "doc_id",
+        "text_key",
+        "source",
+        "size",
+        "source_size",
+        "target",
+        (C("rounds") * C("size") + again).alias("taken"),
+        (C("rounds") + (begin < C("rest")).cast("bigint")).alias("copies"),
     )
-    times = block_times(spark.range(-(-total // block)), sources, most)
-    return _taken(ordered, sources, times, block)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -100,49 +101,3 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     times = times.agg(F.min("copies").cast("int").alias("copies")).where("copies > 0")
     keyed = docs.select(F.struct("*").alias("whole"), *identity(F.xxhash64("text"))).join(times, IDENTITY)
     return keyed.select("whole", F.explode(F.sequence(F.lit(1), C("copies")))).select("whole.*")
-
-
-def schedule(slots: DataFrame, sources: DataFrame) -> DataFrame:
-    """(slot, source_no, rank): the source of each slot, and how many slots it had before."""
-    # Split so that the product stays exact for slots far beyond 2**32.
-    high, low = F.expr("id div 1048576"), C("id") % 1048576
-    point = (high * ((1048576 * GOLDEN) % 1) + low * GOLDEN) % 1
-    placed = slots.select(C("id").alias("slot"), point.alias("point")).join(
-        F.broadcast(sources), (C("point") >= C("low")) & (C("point") < C("high"))
-    )
-    own = Window.partitionBy("source").orderBy("slot")
-    return placed.withColumn("rank", F.row_number().over(own) - 1)
-
-
-def block_times(slots: DataFrame, sources: DataFrame, most: float) -> DataFrame:
-    """(source, block, times): how often the schedule takes each block, ``most`` times at most."""
-    ranked = schedule(slots, sources).where(C("rank") < F.floor(C("blocks") * most))
-    return ranked.groupBy("source", (C("rank") % C("blocks")).alias("block")).agg(F.count("*").alias("times"))
-
-
-def _taken(ordered: DataFrame, sources: DataFrame, times: DataFrame, block: int) -> DataFrame:
-    """Join each document's pieces to the blocks they lie in."""
-    own = C("source").eqNullSafe(C("other_source"))
-    docs = ordered.withColumn("row", F.monotonically_increasing_id()).join(
-        F.broadcast(sources.withColumnRenamed("source", "other_source")), own
-    )
-    docs = docs.withColumn("begin", C("size_before") - C("first")).drop("other_source")
-    last = F.greatest(C("begin"), C("begin") + C("size") - 1)
-    pieces = docs.select("*", F.explode(F.sequence(F.expr(f"begin div {block}"), _div(last, block))).alias("at"))
-    words = F.least(C("begin") + C("size"), (C("at") + 1) * block) - F.greatest(C("begin"), C("at") * block)
-    # The blocks are bounded by the number of slots.
-    counted = pieces.withColumn("words", words).join(
-        F.broadcast(times.withColumnRenamed("source", "other_source")), own & (C("at") == C("block")), "left"
-    )
-    n = F.coalesce("times", F.lit(0))
-    first_piece = C("at") == F.expr(f"begin div {block}")
-    kept = ["doc_id", "text_key", "source", "size", "source_size", "target"]
-    return (
-        counted.groupBy("row")
-        .agg(*(F.first(c).alias(c) for c in kept), F.sum(C("words") * n).alias("taken"), F.max(F.when(first_piece, n)).alias("copies"))
-        .drop("row")
-    )
-
-
-def _div(value: Column, by: int) -> Column:
-    return F.floor(value / by)

@@ -139,6 +139,16 @@ def test_mix_reaches_capped_targets(spark):
     assert source_mix.mixed_documents(table(spark, rows)).columns == table(spark, []).columns
 
 
+def test_mix_meets_the_target_of_a_tiny_source(spark):
+    size = 2_000_000
+    rows = [(0, "x " * size, "large"), *[(i, "y z", "tiny") for i in range(1, 6)]]
+    weights = {"large": size - 5, "tiny": 15}
+    taken = Counter()
+    for r in source_mix.mixed(table(spark, rows), weigh=lambda _: weights).collect():
+        taken[r.source] += r.taken
+    assert taken == weights
+
+
 def test_shards_are_contiguous_and_equal(spark):
     rows = [*texts(4), *[(6000 + i, "copied text") for i in range(300)]]
     got = shards.balanced_shards(table(spark, rows), 4).collect()
