@@ -144,7 +144,8 @@ def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], Iter
 
     A byte-level tokenizer never joins what lies before a blank with the word after it,
     so texts without neighbouring white space are encoded word by word, and words met
-    before are taken from a memo. Other texts are encoded whole.
+    before are taken from a memo. Other texts are encoded whole, and so are those that hold
+    a token added to the vocabulary, such as an end mark: it may take blanks beside it.
     """
     import re
     from array import array
@@ -153,15 +154,15 @@ def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], Iter
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     end, memo = np.uint32(end_id).tobytes(), {}
-    spaced = re.compile(r"\s\s").search
+    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+    undivided = re.compile("|".join([r"\s\s", *added])).search
     pack = lambda found: array("I", found.ids).tobytes()
 
     def encode(texts: list[str]) -> Iterator[bytes]:
         if len(memo) > MEMO_WORDS:
             memo.clear()
-        parts = [[t] if spaced(t) else t.split(" ") for t in texts]
+        parts = [[t] if undivided(t) else t.split(" ") for t in texts]
         heads = [words.pop(0) for words in parts]  # every other word follows a blank
         new = list(set().union(*parts).difference(memo))
         memo.update(zip(new, map(pack, tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False))))

@@ -219,6 +219,7 @@ def test_token_files_round_trip(spark):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = [*texts(8, 30), (7000, "a  b\n \n c   d   e "), (7001, " lead and trail ")]
+    rows += [(7002, "one <|endoftext|> two"), (7003, "<|endoftext|>"), (7004, "a<|endoftext|>b  c")]  # made-up texts that spell out an end mark
     path = new_folder(spark)
     token_files.write_tokens(table(spark, rows), path)
     got = token_files.read_tokens(spark, path).orderBy("start").collect()
