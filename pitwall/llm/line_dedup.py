@@ -1,20 +1,20 @@
-"""Passages that a document shares with an earlier one, removed by aligning their lines.
+"""Passages that a document shares with an earlier one, removed line by line.
 
 1. A passage's key is the hash of the lines from one line on that reach a minimum length, so
    it says more than a short line would. Each key points to the earliest document that
    holds it, which makes as many pairs as documents, not as pairs of documents, however many share a
    passage.
-2. Each pair is aligned by patience diff: lines that both hold just once anchor the
-   alignment, which then grows over equal lines around them.
-3. Aligned runs of lines of the minimum length are deleted from the later document. The earliest copy
-   of a line is never deleted.
+2. In each pair, every run of lines of the minimum length that both hold is deleted from the later
+   document, wherever and however often it stands in either. What is left is compared again until
+   nothing more is shared.
+3. The earliest copy of a line is never deleted.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     first = unique.select(C("doc_key").alias("first_doc_key"), C("text_key").alias("first_text_key"), C("lines").alias("first_lines"))
     both = pairs.join(first, ["first_doc_key", "first_text_key"]).join(unique, KEY)
     removed = both.select(*KEY, "lines", "sizes", "places", "first_lines").mapInArrow(
-        _aligner(min_bytes), "doc_key bigint, text_key bigint, removed array<int>"
+        _comparer(min_bytes), "doc_key bigint, text_key bigint, removed array<int>"
     )
     removed = removed.groupBy(*KEY).agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
     removed = cut_lineage(removed)
@@ -66,41 +66,33 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
 
 
-def aligned(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Places of equal lines of ``a`` and ``b`` in a common order, by patience diff."""
-    found, open_ = [], [(0, len(a), 0, len(b))]
-    while open_:
-        a0, a1, b0, b1 = open_.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            found.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            found.append((a1, b1))
-        if a0 == a1 or b0 == b1:
-            continue
-        once_a, once_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        where = {x: j for j, x in enumerate(b[b0:b1], b0) if once_b[x] == 1}
-        anchors = longest_rise([(i, where[x]) for i, x in enumerate(a[a0:a1], a0) if once_a[x] == 1 and x in where])
-        if anchors:
-            found += anchors
-            starts, ends = [(a0 - 1, b0 - 1), *anchors], [*anchors, (a1, b1)]
-            open_ += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(starts, ends)]
-    return sorted(found)
-
-
-def longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs, ordered by their first part, whose second part rises too."""
-    tops, piles, back = [], [], []
-    for n, (_, j) in enumerate(pairs):
-        at = bisect_left(tops, j)
-        back.append(piles[at - 1] if at else None)
-        tops[at : at + 1], piles[at : at + 1] = [j], [n]
-    out, n = [], piles[-1] if piles else None
-    while n is not None:
-        out.append(pairs[n])
-        n = back[n]
-    return out[::-1]
+def shared(lines: Sequence[int], sizes: Sequence[int], first: Sequence[int], min_bytes: int) -> list[int]:
+    """Indexes of the ``lines`` in runs of ``min_bytes`` or more that ``first`` holds too.
+
+    Lines that become neighbours when others are taken out count as a run.
+    """
+    size_of = dict(zip(lines, sizes))
+    # A line that only ``first`` holds matches nothing, whatever its size.
+    held = {tuple(first[b:e]) for b, e in shortest_runs([size_of.get(x, min_bytes) for x in first], min_bytes)}
+    left, found = list(range(len(lines))), set()
+    while True:
+        own, before = [lines[i] for i in left], len(found)
+        for b, e in shortest_runs([sizes[i] for i in left], min_bytes):
+            if tuple(own[b:e]) in held:
+                found.update(left[b:e])
+        if len(found) == before:
+            return sorted(found)
+        left = [i for i in left if i not in found]
+
+
+def shortest_runs(sizes: Sequence[int], least: int) -> set[tuple[int, int]]:
+    """(begin, end) of the shortest runs that sum to ``least`` from each place on, and up to each place.
+
+    Together, those within any longer run cover all of it.
+    """
+    ends = [0, *accumulate(sizes)]
+    onward = {(b, bisect_left(ends, ends[b] + least)) for b in range(len(sizes)) if ends[-1] - ends[b] >= least}
+    return onward | {(bisect_right(ends, ends[e] - least) - 1, e) for e in range(1, len(ends)) if ends[e] >= least}
 
 
 def _reader(min_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -136,19 +128,12 @@ def _reader(min_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _aligner(min_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _comparer(min_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed = []
             for lines, sizes, places, first in zip(*(batch[c].to_pylist() for c in ("lines", "sizes", "places", "first_lines"))):
-                out, block = [], []
-                for i, j in [*aligned(lines, first), (-1, -1)]:
-                    if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-                        if sum(sizes[k] for k, _ in block) >= min_bytes:
-                            out += [places[k] for k, _ in block]
-                        block = []
-                    block.append((i, j))
-                removed.append(out)
+                removed.append([places[i] for i in shared(lines, sizes, first, min_bytes)])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_key"], batch["text_key"], pa.array(removed, pa.list_(pa.int32()))], ["doc_key", "text_key", "removed"]
             )

@@ -209,7 +209,32 @@ def test_repeated_passages_leave_later_documents(spark):
         assert got[i].text == f"{first}\n{last}" and got[i].n_removed == 4
     assert got[50].text == "" and got[60].n_removed == 0 and got[900].text is None and got[903].text == "one"
     assert rows_text
-    assert line_dedup.aligned([1, 2, 3, 4, 5], [9, 2, 3, 8, 4, 1]) == [(1, 1), (2, 2), (3, 4)]
+    assert line_dedup.shared([1, 2, 3, 4, 5], [1] * 5, [9, 2, 3, 8, 4, 1], 1) == [0, 1, 2, 3]
+    assert line_dedup.shared([1, 2, 3, 4, 5], [1] * 5, [9, 2, 3, 8, 4, 1], 2) == [1, 2]
+
+
+def test_repeated_passages_leave_in_any_order_and_number(spark):
+    p, q, *own = (f"{name} " * 60 for name in ("first", "second", "a", "b", "c", "d", "e", "f"))
+    a, b, c, d, e, f = own
+    rows = [(1, [a, p, b, q, c]), (2, [d, q, e, p, f]), (3, [d + "x", p, e + "x", p, f + "x"])]
+    got = {r.doc_id: r for r in line_dedup.without_repeats(table(spark, [(i, "\n".join(x)) for i, x in rows])).collect()}
+    assert got[1].n_removed == 0
+    assert got[2].text == "\n".join([d, e, f]) and got[3].text == "\n".join([d + "x", e + "x", f + "x"])
+
+
+def test_shared_runs_match_brute_force():
+    rng = random.Random(9)
+    for _ in range(300):
+        size = [rng.randrange(1, 6) for _ in range(5)]
+        a, b = ([rng.randrange(5) for _ in range(rng.randrange(9))] for _ in range(2))
+        left = list(range(len(a)))
+        while True:
+            runs = [left[i:j] for i in range(len(left)) for j in range(i + 1, len(left) + 1)]
+            runs = [r for r in runs if sum(size[a[i]] for i in r) >= 7 and any([a[i] for i in r] == b[k : k + len(r)] for k in range(len(b)))]
+            if not runs:
+                break
+            left = [i for i in left if not any(i in r for r in runs)]
+        assert line_dedup.shared(a, [size[x] for x in a], b, 7) == [i for i in range(len(a)) if i not in left]
 
 
 def test_token_files_round_trip(spark):
