@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontaminate, language_model, line_dedup, near_dedup, private_data, quality_model, quality_rules, shards, source_mix, token_files
+from pitwall.llm import (
+    decontaminate, hard_negatives, language_model, line_dedup, merkle, near_dedup, private_data, quality_model, quality_rules, shards,
+    source_mix, token_files,
+)
 from pitwall.session import new_folder
 
 C = F.col
@@ -90,3 +93,32 @@ def digests_of(docs: DataFrame) -> DataFrame:
     path = new_folder(spark)
     token_files.write_tokens(docs, path)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def manifest_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against a copy whose texts lost their line breaks in half of the rows.
+
+    ``verified`` is false for exactly the rows of the copy that differ.
+    """
+    docs = _table(spark, folder, "documents")
+    digest = lambda text: merkle.row_digest([C("doc_id"), C("source"), C("lang"), C("n_chars"), text])
+    altered = F.crc32(C("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = F.when(altered & C("text").contains("\n"), digest(F.translate("text", "\n", "")))
+    leaves = docs.select("source", "doc_id", digest(C("text")).alias("leaf"), copied.alias("copied"))
+    leaves = leaves.withColumn("copied", F.coalesce("copied", "leaf"))
+    hexed = lambda c: F.lower(F.hex(c)).alias(c)
+    checked = merkle.verified(merkle.manifest(leaves), "copied")
+    return checked.select(
+        "doc_id", "leaf", hexed("subroot"), hexed("root"), F.lower(F.hex("proof")).alias("proof_sha256"), hexed("folded_root"),
+        (C("folded_root") == C("root")).alias("verified"),
+    )
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and each of its five best partners, five hard negatives.
+
+    Every seventh row has its label moved on by one, which stands in for mislabelled rows.
+    """
+    moved = F.when(C("vec_id") % 7 == 0, (C("label") + 1) % 10).otherwise(C("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mined(vectors, C("vec_id") % 100 == 0)
