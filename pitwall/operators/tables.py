@@ -79,8 +79,13 @@ def read_version(spark: SparkSession, folder: str, schema: StructType, fmt: str
 
 
 def point_table_at(spark: SparkSession, table: str, folder: str, fmt: str = "parquet") -> None:
-    """Make catalog table ``table`` read the committed files in ``folder``; no files are touched."""
+    """Make catalog table ``table`` read the committed files in ``folder``; no files are touched.
+
+    A table that reads them already stays as it is.
+    """
     with catalog_lock:
+        if spark.catalog.tableExists(table) and (_described(spark, table, "Location") or "").endswith(folder.split(":", 1)[-1]):
+            return
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{folder}'")
         if any(c.isPartition for c in spark.catalog.listColumns(table)):
@@ -104,7 +109,7 @@ def table_detail(spark: SparkSession, table: str) -> DataFrame:
     """
     cols = spark.catalog.listColumns(table)
     partition_columns = [c.name for c in cols if c.isPartition]
-    fmt = _provider(spark, table)
+    fmt = (_described(spark, table, "Provider") or "unknown").lower()
     files = _table_files(spark, table).agg(
         F.count("*").alias("num_files"), F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("size_in_bytes")
     )
@@ -129,6 +134,6 @@ def partition_inventory(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _provider(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Provider").collect()
-    return rows[0]["data_type"].lower() if rows else "unknown"
+def _described(spark: SparkSession, table: str, what: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == what).collect()
+    return rows[-1]["data_type"] if rows else None

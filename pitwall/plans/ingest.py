@@ -177,10 +177,10 @@ def ingest(
     return write_table(out, layers.processed(spec.table), layers.processed_path(spec.table), spec.partition_by, tag=tag)
 
 
-def read_processed(spark: SparkSession, layers: Layers, table: str) -> DataFrame:
-    """The newest committed version of a processed table."""
+def read_processed(spark: SparkSession, layers: Layers, table: str, tag: str | None = None) -> DataFrame:
+    """The newest committed version of a processed table, of those with ``tag`` if one is given."""
     spec = SPECS[table]
-    folder = newest_version(spark, layers.processed_path(table))
+    folder = newest_version(spark, layers.processed_path(table), tag)
     if folder is None:
         raise ValueError(f"{table} has not been written under {layers.processed_root}")
     return read_version(spark, folder, spec.transform(spark.createDataFrame([], spec.schema), layers.source_label).schema)

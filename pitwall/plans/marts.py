@@ -9,6 +9,8 @@ columns are selected, so the scans read nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,28 +84,29 @@ def build_drivers_constructors_results(
     return joined.select(*DRIVERS_CONSTRUCTORS_COLUMNS[:-1], stamp.cast("timestamp").alias("created_date"))
 
 
-def write_race_results(spark: SparkSession, layers: Layers, as_of: Column | None = None, tag: str = "") -> DataFrame:
+def write_race_results(spark: SparkSession, layers: Layers, as_of: Column | None = None) -> DataFrame:
     """Write the presentation race_results table anew from the processed tables."""
-    return _write(spark, layers, "race_results", as_of, tag)
+    return write_mart(spark, layers, "race_results", as_of)
 
 
-def write_drivers_constructors_results(
-    spark: SparkSession, layers: Layers, as_of: Column | None = None, tag: str = ""
-) -> DataFrame:
+def write_drivers_constructors_results(spark: SparkSession, layers: Layers, as_of: Column | None = None) -> DataFrame:
     """Write the presentation drivers_constructors_results table anew from the processed tables."""
-    return _write(spark, layers, "drivers_constructors_results", as_of, tag)
+    return write_mart(spark, layers, "drivers_constructors_results", as_of)
 
 
-def _write(spark: SparkSession, layers: Layers, mart: str, as_of: Column | None, tag: str) -> DataFrame:
-    """Marts have one folder per season, so the latest-season standings read only the newest."""
-    rows = BUILDERS[mart](*(ingest_jobs.read_processed(spark, layers, t) for t in MART_INPUTS[mart]), as_of)
+def write_mart(spark: SparkSession, layers: Layers, mart: str, as_of: Column | None = None, tags: Mapping[str, str] = {}) -> DataFrame:
+    """Write ``mart`` anew from the processed tables, those marked with their tags in ``tags`` where it names them.
+
+    Marts have one folder per season, so the latest-season standings read only the newest.
+    """
+    rows = BUILDERS[mart](*(ingest_jobs.read_processed(spark, layers, t, tags.get(t)) for t in MART_INPUTS[mart]), as_of)
     create_namespace(spark, layers.presentation_db, layers.presentation_root)
-    return write_table(rows, layers.presentation(mart), layers.presentation_path(mart), ("race_year",), tag=tag)
+    return write_table(rows, layers.presentation(mart), layers.presentation_path(mart), ("race_year",), tag=tags.get(mart, ""))
 
 
-def read_mart(spark: SparkSession, layers: Layers, mart: str) -> DataFrame:
-    """The newest committed version of a mart."""
-    folder = newest_version(spark, layers.presentation_path(mart))
+def read_mart(spark: SparkSession, layers: Layers, mart: str, tag: str | None = None) -> DataFrame:
+    """The newest committed version of a mart, of those with ``tag`` if one is given."""
+    folder = newest_version(spark, layers.presentation_path(mart), tag)
     if folder is None:
         raise ValueError(f"{mart} has not been written under {layers.presentation_root}")
     specs = [ingest_jobs.SPECS[t] for t in MART_INPUTS[mart]]
@@ -131,8 +134,8 @@ def race_results(spark: SparkSession, source_dir: str) -> DataFrame:
     from pitwall.plans.refresh import ensure_current
 
     layers = Layers.for_input(spark, source_dir)
-    ensure_current(spark, source_dir, layers, ("race_results",), force=("race_results",))
-    return read_race_results(spark, layers)
+    tags = ensure_current(spark, source_dir, layers, "race_results", rebuild=True)
+    return read_mart(spark, layers, "race_results", tags["race_results"])
 
 
 def drivers_constructors_results(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,5 +143,5 @@ def drivers_constructors_results(spark: SparkSession, source_dir: str) -> DataFr
     from pitwall.plans.refresh import ensure_current
 
     layers = Layers.for_input(spark, source_dir)
-    ensure_current(spark, source_dir, layers, ("drivers_constructors_results",), force=("drivers_constructors_results",))
-    return read_drivers_constructors_results(spark, layers)
+    tags = ensure_current(spark, source_dir, layers, "drivers_constructors_results", rebuild=True)
+    return read_mart(spark, layers, "drivers_constructors_results", tags["drivers_constructors_results"])

@@ -12,7 +12,7 @@ The feeds may land in different formats: ``formats`` gives each feed's own, as a
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -67,15 +67,12 @@ def _format(formats: Formats, feed: str) -> tuple[str, dict]:
     return (own, {}) if isinstance(own, str) else own
 
 
-def _input_fingerprints(spark: SparkSession, source_dir: str, layers: Layers, formats: Formats) -> dict[str, str]:
+def input_tags(spark: SparkSession, source_dir: str, layers: Layers, formats: Formats = {}) -> dict[str, str]:
+    """For every table, the tag of versions built from the feeds as they are now."""
     path = lambda feed: feed_path(source_dir, feed, _format(formats, feed)[0])
-    feeds = {t: storage.fingerprint(spark, path(ingest_jobs.SPECS[t].feed)) for t in ingest_jobs.REFRESH_TABLES}
-    out = {}
-    for t in ingest_jobs.REFRESH_TABLES:
-        out[t] = _digest(layers.source_label, feeds[t])
-    for m in MART_TABLES:
-        out[m] = _digest(layers.source_label, *[feeds[t] for t in marts.MART_INPUTS[m]])
-    return out
+    feeds = {t: storage.fingerprint(spark, path(spec.feed)) for t, spec in ingest_jobs.SPECS.items()}
+    inputs = {t: (t,) for t in feeds} | marts.MART_INPUTS
+    return {t: _digest(layers.source_label, *(feeds[i] for i in used)) for t, used in inputs.items()}
 
 
 def _digest(*parts: str) -> str:
@@ -90,14 +87,12 @@ def _table_name(layers: Layers, table: str) -> str:
     return layers.presentation(table) if table in MART_TABLES else layers.processed(table)
 
 
-def _write(spark: SparkSession, source_dir: str, layers: Layers, table: str, tag: str, formats: Formats) -> None:
-    if table == "race_results":
-        marts.write_race_results(spark, layers, tag=tag)
-    elif table == "drivers_constructors_results":
-        marts.write_drivers_constructors_results(spark, layers, tag=tag)
+def _write(spark: SparkSession, source_dir: str, layers: Layers, table: str, tags: Mapping[str, str], formats: Formats) -> None:
+    if table in MART_TABLES:
+        marts.write_mart(spark, layers, table, tags=tags)
     else:
         fmt, options = _format(formats, ingest_jobs.SPECS[table].feed)
-        ingest_jobs.ingest_from_landing(spark, table, source_dir, layers, fmt, tag, **options)
+        ingest_jobs.ingest_from_landing(spark, table, source_dir, layers, fmt, tags[table], **options)
 
 
 def refresh(
@@ -105,61 +100,57 @@ def refresh(
     source_dir: str,
     layers: Layers,
     resume: bool = False,
-    only: tuple[str, ...] | None = None,
-    force: tuple[str, ...] = (),
+    tables: Collection[str] = (*ingest_jobs.REFRESH_TABLES, *MART_TABLES),
+    force: Collection[str] = (),
     formats: Formats = {},
+    tags: Mapping[str, str] | None = None,
 ) -> list[str]:
-    """Write the six processed tables and both marts; with ``resume`` skip complete ones.
+    """Write the processed tables and marts in ``tables``; with ``resume`` skip complete ones.
 
-    ``only`` limits the run to some tables; tables in ``force`` are rewritten even when
-    complete. The processed tables are independent of each other, and so are the two
-    marts, so each stage submits its writes as concurrent Spark jobs; the marts start
-    after every processed table has committed. Returns the tables written in this call.
+    Tables in ``force`` are rewritten even when complete. ``tags`` are those of ``input_tags``, if they are
+    known. The processed tables are independent of each other, and so are the two marts, so each stage submits
+    its writes as concurrent Spark jobs; the marts start after every processed table has committed, and
+    read the versions built from the same feeds. Returns the tables written in this call.
     """
     create_namespace(spark, layers.processed_db, layers.processed_root)
     create_namespace(spark, layers.presentation_db, layers.presentation_root)
-    fps = _input_fingerprints(spark, source_dir, layers, formats)
+    tags = tags or input_tags(spark, source_dir, layers, formats)
     written: list[str] = []
-    for stage in (ingest_jobs.REFRESH_TABLES, MART_TABLES):
+    for stage in (ingest_jobs.SPECS, MART_TABLES):
         todo = []
-        for table in stage:
-            if only is not None and table not in only:
-                continue
-            folder = newest_version(spark, _table_folder(layers, table), fps[table]) if resume and table not in force else None
+        for table in [t for t in stage if t in tables]:
+            folder = newest_version(spark, _table_folder(layers, table), tags[table]) if resume and table not in force else None
             if folder:
                 point_table_at(spark, _table_name(layers, table), folder)
-                continue
-            todo.append(table)
+            else:
+                todo.append(table)
         if not todo:
             continue
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            for future in [pool.submit(_write, spark, source_dir, layers, t, fps[t], formats) for t in todo]:
+            for future in [pool.submit(_write, spark, source_dir, layers, t, tags, formats) for t in todo]:
                 future.result()
         written.extend(todo)
     return written
 
 
-def ensure_current(
-    spark: SparkSession, source_dir: str, layers: Layers, tables: tuple[str, ...], force: tuple[str, ...] = ()
-) -> None:
-    """Bring ``tables`` and the tables they read up to date with the landing folder.
+def ensure_current(spark: SparkSession, source_dir: str, layers: Layers, mart: str, rebuild: bool = False) -> dict[str, str]:
+    """Bring ``mart`` up to date with the landing folder; returns the tags of the versions to read.
 
-    Tables already built from the current input files are kept; the rest (and those in
-    ``force``) are rewritten whole, inputs before the marts that read them.
+    A mart already built from the current files is kept unless ``rebuild`` is set. Otherwise it is
+    written anew, and before it those of its inputs that are not up to date.
     """
-    needed = set(tables)
-    for t in tables:
-        needed.update(marts.MART_INPUTS.get(t, ()))
-    refresh(spark, source_dir, layers, resume=True, only=tuple(needed), force=force)
+    tags = input_tags(spark, source_dir, layers)
+    complete = not rebuild and newest_version(spark, layers.presentation_path(mart), tags[mart])
+    needed = (mart,) if complete else (mart, *marts.MART_INPUTS[mart])
+    refresh(spark, source_dir, layers, resume=True, tables=needed, force=(mart,) if rebuild else (), tags=tags)
+    return tags
 
 
-def _read(spark: SparkSession, layers: Layers, table: str) -> DataFrame:
-    return read_mart(spark, layers, table) if table in MART_TABLES else ingest_jobs.read_processed(spark, layers, table)
-
-
-def table_row_counts(spark: SparkSession, layers: Layers) -> DataFrame:
+def table_row_counts(spark: SparkSession, layers: Layers, tags: Mapping[str, str] = {}) -> DataFrame:
+    """Rows of the eight tables of a refresh, in the versions with ``tags`` or else the newest."""
+    read = lambda t: (read_mart if t in MART_TABLES else ingest_jobs.read_processed)(spark, layers, t, tags.get(t))
     parts = [
-        _read(spark, layers, t).groupBy().count().select(F.lit(t).alias("table_name"), C("count").alias("row_count"))
+        read(t).groupBy().count().select(F.lit(t).alias("table_name"), C("count").alias("row_count"))
         for t in (*ingest_jobs.REFRESH_TABLES, *MART_TABLES)
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -173,20 +164,26 @@ def register_raw_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_all_layers(
-    spark: SparkSession, source_dir: str, layers: Layers | None = None, formats: Formats = {}
+    spark: SparkSession,
+    source_dir: str,
+    layers: Layers | None = None,
+    formats: Formats = {},
+    tables: Collection[str] = ingest_jobs.REFRESH_TABLES,
 ) -> DataFrame:
-    """Raw registration, six ingests, both marts; returns the latest-season standings."""
+    """Raw registration, the ingests of ``tables``, both marts; returns the latest-season standings."""
     layers = layers or Layers.for_input(spark, source_dir)
     register_raw(spark, source_dir, layers, formats).collect()
-    refresh(spark, source_dir, layers, formats=formats)
-    return standings_of_latest_season(read_mart(spark, layers, "race_results"))
+    tags = input_tags(spark, source_dir, layers, formats)
+    refresh(spark, source_dir, layers, tables=(*tables, *MART_TABLES), formats=formats, tags=tags)
+    return standings_of_latest_season(read_mart(spark, layers, "race_results", tags["race_results"]))
 
 
 def resume_layer_refresh(spark: SparkSession, source_dir: str, layers: Layers | None = None) -> DataFrame:
     """Finish a stopped refresh: rewrite missing, partial or stale tables, keep complete ones."""
     layers = layers or Layers.for_input(spark, source_dir)
-    refresh(spark, source_dir, layers, resume=True)
-    return table_row_counts(spark, layers)
+    tags = input_tags(spark, source_dir, layers)
+    refresh(spark, source_dir, layers, resume=True, tags=tags)
+    return table_row_counts(spark, layers, tags)
 
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:

@@ -94,8 +94,8 @@ def _current_mart(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
     from pitwall.plans.refresh import ensure_current
 
     layers = Layers.for_input(spark, source_dir)
-    ensure_current(spark, source_dir, layers, (mart,))
-    return read_mart(spark, layers, mart)
+    tags = ensure_current(spark, source_dir, layers, mart)
+    return read_mart(spark, layers, mart, tags[mart])
 
 
 def latest_season_standings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,17 @@ _FORMAT_OPTIONS = {
     "json": {"multiLine": "false"},
 }
 
+#: Reader options for CSV with doubled quotes that keep every value as it was written: blanks, backslashes,
+#: line breaks, and empty text (``""``) apart from a missing value (nothing). Files are then read whole, not split.
+EXACT_CSV = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0001",
+    "multiLine": "true",
+}
+
 
 def read_feed(spark: SparkSession, path: str, schema: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read one feed (file or folder) under a declared DDL schema."""

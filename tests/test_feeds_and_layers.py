@@ -225,3 +225,30 @@ def test_deliveries_that_change_after_they_were_applied(spark, sf0001):
     clean = incremental.upsert_results(spark, changed, f"{root}/clean", f"{root}/clean_noted")
     assert last.count() == results.select("resultId").distinct().count()
     assert last.exceptAll(clean).isEmpty() and clean.exceptAll(last).isEmpty()
+
+
+def test_marts_follow_inputs_that_go_back_to_an_earlier_state(spark, sf0001, monkeypatch):
+    from pitwall.plans import standings
+
+    root = _scratch()
+    landings = {}
+    for name, wanted in (("a", "year < 2010"), ("b", "year >= 2010")):
+        landings[name] = f"{root}/{name}"
+        shutil.copytree(sf0001, landings[name])
+        os.chmod(landings[name], 0o755)
+        spark.read.parquet(f"{sf0001}/races.parquet").where(wanted).write.parquet(f"{landings[name]}/chosen.parquet")
+    # Two states of one landing folder, by turns; each is known by its files.
+    path = {"now": "a"}
+    real = refresh.feed_path
+    moved = lambda folder, feed, fmt="parquet": real(landings[path["now"]], "chosen" if feed == "races" else feed, fmt)
+    monkeypatch.setattr(refresh, "feed_path", moved)
+    monkeypatch.setattr(ingest, "feed_path", moved)
+    seen = []
+    for state in ("a", "b", "a"):
+        path["now"] = state
+        flagship = standings.latest_season_standings(spark, root)
+        season = marts.race_results(spark, root).agg(F.max("race_year")).first()[0]
+        layers = Layers.for_input(spark, root)
+        assert spark.table(layers.presentation("race_results")).agg(F.max("race_year")).first()[0] == season
+        seen.append((season, sorted(map(str, flagship.collect()))))
+    assert seen[0][0] < 2010 and seen[0] == seen[2] != seen[1]
