@@ -9,16 +9,28 @@ changed rows since is applied again, which is harmless because both loads are id
 * lap times are stored with one folder per delivery day, and a row identical in all
   columns can only live in the folder of its own day, so applying a delivery is
   replacing that day's folder with its distinct rows: no look-up of the whole table.
+
+The race_results mart is brought up to date by season. Each season's rows carry a digest of the
+result deliveries they were built from, so notes and rows can't part: a season whose
+deliveries have another digest now, or that a stopped run left missing, is built again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.layers import Layers
+from pitwall.layers import DEFAULT_SOURCE_LABEL, Layers
 from pitwall.operators import storage
 from pitwall.operators.merge import read_store, upsert
+from pitwall.operators.tables import read_version
+from pitwall.operators.versions import with_season
+from pitwall.plans.ingest import SPECS
+from pitwall.plans.marts import MART_INPUTS, build_race_results
+from pitwall.session import cut_lineage, new_folder
 from pitwall.sources import Feeds, schemas
 
 C = F.col
@@ -96,6 +108,39 @@ def append_lap_deliveries(
     return spark.read.parquet(target).select(*LAP_COLUMNS)
 
 
+def refresh_touched_seasons(spark: SparkSession, feeds: Mapping[str, DataFrame], path: str, label: str = DEFAULT_SOURCE_LABEL) -> DataFrame:
+    """Replace the seasons of the race_results mart at ``path`` that result deliveries have touched since its last refresh.
+
+    ``feeds`` holds the raw results, races, circuits, drivers and constructors. Stored rows of all other seasons stay as
+    they are; a missing mart is built whole. Changes in feeds other than results touch no season. Returns the seasons replaced.
+    """
+    results = feeds["results"]
+    rows = F.sum(F.xxhash64(*results.columns).cast("decimal(38,0)")).cast("string")  # the same in any order of rows
+    dealt = with_season(results, feeds["races"]).groupBy("season").agg(F.concat_ws(":", F.count("*"), rows).alias("deliveries"))
+    noted = _stored_seasons(spark, path).groupBy("race_year").agg(F.max("deliveries").alias("noted"))
+    known = C("season").eqNullSafe(C("race_year")) & (C("deliveries") == C("noted"))
+    touched = cut_lineage(dealt.join(noted, known, "left_anti"))
+    if not touched.isEmpty():
+        own = {"races": feeds["races"].join(touched, C("year").eqNullSafe(C("season")), "left_semi")}
+        inputs = [SPECS[t].transform(own.get(t, feeds[t]), label) for t in MART_INPUTS["race_results"]]
+        built = build_race_results(*inputs).join(touched, C("race_year").eqNullSafe(C("season"))).drop("season")
+        (
+            built.hint("rebalance", "race_year")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("race_year")
+            .parquet(path)
+        )
+    # Seasons whose results all name unknown races, drivers or teams have no rows to replace.
+    return touched.select("season").join(_stored_seasons(spark, path), C("season").eqNullSafe(C("race_year")), "left_semi")
+
+
+def _stored_seasons(spark: SparkSession, path: str) -> DataFrame:
+    empty = [SPECS[t].transform(spark.createDataFrame([], SPECS[t].schema), "") for t in MART_INPUTS["race_results"]]
+    schema = build_race_results(*empty).schema.add("deliveries", "string")
+    return read_version(spark, path, schema) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 # Jobs over a landing folder ------------------------------------------------------------
 
 
@@ -117,3 +162,17 @@ def incremental_lap_times_append(spark: SparkSession, source_dir: str) -> DataFr
         layers.processed_path("lap_times_delivered"),
         layers.side_root("_deliveries/lap_times_delivered"),
     )
+
+
+def incremental_mart_refresh(spark: SparkSession, source_dir: str, built_until: date = date(2020, 12, 31)) -> DataFrame:
+    """A race_results mart built from the deliveries up to a day, then brought up to date with all later ones.
+
+    One row per season of the finished mart, with ``rewritten`` for those that later deliveries touched.
+    """
+    feeds, path = Feeds(spark, source_dir), new_folder(spark)
+    now = {t: getattr(feeds, t) for t in MART_INPUTS["race_results"]}
+    refresh_touched_seasons(spark, now | {"results": now["results"].where(C("file_date") <= F.lit(built_until))}, path)
+    touched = refresh_touched_seasons(spark, now, path).withColumn("rewritten", F.lit(True))
+    seasons = _stored_seasons(spark, path).groupBy("race_year").agg(F.count("*").alias("mart_rows"), F.sum(C("points").cast("double")).alias("points"))
+    found = seasons.join(touched, C("race_year").eqNullSafe(C("season")), "left")
+    return found.select("race_year", "mart_rows", "points", F.coalesce("rewritten", F.lit(False)).alias("rewritten"))

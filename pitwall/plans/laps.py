@@ -168,23 +168,33 @@ def overtaking_index(laps: DataFrame, races: DataFrame) -> DataFrame:
     ).withColumn("overtaking_index", C("position_changes") / C("transitions"))
 
 
-def gaps_to_leader(laps: DataFrame) -> DataFrame:
-    """Elapsed race time per car and lap, and the gap to the quickest car on that lap.
-
-    Cars with two different rows for one lap cannot be timed and are left out. The
-    elapsed time at lap n is defined only when laps 1..n all carry a time.
-    """
+def _identified(laps: DataFrame) -> DataFrame:
+    """Distinct rows of cars that have one row for each lap; several cars may share the placeholder's id."""
     d = _per_car(laps)
     rows_on_lap = F.count("*").over(Window.partitionBy("raceId", "driverId", "lap"))
     marked = d.withColumn("_rows_on_lap", rows_on_lap).withColumn(
         "_worst", F.max("_rows_on_lap").over(Window.partitionBy("raceId", "driverId"))
     )
-    clean = marked.where(C("_worst") == 1)
+    return marked.where(C("_worst") == 1).drop("_rows_on_lap", "_worst")
+
+
+def elapsed_times(laps: DataFrame) -> DataFrame:
+    """(raceId, driverId, lap, elapsed_ms): race time of every car after each lap.
+
+    Cars with two different rows for one lap cannot be timed and are left out. The
+    elapsed time at lap n is defined only when laps 1..n all carry a time.
+    """
     w = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     timed_so_far = F.count(F.when((C("lap") >= 1) & C("milliseconds").isNotNull(), 1)).over(w)
-    run = clean.select(
+    run = _identified(laps).select(
         "raceId", "driverId", "lap", F.sum(C("milliseconds").cast("bigint")).over(w).alias("elapsed_ms"), timed_so_far.alias("_timed")
-    ).where((C("lap") >= 1) & (C("_timed") == C("lap")))
+    )
+    return run.where((C("lap") >= 1) & (C("_timed") == C("lap"))).drop("_timed")
+
+
+def gaps_to_leader(laps: DataFrame) -> DataFrame:
+    """Elapsed race time per car and lap, and the gap to the quickest car on that lap."""
+    run = elapsed_times(laps)
     # The lap window holds the cars of one race on one lap.
     leader = F.min("elapsed_ms").over(Window.partitionBy("raceId", "lap"))
     return run.select(
@@ -196,6 +206,65 @@ def gaps_to_leader(laps: DataFrame) -> DataFrame:
     )
 
 
+def battles(laps: DataFrame, gap_ms: int = 1000, min_laps: int = 3) -> DataFrame:
+    """Pairs of cars that stayed within ``gap_ms`` of each other for at least ``min_laps`` laps in a row.
+
+    On each lap a car meets only those that follow it within the gap, found by a range
+    frame over elapsed time, so distant cars never form a pair. Laps on which a pair was
+    close are then cut into runs; ``lead_changes`` compares who was ahead on successive laps of
+    a run, laps with both level left out.
+    """
+    me = F.struct(C("elapsed_ms").alias("at"), C("driverId").alias("driver"))
+    behind = Window.partitionBy("raceId", "lap").orderBy("elapsed_ms").rangeBetween(0, gap_ms)
+    met = elapsed_times(laps).withColumn("me", me).withColumn("near", F.collect_list("me").over(behind))
+    # Cars that are level see each other; the order of the structs leaves one of the two.
+    pairs = met.select("raceId", "lap", "me", F.explode(F.filter("near", lambda other: other > C("me"))).alias("other"))
+    close = pairs.select(
+        "raceId",
+        "lap",
+        F.least("me.driver", "other.driver").alias("driver_a"),
+        F.greatest("me.driver", "other.driver").alias("driver_b"),
+        (C("other.at") - C("me.at")).alias("apart"),
+        F.when(C("other.at") > C("me.at"), C("me.driver")).alias("ahead"),
+    ).repartition("raceId", "driver_a", "driver_b")
+    pair = ["raceId", "driver_a", "driver_b"]
+    run = close.withColumn("run", C("lap") - F.row_number().over(Window.partitionBy(*pair).orderBy("lap")))
+    earlier = Window.partitionBy(*pair, "run").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        run.withColumn("changed", C("ahead") != F.last("ahead", ignorenulls=True).over(earlier))
+        .groupBy(C("raceId").alias("race_id"), "driver_a", "driver_b", "run")
+        .agg(
+            F.min("lap").alias("first_lap"),
+            F.max("lap").alias("last_lap"),
+            F.min("apart").alias("closest_ms"),
+            F.count(F.when(C("changed"), 1)).alias("lead_changes"),
+        )
+        .where(C("last_lap") - C("first_lap") + 1 >= min_laps)
+        .drop("run")
+    )
+
+
+def stint_trends(laps: DataFrame, threshold_ms: int = 15000) -> DataFrame:
+    """Least-squares slope of lap time against lap number in each stint of every car's race.
+
+    Breaks between stints are the standing lap and timed laps at least ``threshold_ms`` over the car's
+    median lap. Missing and untimed laps end no stint. Cars with two different rows for one lap are left out.
+    """
+    car = Window.partitionBy("raceId", "driverId")
+    t = timed(_identified(laps)).withColumn("median_ms", F.median("milliseconds").over(car))
+    slow = (C("lap") < 2) | (C("milliseconds") >= C("median_ms") + threshold_ms)
+    breaks = F.count(F.when(slow, 1)).over(car.orderBy("lap").rowsBetween(Window.unboundedPreceding, 0))
+    stints = t.withColumn("breaks", breaks).where(~slow)
+    found = stints.groupBy(C("raceId").alias("race_id"), C("driverId").alias("driver_id"), "breaks").agg(
+        F.min("lap").alias("first_lap"),
+        F.max("lap").alias("last_lap"),
+        F.count("*").alias("laps"),
+        F.when(F.count("*") > 1, F.regr_slope("milliseconds", "lap")).alias("slope_ms_per_lap"),
+    )
+    order = Window.partitionBy("race_id", "driver_id").orderBy("breaks")
+    return found.select("race_id", "driver_id", F.row_number().over(order).alias("stint"), "first_lap", "last_lap", "laps", "slope_ms_per_lap")
+
+
 def lap_sequence_gaps_of(laps: DataFrame) -> DataFrame:
     """Lap numbers missing between lap 1 and each car's last recorded lap.
 
@@ -366,6 +435,14 @@ def gap_to_leader_by_lap(spark: SparkSession, source_dir: str) -> DataFrame:
     return gaps_to_leader(Feeds(spark, source_dir).lap_times)
 
 
+def on_track_battles(spark: SparkSession, source_dir: str, gap_ms: int = 1000, min_laps: int = 3) -> DataFrame:
+    return battles(Feeds(spark, source_dir).lap_times, gap_ms, min_laps)
+
+
+def stint_pace_trend(spark: SparkSession, source_dir: str, threshold_ms: int = 15000) -> DataFrame:
+    return stint_trends(Feeds(spark, source_dir).lap_times, threshold_ms)
+
+
 def lap_sequence_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return lap_sequence_gaps_of(Feeds(spark, source_dir).lap_times)
 

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StructType
 
 from pitwall.functions import iso_date, name_part_key, spelling_key
 from pitwall.layers import Layers
@@ -174,6 +175,58 @@ def nationality_spellings(drivers: DataFrame) -> DataFrame:
 # Jobs over a landing folder ------------------------------------------------------------
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    r"""Missing values, ``\N`` markers, exact distinct count and range of every column; structs give one row for each field.
+
+    The table is read once: all columns are stacked as (column, value) and counted by value, first
+    within each task, so a column's values are spread over all tasks and only counts are put together.
+    Numbers compare by size, dates by day and text by code point.
+    """
+    fields = []
+    for f in df.schema:
+        inner = f.dataType.fields if isinstance(f.dataType, StructType) else []
+        fields += [(f"{f.name}.{g.name}", C(f.name)[g.name], g.dataType) for g in inner] or [(f.name, C(f.name), f.dataType)]
+    none = {"whole": F.lit(None).cast("bigint"), "real": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
+
+    def value(column: Column, kind: DataType) -> Column:
+        if isinstance(kind, DateType):
+            own = {"whole": F.unix_date(column).cast("bigint")}
+        elif isinstance(kind, IntegralType):
+            own = {"whole": column.cast("bigint")}
+        else:
+            own = {"real": column.cast("double")} if isinstance(kind, FractionalType) else {"text": column.cast("string")}
+        return F.struct(*(c.alias(name) for name, c in (none | own).items()))
+
+    stacked = df.select(F.posexplode(F.array(*(value(c, kind) for _, c, kind in fields))).alias("column", "v"))
+    counted = stacked.groupBy("column", "v.whole", "v.real", "v.text").agg(F.count("*").alias("n"))
+    filled = F.coalesce(C("whole").cast("string"), C("real").cast("string"), C("text")).isNotNull()
+    order = F.when(filled, F.struct("whole", "real", "text"))
+    found = counted.groupBy("column").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(~filled, C("n"))).alias("null_count"),
+        F.sum(F.when(C("text") == "\\N", C("n"))).alias("marker_count"),
+        F.count(F.when(filled, 1)).alias("distinct_count"),
+        F.min(order).alias("min_value"),
+        F.max(order).alias("max_value"),
+    )
+    names = [(i, name, isinstance(kind, DateType)) for i, (name, _, kind) in enumerate(fields)]
+    columns = df.sparkSession.createDataFrame(names, "column int, column_name string, is_date boolean")
+
+    def written(v: str) -> Column:
+        whole = F.when(C("is_date"), F.date_from_unix_date(C(v)["whole"].cast("int")).cast("string")).otherwise(C(v)["whole"].cast("string"))
+        return F.coalesce(whole, C(v)["real"].cast("string"), C(v)["text"]).alias(v)
+
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "marker_count", "distinct_count")]
+    return columns.join(found, "column", "left").select("column_name", *counts, written("min_value"), written("max_value"))
+
+
+def raw_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every column of the seven feeds as delivered."""
+    feeds = Feeds(spark, source_dir)
+    profiles = [column_profile(getattr(feeds, t)).select(F.lit(t).alias("table_name"), "*") for t in schemas.DELIVERED_SCHEMAS]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def validate_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_results_into(spark, Feeds(spark, source_dir), Layers.for_input(spark, source_dir))
 

@@ -495,6 +495,31 @@ def teammate_pairs(results: DataFrame, races: DataFrame) -> DataFrame:
 # Jobs over a landing folder ------------------------------------------------------------
 
 
+def points_as_known(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Every driver's season points as they stood on each day, one row for each span of days without a change.
+
+    A delivered version of a result is known from its delivery day until the next version's. Each
+    version so adds its points on one day and takes them back on another; running sums of
+    these changes over a driver's season give the totals of all days.
+    """
+    versions = results.where("file_date is not null").select("resultId", "raceId", "driverId", "points", "file_date").distinct()
+    next_day = F.lead("file_date").over(Window.partitionBy("resultId").orderBy("file_date"))
+    known = with_season(versions.withColumn("until", next_day), races).withColumn("points", _points0())
+    change = lambda day, sign: F.struct(C(day).alias("valid_from"), (sign * C("points")).alias("change"))
+    changes = known.select("season", C("driverId").alias("driver_id"), F.explode(F.array(change("file_date", 1), change("until", -1))).alias("c"))
+    daily = changes.where("c.valid_from is not null").groupBy("season", "driver_id", "c.valid_from").agg(F.sum("c.change").alias("change"))
+    driver = Window.partitionBy("season", "driver_id").orderBy("valid_from")
+    spans = daily.withColumn("first", F.row_number().over(driver) == 1).withColumn("points", F.sum("change").over(driver))
+    spans = spans.where(C("first") | (C("change") != 0))
+    valid_to = F.date_sub(F.lead("valid_from").over(driver), 1)
+    return spans.select("season", "driver_id", "valid_from", valid_to.alias("valid_to"), "points")
+
+
+def season_points_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return points_as_known(f.results, f.races)
+
+
 def race_winners(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     return race_winners_of(f.results, f.races)
