@@ -33,3 +33,14 @@ def with_season(df: DataFrame, races: DataFrame, extra: Sequence[str] = ()) -> D
     cols = [F.col("raceId").alias("_race_key"), F.col("year").alias("season")] + [F.col(c) for c in extra]
     r = races.select(*cols)
     return df.join(r, df["raceId"] == r["_race_key"], "inner").drop("_race_key")
+
+
+def bag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that one of two tables of the same columns holds more often, with ``change`` and ``copies``.
+
+    Taking the ``removed`` copies from ``old`` and adding the ``added`` ones gives ``new``. NULL equals NULL.
+    """
+    both = old.withColumn("_held", F.lit(-1)).unionByName(new.withColumn("_held", F.lit(1)))
+    more = both.groupBy(*old.columns).agg(F.sum("_held").alias("_more")).where("_more != 0")
+    change = F.when(F.col("_more") > 0, "added").otherwise("removed").alias("change")
+    return more.select(change, F.abs("_more").alias("copies"), *old.columns)

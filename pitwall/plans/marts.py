@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.layers import Layers
-from pitwall.operators.tables import create_namespace, newest_version, read_version, write_table
+from pitwall.operators.tables import create_namespace, newest_version, read_version, write_table, write_version
+from pitwall.operators.versions import bag_changes
 from pitwall.plans import ingest as ingest_jobs
+from pitwall.session import new_folder
+from pitwall.sources import Feeds
 
 C = F.col
 
@@ -145,3 +148,19 @@ def drivers_constructors_results(spark: SparkSession, source_dir: str) -> DataFr
     layers = Layers.for_input(spark, source_dir)
     tags = ensure_current(spark, source_dir, layers, "drivers_constructors_results", rebuild=True)
     return read_mart(spark, layers, "drivers_constructors_results", tags["drivers_constructors_results"])
+
+
+def mart_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What corrected results changed in the race_results mart, as rows added and removed between two stored versions.
+
+    The old version holds every result as first delivered, the new one as last delivered.
+    """
+    feeds = {t: getattr(Feeds(spark, source_dir), t) for t in MART_INPUTS["race_results"]}
+    deliveries, path = Window.partitionBy("resultId"), new_folder(spark)
+    versions = []
+    for chosen in (F.min, F.max):
+        rows = feeds["results"].withColumn("_day", chosen("file_date").over(deliveries)).where(C("file_date").eqNullSafe(C("_day")))
+        inputs = [ingest_jobs.SPECS[t].transform(df, "") for t, df in (feeds | {"results": rows}).items()]
+        mart = build_race_results(*inputs)
+        versions.append(read_version(spark, write_version(mart, path, ("race_year",)), mart.schema).drop("created_date"))
+    return bag_changes(*versions)

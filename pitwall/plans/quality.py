@@ -8,6 +8,7 @@ large child table shrinks to one row per distinct id first.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +18,9 @@ from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType,
 from pitwall.functions import iso_date, name_part_key, spelling_key
 from pitwall.layers import Layers
 from pitwall.operators.tables import create_namespace, write_table
+from pitwall.plans.ingest import SPECS
 from pitwall.session import cut_lineage, discard
-from pitwall.sources import Feeds, schemas
+from pitwall.sources import Feeds, read_checked, schemas
 
 C = F.col
 
@@ -84,6 +86,23 @@ REFERENCES = [
 ]
 
 
+def load_intact_lines(spark: SparkSession, feeds: Mapping[str, tuple[str, str]], layers: Layers) -> DataFrame:
+    """Load text feeds into typed tables without the lines that don't fit, which go to the table ``damaged_lines``.
+
+    ``feeds`` gives the path and format (``csv_noheader`` or ``json``) of each feed. Returns (feed, raw_line) of
+    the damaged lines, repeats included; intact and damaged lines together are all lines.
+    """
+    create_namespace(spark, layers.processed_db, layers.processed_root)
+    damaged = []
+    for feed, (path, fmt) in feeds.items():
+        checked = cut_lineage(read_checked(spark, path, SPECS[feed].schema, fmt))
+        table = f"{feed}_intact"
+        write_table(checked.where("damaged is null").select("row.*"), layers.processed(table), layers.processed_path(table))
+        damaged.append(checked.where("damaged is not null").select(F.lit(feed).alias("feed"), C("damaged").alias("raw_line")))
+    found = reduce(DataFrame.unionByName, damaged)
+    return write_table(found, layers.processed("damaged_lines"), layers.processed_path("damaged_lines"))
+
+
 def dangling_references(feeds: Feeds) -> DataFrame:
     """Rows, dangling rows and dangling distinct values for every reference between the feeds.
 

@@ -9,6 +9,7 @@ becomes NULL while the rest of the row survives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.sources import schemas
 
@@ -39,6 +40,26 @@ def read_feed(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
     return spark.read.format(spark_format).schema(schema).options(**merged).load(path)
 
 
+def read_checked(spark: SparkSession, path: str, schema: str, fmt: str) -> DataFrame:
+    """(row, damaged) for every line of a text feed of one record per line, read under a declared schema.
+
+    ``damaged`` is the exact text of a line that doesn't fit the schema: not a JSON object, too few or too
+    many CSV fields, or a value of another type. Other readers turn such values into NULL.
+    For intact lines it is NULL. Missing and empty values are intact.
+    """
+    options = {"columnNameOfCorruptRecord": "_damaged", "mode": "PERMISSIVE"}
+    line = F.col("value")
+    if fmt == "csv_noheader":
+        parsed = F.from_csv(line, f"{schema}, _damaged STRING", options | {"escape": '"'})
+        row = F.col("parsed").dropFields("_damaged")
+    else:
+        # As a field of another object, a line can't go on behind its own.
+        parsed = F.from_json(F.concat(F.lit('{"row":'), line, F.lit("}")), f"row STRUCT<{schema}>, _damaged STRING", options)
+        row = F.col("parsed.row")
+    broken = row.isNull() | F.col("parsed._damaged").isNotNull() | (F.trim(line) == "")
+    return spark.read.text(path).withColumn("parsed", parsed).select(row.alias("row"), F.when(broken, line).alias("damaged"))
+
+
 def feed_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of feed ``name`` inside a landing folder."""
     suffix = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}.get(fmt, "")

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pitwall.plans import incremental, marts, qualifying, quality
-from pitwall.sources import Feeds
+from pitwall.operators.versions import bag_changes
+from pitwall.sources import Feeds, read_checked, schemas
 
 from tests.oracle import FEEDS
 
@@ -103,3 +104,28 @@ def test_pace_of_groups_that_share_no_car(spark):
     assert {(r.driver_id, r.group_id) for r in got} == {(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)}
     assert all(abs(r.driver_index - 100) < 1e-9 for r in got if r.driver_id == 3)
     assert qualifying.pace_shares(frame.limit(0), races).collect() == []
+
+
+def test_version_changes_turn_the_old_rows_into_the_new(spark):
+    schema = "a string, b double"
+    rows = [("x", 1.0), ("x", 1.0), ("x", None), (None, None), (None, None), ("é", 0.5)]
+    old = spark.createDataFrame(rows, schema)
+    new = spark.createDataFrame([*rows[1:], rows[5], ("X", 1.0), (None, 2.0)], schema).where("a is not null or b is not null")
+    got = {tuple(r) for r in bag_changes(old, new).collect()}
+    assert got == {("removed", 1, "x", 1.0), ("removed", 2, None, None), ("added", 1, "é", 0.5), ("added", 1, "X", 1.0), ("added", 1, None, 2.0)}
+    assert bag_changes(old, old).isEmpty()
+
+
+def test_lines_that_do_not_fit_are_kept_apart(spark, tmp_path):
+    # Every line is made up for the test, most of them damaged on purpose.
+    intact = ["1,2,3,4,1:20.000,80000", "1,2,3,4,,", ",,,,,", '1,2,3,4,"a,b",5', "1,2,3,4,\\N,5"]
+    broken = ["1,2,3,4,x", "1,2,3,4,x,5,6", "1,2,3,4,x,5x", "1,2,3.5,4,x,5", "", "  ", "1,2,3,4,x,99999999999", " 1,2,3,4,x,5"]
+    (tmp_path / "laps.csv").write_text("\n".join(intact + broken + broken[:1]) + "\n")
+    checked = read_checked(spark, str(tmp_path / "laps.csv"), schemas.LAP_TIMES, "csv_noheader").collect()
+    assert sorted(r.damaged for r in checked if r.damaged is not None) == sorted(broken + broken[:1])
+    assert [r.row.time for r in checked if r.damaged is None] == ["1:20.000", None, None, "a,b", "\\N"]
+    intact = ['{"qualifyId":1,"q1":"a"}', "{}", '{"position":null}', '{"other":[1]}']
+    broken = ['{"qualifyId":1', '{"position":"1"}', "[1]", "5", '"x"', "null", "{} x", '{"position":1.5}']
+    (tmp_path / "q.json").write_text("\n".join(intact + broken))
+    checked = read_checked(spark, str(tmp_path / "q.json"), schemas.QUALIFYING, "json").collect()
+    assert [r.damaged for r in checked if r.damaged is not None] == broken
