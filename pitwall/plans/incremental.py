@@ -5,10 +5,9 @@ in a small ledger folder, with their row count and a digest of their rows, after
 has committed. A restart so only picks up what is missing, and a day that has gained or
 changed rows since is applied again, which is harmless because both loads are idempotent:
 
-* results are upserted by resultId into a bucketed store (newest delivery wins);
-* lap times are stored with one folder per delivery day, and a row identical in all
-  columns can only live in the folder of its own day, so applying a delivery is
-  replacing that day's folder with its distinct rows: no look-up of the whole table.
+* every delivery day has a folder of its own, which applying the delivery replaces with its distinct
+  rows: no look-up of the whole table. Rows identical in all columns share a day, so none is stored twice;
+* a corrected result arrives on a later day, and readers take the latest row of each resultId.
 
 The race_results mart is brought up to date by season. Each season's rows carry a digest of the
 result deliveries they were built from, so notes and rows can't part: a season whose
@@ -25,9 +24,9 @@ from pyspark.sql import functions as F
 
 from pitwall.layers import DEFAULT_SOURCE_LABEL, Layers
 from pitwall.operators import storage
-from pitwall.operators.merge import read_store, upsert
+from pitwall.operators.batches import read_batches, write_batches
 from pitwall.operators.tables import read_version
-from pitwall.operators.versions import with_season
+from pitwall.operators.versions import valid_results, with_season
 from pitwall.plans.ingest import SPECS
 from pitwall.plans.marts import MART_INPUTS, build_race_results
 from pitwall.session import cut_lineage, new_folder
@@ -62,50 +61,27 @@ def _note(spark: SparkSession, ledger: str, days: list) -> None:
     ).coalesce(1).write.mode("append").parquet(ledger)
 
 
-def _chunks(days: list[tuple], max_rows: int):
-    """Consecutive runs of delivery days holding at most ``max_rows`` rows (one day may exceed it alone)."""
-    run, rows = [], 0
-    for day in days:
-        if run and rows + day[1] > max_rows:
-            yield run
-            run, rows = [], 0
-        run.append(day)
-        rows += day[1]
-    if run:
-        yield run
-
-
-def upsert_results(
-    spark: SparkSession, results: DataFrame, target: str, ledger: str, rows_per_commit: int = 20_000_000, buckets: int = 64
-) -> DataFrame:
-    """Apply pending results deliveries in ascending order; return the target (one row per resultId)."""
-    for days in _chunks(pending_deliveries(spark, results, ledger), rows_per_commit):
-        batch = results.where(C("file_date").isin([d[0] for d in days])).select(*RESULT_COLUMNS)
-        upsert(spark, batch, target, ["resultId"], "file_date", buckets)
+def _apply_pending(spark: SparkSession, feed: DataFrame, target: str, ledger: str) -> None:
+    """Store every pending delivery of ``feed`` as a folder of ``target``, then note it."""
+    days = pending_deliveries(spark, feed, ledger)
+    if days:
+        rows = feed.where(C("file_date").isin([d[0] for d in days])).dropDuplicates()
+        write_batches(rows.withColumn("delivery", C("file_date")), target, "delivery")
         _note(spark, ledger, days)
-    if not storage.exists(spark, target):
-        return spark.createDataFrame([], schemas.RESULTS_DELIVERED)
-    return read_store(spark, target, RESULT_COLUMNS)
 
 
-def append_lap_deliveries(
-    spark: SparkSession, laps: DataFrame, target: str, ledger: str, rows_per_commit: int = 20_000_000
-) -> DataFrame:
+def upsert_results(spark: SparkSession, results: DataFrame, target: str, ledger: str) -> DataFrame:
+    """Apply pending results deliveries; return the latest delivered row of every resultId."""
+    rows = results.select(*RESULT_COLUMNS)
+    _apply_pending(spark, rows, target, ledger)
+    return valid_results(read_batches(spark, target, rows.schema))
+
+
+def append_lap_deliveries(spark: SparkSession, laps: DataFrame, target: str, ledger: str) -> DataFrame:
     """Apply pending lap-time deliveries; return the target (the distinct lap rows)."""
-    for days in _chunks(pending_deliveries(spark, laps, ledger), rows_per_commit):
-        day_rows = laps.where(C("file_date").isin([d[0] for d in days])).select(*LAP_COLUMNS).dropDuplicates()
-        (
-            day_rows.withColumn("delivery", C("file_date"))
-            .repartition("delivery")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery")
-            .parquet(target)
-        )
-        _note(spark, ledger, days)
-    if not storage.exists(spark, target):
-        return spark.createDataFrame([], schemas.LAP_TIMES_DELIVERED)
-    return spark.read.parquet(target).select(*LAP_COLUMNS)
+    rows = laps.select(*LAP_COLUMNS)
+    _apply_pending(spark, rows, target, ledger)
+    return read_batches(spark, target, rows.schema)
 
 
 def refresh_touched_seasons(spark: SparkSession, feeds: Mapping[str, DataFrame], path: str, label: str = DEFAULT_SOURCE_LABEL) -> DataFrame:
@@ -149,8 +125,8 @@ def incremental_results_upsert(spark: SparkSession, source_dir: str) -> DataFram
     return upsert_results(
         spark,
         Feeds(spark, source_dir).results,
-        layers.processed_path("results_current"),
-        layers.side_root("_deliveries/results_current"),
+        layers.processed_path("results_delivered"),
+        layers.side_root("_deliveries/results_delivered"),
     )
 
 

@@ -84,11 +84,10 @@ def laps_led_of(laps: DataFrame, races: DataFrame) -> DataFrame:
     per_race = led.groupBy("raceId", "driverId").agg(F.count("*").alias("laps_led"))
     r = races.select(C("raceId").alias("_race"), C("year").alias("season"))
     j = per_race.join(r, per_race["raceId"] == r["_race"], "left")
-    # The window spans one driver's races of one season, after aggregation.
-    season_total = F.when(
-        C("season").isNotNull(), F.sum("laps_led").over(Window.partitionBy("driverId", "season"))
-    )
-    return j.select(
+    # Summed apart and joined back: the placeholder driver's season would fill one window.
+    totals = j.groupBy(C("driverId").alias("_driver"), C("season").alias("_season")).agg(F.sum("laps_led").alias("season_total"))
+    season_total = C("season_total")
+    return j.join(totals, (C("driverId") == C("_driver")) & (C("season") == C("_season")), "left").select(
         C("raceId").alias("race_id"),
         C("driverId").alias("driver_id"),
         "season",

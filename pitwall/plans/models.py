@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.graph import connected_components
 from pitwall.operators.versions import valid_results, with_season
-from pitwall.plans.laps import distinct_laps
+from pitwall.plans.laps import distinct_laps, timed
 from pitwall.session import cut_lineage, discard
 from pitwall.sources import Feeds
 
@@ -130,30 +130,32 @@ def _to_array(col):
 def lap_time_predictions(laps: DataFrame, races: DataFrame) -> DataFrame:
     """Predicted lap times for the latest season from robust statistics of earlier seasons.
 
-    A lap is predicted as its circuit's median training lap, times a first-lap factor.
+    A lap is predicted as its circuit's median training lap, times a factor for the lap (first or later), for the
+    season (that of the last training season) and for the car's driver; a driver's factor counts the more, the more laps it rests on.
     For a circuit never raced in training, the race distance is about the same
     everywhere, so lap time is close to k / (laps in the race): k is the median of
     lap time x race laps over training, and the race's lap count comes from the lap
-    numbers recorded (an input, not the lap times being predicted). Every statistic
-    is an aggregate over partitioned data; medians keep pit-stop and incident laps
-    from pulling the fit.
+    numbers recorded (an input, not the lap times being predicted). Medians keep pit-stop and incident laps
+    from pulling the fit; they are approximate, so their memory doesn't grow with the laps.
     """
-    r = races.select(C("raceId").alias("_race"), "circuitId", C("year").alias("season"))
-    d = distinct_laps(laps).where(C("milliseconds").isNotNull())
-    d = d.join(r, d["raceId"] == r["_race"]).select("raceId", "driverId", "lap", "milliseconds", "circuitId", "season")
-    race_laps = laps.groupBy(C("raceId").alias("_rl")).agg(F.max("lap").alias("race_laps"))
-    d = d.join(race_laps, d["raceId"] == race_laps["_rl"]).drop("_rl")
+    middle = lambda value: F.percentile_approx(value, 0.5, 10_000)
+    d = with_season(timed(distinct_laps(laps)), races, ["circuitId"]).select("raceId", "driverId", "lap", "milliseconds", "circuitId", "season")
+    d = d.join(laps.groupBy("raceId").agg(F.max("lap").alias("race_laps")), "raceId")
     train, test = _split_latest(d)
-    circuit = train.groupBy(C("circuitId").alias("_c")).agg(F.median("milliseconds").alias("circuit_median"))
-    k = train.select(F.median(C("milliseconds") * C("race_laps"))).scalar()
-    t = train.join(circuit, train["circuitId"] == circuit["_c"])
-    first_lap = t.where(C("lap") == 1).select(F.median(C("milliseconds") / C("circuit_median"))).scalar()
-    other_laps = t.where(C("lap") != 1).select(F.median(C("milliseconds") / C("circuit_median"))).scalar()
-    e = test.join(circuit, test["circuitId"] == circuit["_c"], "left")
+    circuit = cut_lineage(train.groupBy("circuitId").agg(middle("milliseconds").alias("circuit_median")))
+    k = train.select(middle(C("milliseconds") * C("race_laps"))).scalar()
+    ratios = train.join(circuit, "circuitId").withColumn("first", C("lap") == 1).withColumn("ratio", C("milliseconds") / C("circuit_median"))
+    by_lap = cut_lineage(ratios.groupBy("first").agg(middle("ratio").alias("lap_factor")))
+    ratios = ratios.join(by_lap, "first").withColumn("ratio", C("ratio") / C("lap_factor"))
+    by_season = ratios.groupBy("season").agg(middle("ratio").alias("factor"))
+    season = by_season.select(F.max_by("factor", "season")).scalar()
+    own = 1 + (middle("ratio") - 1) * F.count("*") / (F.count("*") + 1000)
+    by_driver = ratios.groupBy("driverId").agg(own.alias("driver_factor"))
+    found = test.withColumn("first", C("lap") == 1).join(circuit, "circuitId", "left").join(by_lap, "first", "left").join(by_driver, "driverId", "left")
     typical = F.coalesce(C("circuit_median").cast("double"), k / C("race_laps"))
-    factor = F.when(C("lap") == 1, first_lap).otherwise(other_laps)
-    return e.select(
-        C("raceId").alias("race_id"), C("driverId").alias("driver_id"), "lap", (typical * factor).cast("double").alias("predicted_ms")
+    factors = F.coalesce("lap_factor", F.lit(1.0)) * F.coalesce(season, F.lit(1.0)) * F.coalesce("driver_factor", F.lit(1.0))
+    return found.select(
+        C("raceId").alias("race_id"), C("driverId").alias("driver_id"), "lap", (typical * factors).cast("double").alias("predicted_ms")
     )
 
 

@@ -3,8 +3,8 @@
 Every job keeps its progress (and any aggregation state) in a checkpoint folder, so a
 stopped stream resumes where it left off. Sinks are either Spark's file sink, which
 commits each micro-batch exactly once, or ``foreachBatch`` writers whose effect is
-idempotent per batch (keyed upserts, or replacing the folder of that batch id), so a
-batch replayed after a failure leaves the same result.
+idempotent per batch (replacing the folder of that batch id), so a batch replayed after a
+failure leaves the same result. Readers take the latest row of each key.
 
 The ``*(spark, source_dir)`` entry points run each stream until all files present
 have been processed (``availableNow``) and return the sink read back as a table.
@@ -22,13 +22,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitwall.layers import Layers
 from pitwall.operators import storage
-from pitwall.operators.merge import read_store, upsert
+from pitwall.operators.batches import read_batches, write_batches
+from pitwall.operators.versions import latest_versions, valid_results, with_season
 from pitwall.plans.ingest import LAP_TIMES as LAP_SPEC
 from pitwall.plans.standings import championship_table
+from pitwall.session import cut_lineage, discard
 from pitwall.sources import Feeds, feed_path, schemas
 
 C = F.col
-RESULT_COLUMNS = [f.split(" ")[0] for f in schemas.RESULTS_DELIVERED.split(", ")]
 
 
 def stream_feed(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -154,22 +155,29 @@ def delivery_windows(laps: DataFrame, races: DataFrame, window: str = "1 day", w
     )
 
 
-def _upsert_batches(target: str, keys: list[str], version: str | None = None) -> Callable[[DataFrame, int], None]:
+def _batch_folders(target: str) -> Callable[[DataFrame, int], None]:
+    """Write each micro-batch into its own batch_id folder, replacing it on a replay."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, target, keys, version)
+        write_batches(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), target, "batch_id")
 
     return write
 
 
-def _batch_folders(target: str) -> Callable[[DataFrame, int], None]:
-    """Write each micro-batch into its own batch_id folder, replacing it on a replay."""
+def latest_updates(updates: DataFrame, paths: StreamPaths, keys: list[str]) -> DataFrame:
+    """Run a stream of updated aggregates until it has caught up; the latest row of each key."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(_batch_folders(paths.output))
+    run_until_caught_up(writer.option("checkpointLocation", paths.checkpoint))
+    stored = read_batches(updates.sparkSession, paths.output, updates.schema, ("batch_id", "long"))
+    return latest_versions(stored, keys, "batch_id").drop("batch_id")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(target)
 
-    return write
+def _appended(rows: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Run a stream of final rows into files until it has caught up; all rows written so far."""
+    run_until_caught_up(
+        rows.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).option("path", paths.output)
+    )
+    return read_batches(rows.sparkSession, paths.output, rows.schema)
 
 
 # Jobs over a landing folder ------------------------------------------------------------
@@ -177,82 +185,49 @@ def _batch_folders(target: str) -> Callable[[DataFrame, int], None]:
 
 def stream_ingest_lap_times(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers.for_input(spark, source_dir)
-    paths = StreamPaths(layers, "ingest_lap_times")
     laps = stream_feed(spark, feed_path(source_dir, "lap_times"), schemas.LAP_TIMES)
-    out = ingest_lap_stream(laps, layers.source_label)
-    run_until_caught_up(
-        out.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).option("path", paths.output)
-    )
-    return spark.read.parquet(paths.output).select(*out.columns)
+    return _appended(ingest_lap_stream(laps, layers.source_label), StreamPaths(layers, "ingest_lap_times"))
 
 
 def stream_results_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers.for_input(spark, source_dir)
-    paths = StreamPaths(layers, "results_upsert")
     results = stream_feed(spark, feed_path(source_dir, "results"), schemas.RESULTS_DELIVERED)
-    run_until_caught_up(
-        results.writeStream.foreachBatch(_upsert_batches(paths.output, ["resultId"], "file_date")).option(
-            "checkpointLocation", paths.checkpoint
-        )
-    )
-    return read_store(spark, paths.output, RESULT_COLUMNS)
+    return valid_results(_appended(results, StreamPaths(Layers.for_input(spark, source_dir), "results_deliveries")))
 
 
 def stream_live_race_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers.for_input(spark, source_dir)
-    paths = StreamPaths(layers, "live_race_positions")
+    paths = StreamPaths(Layers.for_input(spark, source_dir), "live_race_positions")
     laps = stream_feed(spark, feed_path(source_dir, "lap_times"), schemas.LAP_TIMES_DELIVERED)
-    run_until_caught_up(
-        live_positions(laps)
-        .writeStream.outputMode("update")
-        .foreachBatch(_upsert_batches(paths.output, ["race_id", "driver_id"]))
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return read_store(spark, paths.output, ["race_id", "driver_id", "last_lap", "position", "laps_seen"])
+    return latest_updates(live_positions(laps), paths, ["race_id", "driver_id"])
 
 
 def stream_race_fastest_lap(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers.for_input(spark, source_dir)
-    paths = StreamPaths(layers, "race_fastest_lap")
+    paths = StreamPaths(Layers.for_input(spark, source_dir), "race_fastest_lap")
     laps = stream_feed(spark, feed_path(source_dir, "lap_times"), schemas.LAP_TIMES_DELIVERED)
-    run_until_caught_up(
-        fastest_lap_so_far(laps)
-        .writeStream.outputMode("update")
-        .foreachBatch(_upsert_batches(paths.output, ["race_id"]))
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return read_store(spark, paths.output, ["race_id", "best_ms", "holders", "timed_rows"])
+    return latest_updates(fastest_lap_so_far(laps), paths, ["race_id"])
 
 
 def standings_batches(races: DataFrame, store: str, standings: str) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: upsert results by resultId, then recompute only the seasons it touched.
+    """Per micro-batch: store its results, then recompute only the seasons it touched.
 
-    Seasons of both the incoming rows and the versions they replace are recomputed
+    Seasons of both the incoming rows and the versions they correct are recomputed
     from the store, so a correction replaces its earlier contribution instead of
     adding to it, and a replayed batch rewrites the same season folders.
     """
-    race_years = races.select(C("raceId").alias("_race"), C("year").alias("_season"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keys = batch.select("resultId", "raceId")
-        if storage.exists(spark, store):
-            before = spark.read.parquet(store).select("resultId", "raceId").join(batch.select("resultId").distinct(), "resultId")
-            keys = keys.unionByName(before)
-        seasons = [r[0] for r in keys.join(race_years, keys["raceId"] == race_years["_race"]).select("_season").distinct().collect()]
-        upsert(spark, batch, store, ["resultId"], "file_date")
-        if not seasons:
-            return
-        current = spark.read.parquet(store).select(*RESULT_COLUMNS)
-        table = championship_table(current, races.where(C("year").isin(seasons)), "driverId")
-        table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(standings)
+        _batch_folders(store)(batch, batch_id)
+        stored = read_batches(batch.sparkSession, store, batch.schema)
+        touched = stored.join(batch.select("resultId").distinct(), "resultId", "left_semi").select("raceId")
+        seasons = [r[0] for r in with_season(touched, races).select("season").distinct().collect()]
+        if seasons:
+            table = championship_table(stored, races.where(C("year").isin(seasons)), "driverId")
+            write_batches(table, standings, "season")
 
     return write
 
 
 def stream_live_standings(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers.for_input(spark, source_dir)
-    paths = StreamPaths(layers, "live_standings")
+    paths = StreamPaths(Layers.for_input(spark, source_dir), "live_standings")
     races = Feeds(spark, source_dir).races
     results = stream_feed(spark, feed_path(source_dir, "results"), schemas.RESULTS_DELIVERED)
     run_until_caught_up(
@@ -260,57 +235,36 @@ def stream_live_standings(spark: SparkSession, source_dir: str) -> DataFrame:
             "checkpointLocation", paths.checkpoint
         )
     )
-    return spark.read.parquet(paths.output).select(
-        C("season").cast("int").alias("season"), "driver_id", "points", "wins", "podiums", "entries", "standing"
-    )
+    columns = championship_table(spark.createDataFrame([], schemas.RESULTS_DELIVERED), races, "driverId")
+    return read_batches(spark, paths.output, columns.schema).select(*columns.columns)
 
 
 def stream_lap_delivery_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers.for_input(spark, source_dir)
-    paths = StreamPaths(layers, "lap_delivery_windows")
-    races = Feeds(spark, source_dir).races
+    paths = StreamPaths(Layers.for_input(spark, source_dir), "lap_delivery_windows")
     laps = stream_feed(spark, feed_path(source_dir, "lap_times"), schemas.LAP_TIMES_DELIVERED)
-    run_until_caught_up(
-        delivery_windows(laps, races)
-        .writeStream.outputMode("update")
-        .foreachBatch(_upsert_batches(paths.output, ["race_id", "window_start"]))
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return read_store(spark, paths.output, ["race_id", "season", "window_start", "window_end", "lap_rows"])
+    return latest_updates(delivery_windows(laps, Feeds(spark, source_dir).races), paths, ["race_id", "window_start"])
 
 
 def stream_late_results_alerts(spark: SparkSession, source_dir: str, max_days: int = 7) -> DataFrame:
-    layers = Layers.for_input(spark, source_dir)
-    paths = StreamPaths(layers, "late_results_alerts")
-    races = Feeds(spark, source_dir).races
     results = stream_feed(spark, feed_path(source_dir, "results"), schemas.RESULTS_DELIVERED)
-    alerts = late_result_alerts(results, races, max_days)
-    run_until_caught_up(
-        alerts.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).option("path", paths.output)
-    )
-    return spark.read.parquet(paths.output).select(*alerts.columns)
+    alerts = late_result_alerts(results, Feeds(spark, source_dir).races, max_days)
+    return _appended(alerts, StreamPaths(Layers.for_input(spark, source_dir), "late_results_alerts"))
 
 
 def stream_lap_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the lap stream into accepted rows and a quarantine; return the quarantine."""
-    layers = Layers.for_input(spark, source_dir)
-    paths = StreamPaths(layers, "lap_quarantine")
-    races = Feeds(spark, source_dir).races
+    paths = StreamPaths(Layers.for_input(spark, source_dir), "lap_quarantine")
     laps = stream_feed(spark, feed_path(source_dir, "lap_times"), schemas.LAP_TIMES_DELIVERED)
-    split = lap_quarantine_split(laps, races)
+    split = lap_quarantine_split(laps, Feeds(spark, source_dir).races)
     accepted, quarantine = f"{paths.output}/accepted", f"{paths.output}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _batch_folders(accepted)(batch.where(C("reason").isNull()).drop("reason"), batch_id)
-            _batch_folders(quarantine)(batch.where(C("reason").isNotNull()), batch_id)
-        finally:
-            batch.unpersist()
+        checked = cut_lineage(batch)  # split once, read twice
+        _batch_folders(accepted)(checked.where(C("reason").isNull()).drop("reason"), batch_id)
+        _batch_folders(quarantine)(checked.where(C("reason").isNotNull()), batch_id)
+        discard(checked)
 
     run_until_caught_up(split.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
-    if not storage.exists(spark, quarantine):
-        return spark.createDataFrame([], "race_id long, driver_id long, lap int, file_date date, reason string")
-    return spark.read.parquet(quarantine).select(
+    return read_batches(spark, quarantine, split.schema).select(
         C("raceId").alias("race_id"), C("driverId").alias("driver_id"), "lap", "file_date", "reason"
     )

@@ -151,17 +151,11 @@ def test_delivery_windows_count_every_row_and_drop_late_deliveries(spark, sf0001
 
     def run():
         src = streams.stream_feed(spark, f"{landing}/laps/*", schemas.LAP_TIMES_DELIVERED)
-        streams.run_until_caught_up(
-            streams.delivery_windows(src, races)
-            .writeStream.outputMode("update")
-            .foreachBatch(streams._upsert_batches(paths.output, ["race_id", "window_start"]))
-            .option("checkpointLocation", paths.checkpoint)
-        )
+        return streams.latest_updates(streams.delivery_windows(src, races), paths, ["race_id", "window_start"])
 
     run()
     spark.createDataFrame(late, schemas.LAP_TIMES_DELIVERED).write.parquet(f"{landing}/laps/b")
-    run()
-    out = spark.read.parquet(paths.output).select("window_start", "lap_rows").collect()
+    out = run().select("window_start", "lap_rows").collect()
     assert [(r["window_start"].date(), r["lap_rows"]) for r in out] == [(dt.date(2020, 6, 1), 2)]
 
 

@@ -82,3 +82,33 @@ def test_lap_stream_restarts_without_loss_or_doubles(spark, sf0001):
     run()
     assert spark.read.parquet(paths.output).count() == laps.count()
     shutil.rmtree(landing)
+
+
+def test_streams_follow_corrections_in_later_batches(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="pitwall-corrections-")
+    f = Feeds(spark, sf0001)
+    # Made-up corrections: some results are delivered again with other points, some laps late.
+    again = f.results.where("resultId % 3 = 0").withColumn("points", F.lit(7.5).cast("float")).withColumn("file_date", F.date_add("file_date", 900))
+    batches = {"results": [f.results, again.distinct()], "lap_times": [f.lap_times.where("lap % 2 = 0"), f.lap_times.where("lap % 2 = 1")]}
+    jobs = [streams.stream_results_upsert, streams.stream_live_standings, streams.stream_live_race_positions, streams.stream_race_fastest_lap]
+    for folder, parts in ((f"{root}/twice", [0, 1]), (f"{root}/once", [None])):
+        f.races.write.parquet(f"{folder}/races.parquet")
+        for part in parts:
+            for feed, rows in batches.items():
+                for df in rows if part is None else [rows[part]]:
+                    df.write.mode("append").parquet(f"{folder}/{feed}.parquet")
+            for job in jobs:
+                job(spark, folder)
+    for job in jobs:
+        twice, once = (job(spark, f"{root}/{name}") for name in ("twice", "once"))
+        assert not once.isEmpty()
+        assert twice.exceptAll(once).isEmpty() and once.exceptAll(twice).isEmpty(), job.__name__
+
+
+def test_quarantine_without_rejected_laps_is_empty(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="pitwall-clean-")
+    f = Feeds(spark, sf0001)
+    f.races.write.parquet(f"{root}/races.parquet")
+    clean = streams.lap_quarantine_split(f.lap_times, f.races).where("reason is null").drop("reason")
+    clean.write.parquet(f"{root}/lap_times.parquet")
+    assert streams.stream_lap_quarantine(spark, root).collect() == []

@@ -118,23 +118,17 @@ def test_teammate_pairs_are_only_distinct_drivers(spark, odd):
     assert list(itertools.islice(pairs.columns, 4)) == ["season", "constructor_id", "driver_a", "driver_b"]
 
 
-def test_upsert_survives_a_crash_during_bucket_replacement(spark):
-    from pitwall.operators import merge
-
-    target = tempfile.mkdtemp(prefix="pitwall-upsert-") + "/store"
-    first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 1, "c")], "k long, v int, s string")
-    merge.upsert(spark, first, target, ["k"], "v", buckets=4)
-    # Simulate a crash after the merged buckets were staged and journalled, but before
-    # they replaced the target: stage a newer version of key 2 by hand.
-    staged = tempfile.mkdtemp(prefix="pitwall-staged-") + "/merged"
-    newer = spark.createDataFrame([(2, 5, "b2")], "k long, v int, s string").withColumn(
-        merge.BUCKET, merge.bucket_of(["k"], 4)
-    )
-    kept = spark.read.parquet(target).where(F.col(merge.BUCKET) == newer.first()[merge.BUCKET]).where("k != 2")
-    newer.unionByName(kept.select("k", "v", "s", merge.BUCKET)).write.parquet(staged)
-    merge._note(spark, target, staged, "pending")
-    # The next upsert first finishes the interrupted replacement, then merges its own change.
-    merge.upsert(spark, spark.createDataFrame([(4, 1, "d")], "k long, v int, s string"), target, ["k"], "v", buckets=4)
-    rows = sorted((r["k"], r["v"], r["s"]) for r in spark.read.parquet(target).collect())
-    assert rows == [(1, 1, "a"), (2, 5, "b2"), (3, 1, "c"), (4, 1, "d")]
-    assert merge.recover(spark, target) == 0
+def test_batches_survive_a_write_that_stopped(spark):
+    from pitwall.operators.batches import read_batches, write_batches
+    from pitwall.operators.versions import latest_versions
+
+    target = tempfile.mkdtemp(prefix="pitwall-batches-") + "/store"
+    batch = lambda n, *rows: spark.createDataFrame([(*r, n) for r in rows], "k long, v int, s string, n int")
+    schema = batch(0).drop("n").schema
+    assert read_batches(spark, target, schema).collect() == []
+    write_batches(batch(1, (1, 1, "a"), (2, 1, "b"), (3, 1, "c")), target, "n")
+    # A stopped write leaves part of batch 2 behind; its repetition replaces that part.
+    write_batches(batch(2, (2, 5, "b2")), target, "n")
+    write_batches(batch(2, (2, 5, "b2"), (4, 1, "d")), target, "n")
+    latest = latest_versions(read_batches(spark, target, schema, ("n", "integer")), ["k"], "v")
+    assert sorted(map(tuple, latest.collect())) == [(1, 1, "a", 1), (2, 5, "b2", 2), (3, 1, "c", 1), (4, 1, "d", 2)]
