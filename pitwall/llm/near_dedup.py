@@ -12,11 +12,13 @@ the larger register, and equal registers show overlap.
    with others: the centre of a family of edited copies. Registers estimate the
    similarity by likelihood; pairs that can't reach the bound are dropped, and the others
    are compared by their full sets.
-4. Buckets whose members are still in several components compare across components. A
-   member can only have a link if enough of its shingles occur in some other text, which
-   settles nearly all heavily edited copies before any pair is formed.
+4. In buckets whose members are still in several components, a member can only have a link if
+   enough of its shingles occur in some other text. Those members are compared with a second pivot, the one
+   with the largest share of such shingles. That is the least edited copy, and a member too far from it has hardly
+   a shingle left that could make a link with another.
+5. Members that are still apart and may link by their counts are compared across components.
 
-Steps 3 and 4 lose no link between components, so components are those of all links.
+Steps 3 to 5 lose no link between components, so components are those of all links.
 """
 
 from __future__ import annotations
@@ -96,13 +98,20 @@ def families(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     links = cut_lineage(_confirmed(pairs, involved, sets, percent))
     linked = cut_lineage(connected_components(members.select("node"), links.toDF("src", "dst")))
 
-    across = cut_lineage(_confirmed(_across(members, linked, sets, percent), involved, sets, percent))
+    open_ = cut_lineage(_open_members(members, linked, sets, percent))
+    centres = open_.groupBy("bucket").agg(F.max_by("node", F.struct(C("held") / C("n"), C("node"))).alias("pivot"))
+    pairs = open_.join(centres, "bucket").select(C("node").alias("a"), C("pivot").alias("b"))
+    centred = cut_lineage(_confirmed(pairs, involved, sets, percent))
+    links = links.unionByName(centred)
+    linked = cut_lineage(connected_components(members.select("node"), links.toDF("src", "dst")))
+
+    across = cut_lineage(_confirmed(_across(open_.join(centres, "bucket"), linked, percent), involved, sets, percent))
     if not across.isEmpty():
         linked = connected_components(members.select("node"), links.unionByName(across).toDF("src", "dst"))
     labelled = nodes.join(linked, "node", "left").withColumn("family", F.coalesce("component", "node"))
     smallest = labelled.groupBy("family").agg(F.min("first_doc").alias("component_id"))
     found = cut_lineage(labelled.join(smallest, "family").select("key1", "key2", "family", "component_id"))
-    discard(members, involved, sets, links, across, nodes)
+    discard(members, involved, sets, open_, centred, across, nodes)
     component = F.when(C("n") == 0, C("doc_id")).otherwise(C("component_id")).alias("component_id")
     return sketches.join(found, ["key1", "key2"], "left").select(
         "doc_id", "text_key", "n", F.when(C("n") > 0, C("family")).alias("family"), component
@@ -133,23 +142,28 @@ def _sets(texts: DataFrame, involved: DataFrame, shingle_words: int) -> DataFram
     )
 
 
-def _across(members: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes that share a bucket, are in different components and may link.
+def _open_members(members: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, node, n, held) of buckets that hold several components, for nodes that may link at all.
 
-    Of two such nodes, one at least is outside the component of the bucket's pivot.
+    ``held`` counts a node's shingles that other nodes hold too; a link needs enough of them.
     """
     placed = members.join(linked, "node")
-    by_bucket = placed.groupBy("bucket").agg(
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.max_by("component", F.struct("shared", "node")).alias("main"),
-    )
-    split = by_bucket.where("low < high").select("bucket", "main")
-    open_ = cut_lineage(placed.join(split, "bucket").select("bucket", "main", "node", "n", "component"))
+    by_bucket = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_ = cut_lineage(placed.join(by_bucket.where("low < high"), "bucket").select("bucket", "node", "n"))
     items = sets.join(open_.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     common = items.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
     held = items.join(common, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("held"))
-    able = cut_lineage(open_.join(held, "node").where(C("held") * 100 >= C("n") * percent))
+    return open_.join(held, "node").where(C("held") * 100 >= C("n") * percent)
+
+
+def _across(members: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket, are in different components and may link.
+
+    Of two such nodes, one at least is outside the component of the bucket's pivot.
+    """
+    placed = members.join(linked, "node")
+    main = linked.select(C("node").alias("pivot"), C("component").alias("main"))
+    able = cut_lineage(placed.join(main, "pivot").drop("pivot"))
     other = able.select("bucket", *(C(c).alias(f"{c}_b") for c in ("node", "n", "component", "held")))
     # Sets of n_a and n_b members at the bound have percent / (100 + percent) of n_a + n_b in common.
     enough = F.least("held", "held_b") * (100 + percent) >= (C("n") + C("n_b")) * percent
