@@ -30,7 +30,9 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 IP = re.compile(r"[0-9]+(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-ODD_VALUE = re.compile(r"[^\s,;:\"'=<>()\[\]]*[0-9@][^\s,;\"'=<>\[\]]*")
+RUN = re.compile(r"[^\s,;\"'=<>\[\]]+")
+# Digit groups written apart, as in (555) 010-9999.
+GROUPS = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])*")
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -59,19 +61,31 @@ def _is_card(value: str) -> bool:
     return 16 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
+def _odd_values(text: str) -> Iterator[tuple[int, int]]:
+    """Places of digit groups written apart, then of other runs, that hold four digits or an @."""
+    for m in GROUPS.finditer(text):
+        if re.search(r"[\x20()]", m[0]) and sum(c.isdigit() for c in m[0]) >= 4:
+            yield m.span()
+    for m in RUN.finditer(text):
+        first = re.search("[0-9@]", m[0])
+        if first:
+            skipped = max(m[0].rfind(c, 0, first.start()) for c in ":()") + 1
+            value = m[0][skipped:].rstrip(".!?)")
+            if "@" in value[1:] or sum(c.isdigit() for c in value) >= 4:
+                yield m.start() + skipped, m.start() + skipped + len(value)
+
+
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int | None, int, int, str, list[str]]]:
     """Seeds, and other values with an @ or four digits, each with the one and the two words before it."""
     places = [(start, end, kind) for kind, start, end in spans]
     if "@" in text or re.search("[0-9]", text):
-        taken = sorted(places)
-        at = 0
-        for m in ODD_VALUE.finditer(text):
-            end = m.start() + len(m[0].rstrip(".!?)"))
-            while at < len(taken) and taken[at][1] <= m.start():
-                at += 1
-            free = at == len(taken) or taken[at][0] >= end
-            if free and ("@" in m[0][1:] or sum(c.isdigit() for c in m[0]) >= 4):
-                places.append((m.start(), end, None))
+        taken = bytearray(len(text))
+        for start, end, _ in places:
+            taken[start:end] = b"\1" * (end - start)
+        for start, end in _odd_values(text):
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
+                places.append((start, end, None))
     out = []
     for start, end, kind in sorted(places, key=lambda p: p[:2]):
         before = re.sub("[0-9]+", "0", text[max(0, start - 60) : start].lower()).split()[-2:]

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -175,6 +176,23 @@ def test_personal_data_spans(spark):
     assert got[101].found == [] and got[900].base == [] and got[5].found == []
 
 
+def test_identifiers_written_with_blanks_are_discovered(spark):
+    # Phone numbers made up for the test; ten that the fixed pattern knows teach what "ring" introduces.
+    rows = [(i, f"please ring +44 20 7946 0{i}{i}{i} today") for i in range(10)]
+    rows += [(20, "please ring (555) 010-9999 today"), (21, "please ring 0555 019 999."), (22, "in 2019 2020 and 30 000 people")]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in private_data.private_spans(table(spark, rows)).collect()}
+    text = dict(rows)
+    assert {i: [text[i][a:b] for _, a, b in found] for i, found in got.items() if found} == {20: ["(555) 010-9999"], 21: ["0555 019 999"]}
+    assert got[20][0][0] == got[21][0][0] == private_data.KINDS.index("phone")
+
+
+def test_long_unbroken_texts_are_read_once():
+    for text in ("x" * 2_000_000 + " 1", "1" + "é" * 2_000_000, "1 " * 500_000, "a:" * 500_000 + "1234", "(" * 1_000_000 + "1234"):
+        start = time.perf_counter()
+        private_data.candidates(text, private_data.base_spans(text))
+        assert time.perf_counter() - start < 20
+
+
 def test_language_model_prefers_the_target(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choice(["red", "green", "blue"] if i % 2 else ["one", "two", "six"]) for _ in range(30))) for i in range(80)]
