@@ -133,14 +133,14 @@ def scored(docs: DataFrame, model: Model, least: float = 0.3) -> DataFrame:
     ``score`` is the probability that the text is good, from its text alone; null counts as
     empty, and empty texts get the score of a text without features. ``predicted`` is 1 from a score of ``least`` on.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
     scores = docs.select("doc_id", "text").mapInArrow(_scorer(sent), "doc_id bigint, score double")
     return scores.select("doc_id", held_out().alias("held_out"), "score", (C("score") >= least).cast("int").alias("predicted"))
 
 
 def good_texts(docs: DataFrame, model: Model, least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` (text and any other columns) that score ``least`` or more."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
     return docs.mapInArrow(_sieve(sent, least), docs.schema)
 
 
@@ -201,7 +201,7 @@ def _scores(texts: pa.Array, model: Model, read: FeatureReader) -> np.ndarray:
 
 def _scorer(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, read = sent.value, FeatureReader()
+        model, read = Model(*sent.value), FeatureReader()
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(batch["text"], model, read))], ["doc_id", "score"])
 
@@ -210,7 +210,7 @@ def _scorer(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
 
 def _sieve(sent, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, read = sent.value, FeatureReader()
+        model, read = Model(*sent.value), FeatureReader()
         for batch in batches:
             yield batch.filter(pa.array(_scores(batch["text"], model, read) >= least))
 

@@ -71,7 +71,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like those labelled good rather than like the whole corpus."""
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    docs = _table(spark, folder, "documents")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     counts = language_model.gather(docs.join(good, "doc_id", "left"), C("good"))
     return language_model.scored(docs, counts)
 
