@@ -123,6 +123,19 @@ def test_benchmark_questions_with_other_values_are_found(spark):
     assert {(1, 7), (2, 7)} <= found <= {(1, 7), (2, 7), (3, 7)}
 
 
+def shared_by_weight(sizes, most=3):
+    """Targets by pouring in small steps: all sources fill up in proportion to weight until they are full."""
+    weights = {s: 1 + i % 3 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    low, high = 0.0, float(most * sum(sizes.values()))
+    for _ in range(200):
+        unit = (low + high) / 2
+        if sum(min(most * sizes[s], weights[s] * unit) for s in sizes) < sum(sizes.values()):
+            low = unit
+        else:
+            high = unit
+    return {s: min(most * sizes[s], weights[s] * high) for s in sizes}
+
+
 def test_mix_reaches_capped_targets(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng, rng.randrange(1, 60)), "abcd"[min(i % 9, 3)]) for i in range(300)] + [(None, None, None), (400, "x y", None)]
@@ -134,6 +147,7 @@ def test_mix_reaches_capped_targets(spark):
         taken[r.source] += r.taken
     targets = {r.source: r.target for r in got}
     assert sum(targets.values()) == pytest.approx(total)
+    assert targets == pytest.approx(shared_by_weight({r.source: r.source_size for r in got}))
     for source, target in targets.items():
         assert abs(taken[source] - target) <= 3 + 0.01 * target
     assert sorted(map(str, got)) == sorted(map(str, source_mix.mixed(table(spark, rows[::-1])).collect()))
@@ -145,11 +159,32 @@ def test_mix_meets_the_target_of_a_tiny_source(spark):
     rows = [(0, "x " * size, "large"), *[(i, "y z", "tiny") for i in range(1, 6)]]
     weights = {"large": size - 5, "tiny": 15}
     taken = Counter()
-    for r in source_mix.mixed(table(spark, rows), weigh=lambda _: weights).collect():
+    for r in source_mix.mixed(table(spark, rows), weight=f"if(source = 'tiny', 15, {size - 5})").collect():
         taken[r.source] += r.taken
     assert taken == weights
 
 
+def test_mix_is_even_throughout(spark):
+    rows = [(i, "w " * 20, "abc"[i % 3]) for i in range(3000)]
+    places = [(p, r.source) for r in source_mix.mixed(table(spark, rows)).collect() for p in r.places]
+    assert len(places) == pytest.approx(3000, abs=3)
+    for tenth in range(10):
+        found = Counter(s for p, s in places if tenth <= 10 * p < tenth + 1)
+        for source, weight in zip("abc", (1, 2, 3)):
+            assert found[source] == pytest.approx(50 * weight, abs=12)
+
+
+def test_schedule_serves_many_sources_of_any_size(spark):
+    wanted = {f"s{i}": 1 + i**4 % 100_003 for i in range(300)} | {None: 10**12}
+    slots = source_mix.schedule(spark.createDataFrame(list(wanted.items()), "source string, wanted bigint")).collect()
+    blocks = {}
+    for r in slots:
+        blocks.setdefault(r.source, []).append((r.block, r.block_size))
+    for source, words in wanted.items():
+        own = sorted(blocks[source])
+        assert [b for b, _ in own] == list(range(len(own))) and len(own) * own[0][1] >= words
+
+
 def test_shards_are_contiguous_and_equal(spark):
     rows = [*texts(4), *[(6000 + i, "copied text") for i in range(300)]]
     got = shards.balanced_shards(table(spark, rows), 4).collect()
