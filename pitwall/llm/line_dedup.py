@@ -4,15 +4,17 @@
    it says more than a short line would. Each key points to the earliest document that
    holds it, which makes as many pairs as documents, not as pairs of documents, however many share a
    passage.
-2. In each pair, every run of lines of the minimum length that both hold is deleted from the later
-   document, wherever and however often it stands in either. What is left is compared again until
-   nothing more is shared.
+2. Each pair is aligned by patience diff, and common blocks of the minimum length are deleted from the later
+   document. An alignment keeps the order of both, so passages that moved or repeat have no place in it:
+   lines that it leaves, and that the earlier document holds somewhere, are looked up in runs of the minimum
+   length. What is left is compared again until nothing more is shared.
 3. The earliest copy of a line is never deleted.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
@@ -71,20 +73,65 @@ def shared(lines: Sequence[int], sizes: Sequence[int], first: Sequence[int], min
 
     Lines that become neighbours when others are taken out count as a run.
     """
-    size_of = dict(zip(lines, sizes))
-    # A line that only ``first`` holds matches nothing, whatever its size.
-    held = {tuple(first[b:e]) for b, e in shortest_runs([size_of.get(x, min_bytes) for x in first], min_bytes)}
-    left, found = list(range(len(lines))), set()
+    size_of, known = dict(zip(lines, sizes)), set(first)
+    left, found, held = list(range(len(lines))), set(), None
     while True:
         own, before = [lines[i] for i in left], len(found)
-        for b, e in shortest_runs([sizes[i] for i in left], min_bytes):
-            if tuple(own[b:e]) in held:
-                found.update(left[b:e])
+        for begin, end in aligned(own, first):
+            if sum(sizes[i] for i in left[begin:end]) >= min_bytes:
+                found.update(left[begin:end])
+        if any(i not in found and lines[i] in known for i in left):
+            if held is None:
+                # A line that only ``first`` holds matches nothing, whatever its size.
+                held = {tuple(first[b:e]) for b, e in shortest_runs([size_of.get(x, min_bytes) for x in first], min_bytes)}
+            for b, e in shortest_runs([sizes[i] for i in left], min_bytes):
+                if not found.issuperset(left[b:e]) and tuple(own[b:e]) in held:
+                    found.update(left[b:e])
         if len(found) == before:
             return sorted(found)
         left = [i for i in left if i not in found]
 
 
+def aligned(own: Sequence[int], other: Sequence[int]) -> list[tuple[int, int]]:
+    """Patience diff: (begin, end) in ``own`` of the blocks that it shares with ``other``, in the order of both.
+
+    Lines found once in either are the anchors. The longest chain of them that ascends in both is kept,
+    and each anchor grows to both sides as far as the lines agree.
+    """
+    here, there = _found_once(own), _found_once(other)
+    blocks, end, other_end = [], 0, 0
+    for i, j in ascending([(i, there[x]) for x, i in here.items() if x in there]):
+        if i < end:
+            continue  # within the block before it
+        begin, back = i, j
+        while begin > end and back > other_end and own[begin - 1] == other[back - 1]:
+            begin, back = begin - 1, back - 1
+        end, other_end = i + 1, j + 1
+        while end < len(own) and other_end < len(other) and own[end] == other[other_end]:
+            end, other_end = end + 1, other_end + 1
+        blocks.append((begin, end))
+    return blocks
+
+
+def _found_once(lines: Sequence[int]) -> dict[int, int]:
+    times = Counter(lines)
+    return {x: i for i, x in enumerate(lines) if times[x] == 1}
+
+
+def ascending(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest chain of ``pairs``, given by ascending first number, whose second numbers ascend too."""
+    tops, ends, before = [], [], []
+    for n, (_, j) in enumerate(pairs):
+        pile = bisect_left(tops, j)
+        before.append(ends[pile - 1] if pile else None)
+        tops[pile:pile + 1], ends[pile:pile + 1] = [j], [n]
+    chain, n = [], ends[-1] if ends else None
+    while n is not None:
+        chain.append(pairs[n])
+        n = before[n]
+    return chain[::-1]
+
+
 def shortest_runs(sizes: Sequence[int], least: int) -> set[tuple[int, int]]:
     """(begin, end) of the shortest runs that sum to ``least`` from each place on, and up to each place.
 

@@ -290,6 +290,23 @@ def test_shared_runs_match_brute_force():
         assert line_dedup.shared(a, [size[x] for x in a], b, 7) == [i for i in range(len(a)) if i not in left]
 
 
+def test_patience_alignment():
+    assert line_dedup.aligned([1, 2, 3, 4, 5], [9, 2, 3, 8, 4, 1]) == [(1, 3), (3, 4)]
+    assert line_dedup.aligned([7, 7, 1, 7], [5, 7, 1, 7, 7]) == [(1, 4)]  # anchors carry repeated neighbours along
+    assert line_dedup.aligned([7, 7], [7, 7]) == line_dedup.aligned([], [1]) == []
+    rng = random.Random(10)
+    for _ in range(200):
+        a, b = (rng.sample(range(12), rng.randrange(12)) for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        blocks = line_dedup.aligned(a, b)
+        assert sum(e - s for s, e in blocks) == longest[-1][-1]
+        kept = [x for s, e in blocks for x in a[s:e]]
+        assert kept == [x for x in b if x in kept]
+
+
 def test_token_files_round_trip(spark):
     import os
 
