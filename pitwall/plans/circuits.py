@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.neighbours import nearest_neighbours
-from pitwall.operators.versions import valid_results
+from pitwall.operators.versions import valid_results, with_season
 from pitwall.sources import Feeds
 
 C = F.col
@@ -52,6 +52,27 @@ def nearest(circuits: DataFrame, k: int = 3) -> DataFrame:
     return nn.select(C("id").alias("circuit_id"), "neighbour_id", "rank", "distance_km")
 
 
+def similar(results: DataFrame, races: DataFrame, min_shared: int = 10) -> DataFrame:
+    """Pairs of circuits with ``min_shared`` common drivers, and how alike their drivers fare there.
+
+    A driver's edge at a circuit is how much worse they finish there than on average. The similarity of two circuits is the
+    correlation of their common drivers' edges, NULL if these are all equal at either. Results are averaged per driver and circuit
+    before circuits are paired, so a driver gives at most one row per pair of circuits.
+    """
+    raced = with_season(valid_results(results), races, ("circuitId",))
+    here = raced.groupBy("driverId", "circuitId").agg(F.sum("positionOrder").alias("places"), F.count("positionOrder").alias("n"))
+    usual = here.groupBy("driverId").agg((F.sum("places") / F.sum("n")).alias("usual"))
+    # Rounded, so that edges which are equal but for the order of additions stay equal.
+    edges = here.where("n > 0").join(usual, "driverId").select("driverId", "circuitId", F.round(C("places") / C("n") - C("usual"), 9).alias("edge"))
+    a, b = (edges.select("driverId", C("circuitId").alias(f"circuit_{x}"), C("edge").alias(x)) for x in "ab")
+    pairs = a.join(b, "driverId").where("circuit_a < circuit_b").groupBy("circuit_a", "circuit_b")
+    differ = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return pairs.agg(
+        F.count("*").alias("shared_drivers"),
+        F.when(differ, F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b"))).alias("similarity"),
+    ).where(C("shared_drivers") >= min_shared)
+
+
 # Jobs over a landing folder ------------------------------------------------------------
 
 
@@ -67,3 +88,8 @@ def circuit_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearest_circuits(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     return nearest(Feeds(spark, source_dir).circuits, k)
+
+
+def similar_circuits(spark: SparkSession, source_dir: str, min_shared: int = 10) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return similar(f.results, f.races, min_shared)

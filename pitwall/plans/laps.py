@@ -486,3 +486,27 @@ def dedupe_lap_times(spark: SparkSession, source_dir: str) -> DataFrame:
     table = layers.processed("lap_times_deduplicated")
     rows = distinct_laps(Feeds(spark, source_dir).lap_times).select(*LAP_COLUMNS)
     return write_table(rows, table, layers.processed_path("lap_times_deduplicated"))
+
+
+def chances_by_stage(laps: DataFrame, results: DataFrame) -> DataFrame:
+    """How often cars won or reached the podium from each running position in each tenth of a race.
+
+    Laps are counted by race, lap and position before they meet the race's length, so a long race weighs no more than its laps.
+    """
+    cars = valid_results(results).groupBy(C("raceId").alias("_race"), C("driverId").alias("_driver")).agg(F.min("position").alias("finish"))
+    counted = distinct_laps(laps).where(C("lap") >= 1)
+    counted = counted.join(cars, (C("raceId") == C("_race")) & (C("driverId") == C("_driver")))
+    per_lap = counted.groupBy("raceId", "lap", C("position").alias("running_position")).agg(
+        F.count("*").alias("n"), F.count(F.when(C("finish") == 1, 1)).alias("wins"), F.count(F.when(C("finish") <= 3, 1)).alias("podiums")
+    )
+    length = per_lap.groupBy("raceId").agg(F.max("lap").alias("length"))
+    stage = F.ceil(10 * C("lap") / C("length")).cast("int").alias("stage")
+    found = per_lap.join(length, "raceId").groupBy(stage, "running_position")
+    return found.agg(
+        F.sum("n").alias("car_laps"), (F.sum("wins") / F.sum("n")).alias("win_chance"), (F.sum("podiums") / F.sum("n")).alias("podium_chance")
+    )
+
+
+def win_chance_by_race_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return chances_by_stage(f.lap_times, f.results)

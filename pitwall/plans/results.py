@@ -637,3 +637,31 @@ def reliability_trend(results: DataFrame, races: DataFrame) -> DataFrame:
 def constructor_reliability_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     return reliability_trend(f.results, f.races)
+
+
+def points_cube(results: DataFrame, races: DataFrame, circuits: DataFrame, constructors: DataFrame) -> DataFrame:
+    """Entries, wins, points and distinct drivers by season, circuit country and team nationality, with all subtotals.
+
+    ``dimensions`` names the columns that a row is grouped by; the others are NULL, and so is an unknown value.
+    Results are summed by driver first, so that only one row per driver and combination is dealt to the eight groupings.
+    """
+    country = circuits.select(C("circuitId"), F.lower(F.trim("country")).alias("circuit_country"))
+    nationality = constructors.select(C("constructorId"), F.lower(F.trim("nationality")).alias("team_nationality"))
+    v = valid_with_races(results, races, ("circuitId",)).join(country, "circuitId", "left").join(nationality, "constructorId", "left")
+    dims = ["season", "circuit_country", "team_nationality"]
+    per_driver = v.groupBy(*dims, "driverId").agg(
+        F.count("*").alias("entries"), _count_if(C("position") == 1).alias("wins"), F.sum(_points0()).alias("points")
+    )
+    named = F.concat_ws(",", *(F.when(F.grouping(d) == 0, F.lit(d)) for d in dims))
+    return per_driver.cube(*dims).agg(
+        named.alias("dimensions"),
+        F.sum("entries").alias("entries"),
+        F.sum("wins").alias("wins"),
+        F.sum("points").alias("points"),
+        F.count_distinct("driverId").alias("drivers"),
+    ).select("dimensions", *dims, "entries", "wins", "points", "drivers")
+
+
+def results_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return points_cube(f.results, f.races, f.circuits, f.constructors)
