@@ -63,22 +63,22 @@ def schedule(sources: DataFrame) -> DataFrame:
     shares = cut_lineage(running_totals(sources.select("source", "wanted", level.alias("level")), [C("level"), C("source")], ["wanted"]))
     # Levels are logarithms of word counts, so there are 16 at most.
     levels = shares.groupBy("level").agg(F.count("*").alias("n"), F.sum("wanted").alias("total"), F.min("wanted_before").alias("first")).collect()
-    slots = []
+    slots, spans = [], []
     for r in levels:
         size = max(1, r.total // (LEAST_BLOCKS * SPREAD * r.n))
         count = -(-r.total // size) + LAG * SPREAD * r.n
+        # Points and shares meet in cells, as many as there are sources.
+        cell = lambda place: F.floor((place - r.first).cast("double") / r.total * r.n)
+        level = F.lit(r.level).alias("level")
         point = r.first + (C("id") + 1) * GOLDEN % 1 * r.total
         at = F.least(C("id") / (r.total / size), F.lit(1.0))
-        slots.append(spark.range(count).select(F.lit(r.level).alias("level"), "id", point.alias("point"), F.lit(size).cast("bigint").alias("block_size"), at.alias("at")))
+        slots.append(spark.range(count).select(level, "id", point.alias("point"), cell(point).alias("cell"), F.lit(size).cast("bigint").alias("block_size"), at.alias("at")))
+        begin, end = C("wanted_before"), C("wanted_before") + C("wanted")
+        cells = F.explode(F.sequence(cell(begin), cell(end))).alias("cell")
+        spans.append(shares.where(C("level") == r.level).select(level, "source", begin.alias("begin"), end.alias("end"), cells))
     if not slots:
         return spark.createDataFrame([], "source string, block bigint, block_size bigint, at double")
-    # Points and shares meet in cells, as many as there are sources.
-    known = spark.createDataFrame([(r.level, r.n, r.total, r.first) for r in levels], "level bigint, n bigint, total bigint, first bigint")
-    cell = lambda place: F.floor((place - C("first")).cast("double") / C("total") * C("n"))
-    begin, end = C("wanted_before"), C("wanted_before") + C("wanted")
-    spans = shares.join(known, "level").select("level", "source", begin.alias("begin"), end.alias("end"), F.explode(F.sequence(cell(begin), cell(end))).alias("cell"))
-    points = reduce(DataFrame.unionAll, slots).join(known, "level").withColumn("cell", cell(C("point")))
-    held = points.join(spans, ["level", "cell"]).where("begin <= point and point < end")
+    held = reduce(DataFrame.unionAll, slots).join(reduce(DataFrame.unionAll, spans), ["level", "cell"]).where("begin <= point and point < end")
     # A source has some hundred to a few thousand slots, whatever its size.
     ranked = F.row_number().over(Window.partitionBy("level", "begin").orderBy("id")) - 1
     return held.select("source", ranked.cast("bigint").alias("block"), "block_size", "at")

@@ -120,7 +120,37 @@ def test_benchmark_questions_with_other_values_are_found(spark):
     ]
     benchmark = spark.createDataFrame([(7, question), (8, "too short"), (9, None), (None, question)], "item_id bigint, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(table(spark, docs), benchmark).collect()}
-    assert {(1, 7), (2, 7)} <= found <= {(1, 7), (2, 7), (3, 7)}
+    assert found == {(1, 7), (2, 7), (3, 7)}
+
+
+def test_benchmark_questions_are_found_in_any_mix_of_versions_and_either_case(spark):
+    # Questions and values made up for the test.
+    many = "On Monday the teachers Paula Marlow and Anton Berg of Lisbon took 12 pupils from Turin to see 3 old ships near Genoa before they went home"
+    other = lambda *new: many.replace("12", new[0]).replace("3 old", f"{new[1]} old").replace("Paula", new[2]).replace("Turin", new[3])
+    versions = [other("17", "5", "Clara", "Oslo"), other("44", "9", "Greta", "Riga")]
+    docs = [
+        (1, f"{many} . then {versions[0]} . then {versions[1]}"), (2, many.lower()), (3, many.upper()), (4, f"So. {versions[1]}"),
+        (5, "On Monday the teachers took the pupils home before they went to see ships"), (6, " ".join(reversed(many.split()))), *ODD,
+    ]
+    benchmark = spark.createDataFrame([(7, many)], "item_id bigint, text string")
+    found = {r.doc_id: r for r in decontaminate.contaminated(table(spark, docs), benchmark).collect()}
+    assert sorted(found) == [1, 2, 3, 4]
+    assert all(found[i].coverage == found[i].consistency == 1 for i in (1, 2, 3, 4))
+
+
+def test_matched_windows_match_brute_force(spark):
+    rng = random.Random(11)
+    questions = [(i, prose(rng, 30)) for i in range(8)]
+    rows = []
+    for n in range(60):
+        own = dict(questions)[n % 8].split()
+        begin = rng.randrange(20)
+        rows.append((n, " ".join([prose(rng, 5), *own[begin : begin + rng.randrange(8, 30)], prose(rng, 5)])))
+    windows = lambda text: {tuple(w[i : i + 8]) for w in [text.split()] for i in range(len(w) - 7)}
+    want = {(d, q): len(windows(a) & windows(b)) / len(windows(b)) for d, a in rows for q, b in questions}
+    benchmark = spark.createDataFrame(questions, "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.coverage for r in decontaminate.contaminated(table(spark, rows), benchmark).collect()}
+    assert got == pytest.approx({pair: share for pair, share in want.items() if share >= 0.5})
 
 
 def shared_by_weight(sizes, most=3):
