@@ -1,13 +1,11 @@
 """Analytics over lap times, the largest feed.
 
 Lap rows are keyed by (race, driver, lap), but the placeholder driver for
-unidentified cars holds many rows per race and lap, so no operator here gathers a
-whole race or a whole car into one task when a partial aggregate can do: exact
-medians use Spark's ``median`` (a value-count map merged across tasks, bounded by
-the number of distinct lap times), per-race extremes are hash aggregates joined
-back, and pair questions first collapse rows to distinct values with counts.
-Windows are used only where order matters inside one car's race (elapsed time,
-gaps in the lap sequence).
+unidentified cars holds many rows per race and lap. Questions about distinct laps
+move the rows once, race by race: a race is bounded by the sport, and its repeats,
+medians and windows need no further exchange. Other questions reduce the rows by
+partial aggregates first: extremes are hash aggregates joined back, and pair
+questions collapse rows to distinct values with counts.
 """
 
 from __future__ import annotations
@@ -26,8 +24,11 @@ LAP_COLUMNS = ["raceId", "driverId", "lap", "position", "time", "milliseconds",
 
 
 def distinct_laps(laps: DataFrame) -> DataFrame:
-    """Lap rows with exact repeats removed (all columns compared, NULL equal to NULL)."""
-    return laps.select(*LAP_COLUMNS).dropDuplicates()
+    """Lap rows with exact repeats removed (all columns compared, NULL equal to NULL).
+
+    Rows are partitioned by race, which later groups and windows within a race make use of.
+    """
+    return laps.select(*LAP_COLUMNS).repartition("raceId").dropDuplicates()
 
 
 def timed(laps: DataFrame) -> DataFrame:

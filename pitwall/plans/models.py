@@ -137,21 +137,24 @@ def lap_time_predictions(laps: DataFrame, races: DataFrame) -> DataFrame:
     lap time x race laps over training, and the race's lap count comes from the lap
     numbers recorded (an input, not the lap times being predicted). Medians keep pit-stop and incident laps
     from pulling the fit; they are approximate, so their memory doesn't grow with the laps.
+    The counted laps are stored, then stored again with their circuit's median, as every later step reads them.
     """
     middle = lambda value: F.percentile_approx(value, 0.5, 10_000)
     d = with_season(timed(distinct_laps(laps)), races, ["circuitId"]).select("raceId", "driverId", "lap", "milliseconds", "circuitId", "season")
-    d = d.join(laps.groupBy("raceId").agg(F.max("lap").alias("race_laps")), "raceId")
+    counted = cut_lineage(d.join(laps.groupBy("raceId").agg(F.max("lap").alias("race_laps")), "raceId"))
+    circuit = _split_latest(counted)[0].groupBy("circuitId").agg(middle("milliseconds").alias("circuit_median"))
+    d = cut_lineage(counted.join(circuit, "circuitId", "left").withColumn("first", C("lap") == 1))
+    discard(counted)
     train, test = _split_latest(d)
-    circuit = cut_lineage(train.groupBy("circuitId").agg(middle("milliseconds").alias("circuit_median")))
     k = train.select(middle(C("milliseconds") * C("race_laps"))).scalar()
-    ratios = train.join(circuit, "circuitId").withColumn("first", C("lap") == 1).withColumn("ratio", C("milliseconds") / C("circuit_median"))
+    ratios = train.where(C("circuit_median").isNotNull()).withColumn("ratio", C("milliseconds") / C("circuit_median"))
     by_lap = cut_lineage(ratios.groupBy("first").agg(middle("ratio").alias("lap_factor")))
     ratios = ratios.join(by_lap, "first").withColumn("ratio", C("ratio") / C("lap_factor"))
     by_season = ratios.groupBy("season").agg(middle("ratio").alias("factor"))
     season = by_season.select(F.max_by("factor", "season")).scalar()
     own = 1 + (middle("ratio") - 1) * F.count("*") / (F.count("*") + 1000)
     by_driver = ratios.groupBy("driverId").agg(own.alias("driver_factor"))
-    found = test.withColumn("first", C("lap") == 1).join(circuit, "circuitId", "left").join(by_lap, "first", "left").join(by_driver, "driverId", "left")
+    found = test.join(by_lap, "first", "left").join(by_driver, "driverId", "left")
     typical = F.coalesce(C("circuit_median").cast("double"), k / C("race_laps"))
     factors = F.coalesce("lap_factor", F.lit(1.0)) * F.coalesce(season, F.lit(1.0)) * F.coalesce("driver_factor", F.lit(1.0))
     return found.select(

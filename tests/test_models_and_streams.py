@@ -60,6 +60,12 @@ def test_lap_model_beats_circuit_median(spark, sf001):
     assert rmse < base
 
 
+def test_lap_model_reads_its_stored_laps_only(spark, sf0001):
+    f = Feeds(spark, sf0001)
+    read = models.lap_time_predictions(f.lap_times, f.races).inputFiles()
+    assert read and not [path for path in read if "lap_times" in path]
+
+
 def test_lap_stream_restarts_without_loss_or_doubles(spark, sf0001):
     landing = tempfile.mkdtemp(prefix="pitwall-stream-")
     laps = spark.read.parquet(f"{sf0001}/lap_times.parquet")
