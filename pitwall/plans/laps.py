@@ -492,17 +492,18 @@ def dedupe_lap_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def chances_by_stage(laps: DataFrame, results: DataFrame) -> DataFrame:
     """How often cars won or reached the podium from each running position in each tenth of a race.
 
-    Laps are counted by race, lap and position before they meet the race's length, so a long race weighs no more than its laps.
+    Each race's laps meet one map of its drivers' finishing places, so they stay where ``distinct_laps`` put them.
     """
-    cars = valid_results(results).groupBy(C("raceId").alias("_race"), C("driverId").alias("_driver")).agg(F.min("position").alias("finish"))
-    counted = distinct_laps(laps).where(C("lap") >= 1)
-    counted = counted.join(cars, (C("raceId") == C("_race")) & (C("driverId") == C("_driver")))
+    cars = valid_results(results).where(C("driverId").isNotNull()).groupBy("raceId", "driverId").agg(F.min("position").alias("finish"))
+    finishes = cars.groupBy("raceId").agg(F.map_from_entries(F.collect_list(F.struct("driverId", "finish"))).alias("finishes"))
+    counted = distinct_laps(laps).where(C("lap") >= 1).join(finishes, "raceId")
+    counted = counted.where(F.map_contains_key("finishes", C("driverId"))).withColumn("finish", F.element_at("finishes", C("driverId")))
     per_lap = counted.groupBy("raceId", "lap", C("position").alias("running_position")).agg(
         F.count("*").alias("n"), F.count(F.when(C("finish") == 1, 1)).alias("wins"), F.count(F.when(C("finish") <= 3, 1)).alias("podiums")
     )
-    length = per_lap.groupBy("raceId").agg(F.max("lap").alias("length"))
+    per_lap = per_lap.withColumn("length", F.max("lap").over(Window.partitionBy("raceId")))
     stage = F.ceil(10 * C("lap") / C("length")).cast("int").alias("stage")
-    found = per_lap.join(length, "raceId").groupBy(stage, "running_position")
+    found = per_lap.groupBy(stage, "running_position")
     return found.agg(
         F.sum("n").alias("car_laps"), (F.sum("wins") / F.sum("n")).alias("win_chance"), (F.sum("podiums") / F.sum("n")).alias("podium_chance")
     )

@@ -12,6 +12,9 @@ from pitwall.operators.graph import connected_components
 from pitwall.operators.neighbours import nearest_neighbours
 from pitwall.operators.ranking import competition_rank
 from pitwall.plans import laps as lap_jobs
+from pitwall.plans import models, qualifying
+from pitwall.plans.documents import documents_of
+from pitwall.session import cut_lineage
 from pitwall.sources import Feeds
 
 
@@ -69,6 +72,32 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def _lap_shuffles(df) -> int:
+    """The most exchanges that lap rows, or what becomes of them, pass in the plan of ``df`` if no table is small."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    spark = df.sparkSession
+    before = {key: spark.conf.get(key) for key in settings}
+
+    def most(node) -> int:
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if not children:
+            return 0 if "lap#" in node.output().mkString(",") else -99
+        return max(map(most, children)) + node.nodeName().startswith("Exchange")
+
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        return most(df.select("*")._jdf.queryExecution().executedPlan())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_chances_by_stage_shuffle_laps_once_and_counts_once(spark, sf0001):
+    f = Feeds(spark, sf0001)
+    assert _lap_shuffles(lap_jobs.chances_by_stage(f.lap_times, f.results)) == 2
+
+
 def test_lap_sample_counts_and_membership(spark, sf0001):
     laps = Feeds(spark, sf0001).lap_times
     distinct = lap_jobs.distinct_laps(laps)
