@@ -98,6 +98,12 @@ def test_chances_by_stage_shuffle_laps_once_and_counts_once(spark, sf0001):
     assert _lap_shuffles(lap_jobs.chances_by_stage(f.lap_times, f.results)) == 2
 
 
+def test_race_documents_are_gathered_after_one_shuffle_of_laps(spark, sf0001):
+    f = Feeds(spark, sf0001)
+    feeds = {t: getattr(f, t) for t in ("races", "results", "drivers", "constructors", "circuits", "lap_times")}
+    assert _lap_shuffles(documents_of(feeds)) == 1
+
+
 def test_lap_sample_counts_and_membership(spark, sf0001):
     laps = Feeds(spark, sf0001).lap_times
     distinct = lap_jobs.distinct_laps(laps)
