@@ -7,6 +7,7 @@ component, so at the fixed point every node carries its component's smallest id.
 Jumping halves label chains, so the number of rounds grows with the logarithm of the
 component diameter rather than the diameter itself. Each round's labels are
 checkpointed to keep the plan (and any recomputation after a lost executor) short.
+Labels meet in merge joins: broadcasts would pass them all through the driver in every round.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = cut_lineage(both.where(C("src") != C("dst")).distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", C("node")))
     while True:
-        heard = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "heard"), "dst").select(
+        heard = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "heard").hint("merge"), "dst").select(
             C("src").alias("node"), "heard"
         )
         smallest = (
@@ -38,11 +39,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min("heard").alias("label"))
         )
         hop = smallest.select(C("node").alias("_n"), C("label").alias("_hop"))
-        jumped = smallest.join(hop, smallest["label"] == hop["_n"], "left").select(
+        jumped = smallest.join(hop.hint("merge"), smallest["label"] == hop["_n"], "left").select(
             "node", F.least(C("label"), F.coalesce(C("_hop"), C("label"))).alias("label")
         )
         jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(C("label") != C("_old"))
+        changed = jumped.join(labels.withColumnRenamed("label", "_old").hint("merge"), "node").where(C("label") != C("_old"))
         settled = changed.isEmpty()
         discard(labels)
         labels = jumped

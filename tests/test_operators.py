@@ -104,6 +104,21 @@ def test_race_documents_are_gathered_after_one_shuffle_of_laps(spark, sf0001):
     assert _lap_shuffles(documents_of(feeds)) == 1
 
 
+def test_pace_rounds_broadcast_no_table(spark, sf0001, monkeypatch):
+    plans = []
+
+    def store(df):
+        table = cut_lineage(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return table
+
+    monkeypatch.setattr(qualifying, "cut_lineage", store)
+    f = Feeds(spark, sf0001)
+    qualifying.pace_shares(f.qualifying, f.races)
+    rounds = plans[3:]  # the first three prepare cars and drivers
+    assert rounds and not [plan for plan in rounds if "Broadcast" in plan]
+
+
 def test_lap_sample_counts_and_membership(spark, sf0001):
     laps = Feeds(spark, sf0001).lap_times
     distinct = lap_jobs.distinct_laps(laps)
