@@ -188,16 +188,15 @@ def style_clusters(drivers: DataFrame, results: DataFrame, laps: DataFrame, k: i
     spread of lap times), overtaking (mean places gained from the grid) and
     reliability (share of entries classified). Features are standardised first.
     """
-    timed = distinct_laps(laps).where(C("milliseconds").isNotNull())
-    race_med = timed.groupBy(C("raceId").alias("_r")).agg(F.median("milliseconds").alias("race_median"))
-    per_car = timed.groupBy("raceId", "driverId").agg(
+    in_race = timed(distinct_laps(laps)).where(C("raceId").isNotNull())
+    in_race = in_race.withColumn("race_median", F.median("milliseconds").over(Window.partitionBy("raceId")))
+    per_car = in_race.groupBy("raceId", "driverId").agg(
+        F.max("race_median").alias("race_median"),
         F.median("milliseconds").alias("car_median"),
         (F.stddev_samp("milliseconds") / F.avg("milliseconds")).alias("spread"),
     )
-    lap_profile = (
-        per_car.join(race_med, per_car["raceId"] == race_med["_r"])
-        .groupBy("driverId")
-        .agg(F.avg(C("car_median") / C("race_median")).alias("pace"), F.avg("spread").alias("consistency"))
+    lap_profile = per_car.groupBy("driverId").agg(
+        F.avg(C("car_median") / C("race_median")).alias("pace"), F.avg("spread").alias("consistency")
     )
     v = valid_results(results.select("resultId", "driverId", "grid", "position", "file_date"))
     res_profile = v.groupBy(C("driverId").alias("_d")).agg(

@@ -104,6 +104,14 @@ def test_race_documents_are_gathered_after_one_shuffle_of_laps(spark, sf0001):
     assert _lap_shuffles(documents_of(feeds)) == 1
 
 
+def test_style_profiles_shuffle_laps_once_and_cars_once(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(models, "cut_lineage", lambda df: stored.append(df) or df)
+    f = Feeds(spark, sf0001)
+    models.style_clusters(f.drivers, f.results, f.lap_times)
+    assert [_lap_shuffles(df) for df in stored] == [2]
+
+
 def test_pace_rounds_broadcast_no_table(spark, sf0001, monkeypatch):
     plans = []
 
