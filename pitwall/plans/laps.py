@@ -286,12 +286,9 @@ def lap_sequence_gaps_of(laps: DataFrame) -> DataFrame:
 
 def slow_laps(laps: DataFrame, threshold_ms: int = 15000) -> DataFrame:
     """Laps after the first that are at least ``threshold_ms`` slower than the car's median lap."""
-    d = timed(distinct_laps(laps))
-    med = d.groupBy(C("raceId").alias("_race"), C("driverId").alias("_driver")).agg(
-        F.median("milliseconds").cast("double").alias("median_ms")
-    )
-    j = d.join(med, (d["raceId"] == med["_race"]) & (d["driverId"] == med["_driver"]))
-    flagged = j.where((C("lap") > 1) & (C("milliseconds") >= C("median_ms") + F.lit(threshold_ms)))
+    d = timed(distinct_laps(laps)).where(C("raceId").isNotNull() & C("driverId").isNotNull())
+    median = F.median("milliseconds").over(Window.partitionBy("raceId", "driverId"))
+    flagged = d.withColumn("median_ms", median.cast("double")).where((C("lap") > 1) & (C("milliseconds") >= C("median_ms") + F.lit(threshold_ms)))
     return flagged.select(
         C("raceId").alias("race_id"),
         C("driverId").alias("driver_id"),

@@ -93,6 +93,10 @@ def _lap_shuffles(df) -> int:
             spark.conf.set(key, value)
 
 
+def test_slow_laps_are_found_after_one_shuffle(spark, sf0001):
+    assert _lap_shuffles(lap_jobs.slow_laps(Feeds(spark, sf0001).lap_times)) == 1
+
+
 def test_chances_by_stage_shuffle_laps_once_and_counts_once(spark, sf0001):
     f = Feeds(spark, sf0001)
     assert _lap_shuffles(lap_jobs.chances_by_stage(f.lap_times, f.results)) == 2
