@@ -13,8 +13,9 @@ the larger register, and equal registers show overlap.
    similarity by likelihood; pairs that can't reach the bound are dropped, and the others
    are compared by their full sets.
 4. Buckets whose members are still in several components compare across components. A
-   member can only have a link if enough of its shingles occur in some other text, which
-   settles nearly all heavily edited copies before any pair is formed.
+   member can only have a link if enough of its shingles occur in some other text. Of those,
+   only members that changed the centre of their family in the same way are compared, so pairs
+   don't grow with the square of a family of edited copies.
 
 Steps 3 and 4 lose no link between components, so components are those of all links.
 """
@@ -25,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.words import IDENTITY, WordHasher, Words, grams, identity, mix
@@ -134,31 +135,49 @@ def _sets(texts: DataFrame, involved: DataFrame, shingle_words: int) -> DataFram
 
 
 def _across(members: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes that share a bucket, are in different components and may link.
+    """Pairs (a, b) of nodes in different components that may link: all that do, if they share a bucket.
 
-    Of two such nodes, one at least is outside the component of the bucket's pivot.
+    Each bucket with several components takes the centre of its main component as pivot, and its
+    members are told apart by their changes, the shingles that only they or only the pivot have.
+    Sets of n_a and n_b members link if they differ in at most (n_a + n_b) * (100 - percent) / (100 + percent).
+    Two that do so without a change in common both link with the pivot. Others have changes in common, of which
+    the rarest leaves enough that are as frequent or more so.
     """
     placed = members.join(linked, "node")
+    centre = F.struct("shared", "node")
     by_bucket = placed.groupBy("bucket").agg(
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.max_by("component", F.struct("shared", "node")).alias("main"),
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", centre).alias("main")
     )
-    split = by_bucket.where("low < high").select("bucket", "main")
-    open_ = cut_lineage(placed.join(split, "bucket").select("bucket", "main", "node", "n", "component"))
+    centres = placed.groupBy(C("component").alias("main")).agg(F.max_by("node", centre).alias("pivot"))
+    split = by_bucket.where("low < high").join(centres, "main").select("bucket", "main", "pivot")
+    open_ = cut_lineage(placed.join(split, "bucket").select("main", "pivot", "node", "n", "component").distinct())
     items = sets.join(open_.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     common = items.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
     held = items.join(common, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("held"))
-    able = cut_lineage(open_.join(held, "node").where(C("held") * 100 >= C("n") * percent))
-    other = able.select("bucket", *(C(c).alias(f"{c}_b") for c in ("node", "n", "component", "held")))
-    # Sets of n_a and n_b members at the bound have percent / (100 + percent) of n_a + n_b in common.
-    enough = F.least("held", "held_b") * (100 + percent) >= (C("n") + C("n_b")) * percent
-    outside = able.where("component != main").drop("main")
-    return (
-        outside.join(other, "bucket")
-        .where((C("component") != C("component_b")) & enough & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent))
-        .select(C("node").alias("a"), C("node_b").alias("b"))
+    able = open_.join(held, "node").where(C("held") * 100 >= C("n") * percent).drop("held")
+
+    bases = sets.select(C("node").alias("pivot"), C("n").alias("n_pivot"), C("shingles").alias("base"))
+    changed = F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles"))
+    compared = able.join(sets.select("node", "shingles"), "node").join(bases, "pivot").withColumn("changed", changed)
+    compared = cut_lineage(compared.drop("shingles", "base").withColumn("changes", F.size("changed")))
+    few = lambda changes, n: changes * (100 + percent) <= n * (100 - percent)
+    with_pivot = compared.where((C("component") != C("main")) & few(C("changes"), C("n") + C("n_pivot")))
+
+    each = compared.select("pivot", "node", "n", "component", "changes", F.explode("changed").alias("shingle"))
+    holders = each.groupBy("pivot", "shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    spread = holders.where("low < high").select("pivot", "shingle", "holders")
+    # How many changes two nodes can have in common if this is the rarest of them.
+    most = F.row_number().over(Window.partitionBy("pivot", "node").orderBy(C("holders").desc(), "shingle"))
+    ranked = each.join(spread, ["pivot", "shingle"]).withColumn("most", most).drop("holders")
+    ranked = cut_lineage(ranked.where((C("changes") - C("most")) * percent <= C("n") * (100 - percent)))
+    other = ranked.select("pivot", "shingle", *(C(c).alias(f"{c}_b") for c in ("node", "n", "component", "changes", "most")))
+    apart = C("changes") + C("changes_b") - 2 * F.least("most", "most_b")
+    alike = ranked.join(other, ["pivot", "shingle"]).where(
+        (C("node") < C("node_b")) & (C("component") != C("component_b")) & few(apart, C("n") + C("n_b"))
     )
+    return with_pivot.select(C("node").alias("a"), C("pivot").alias("b")).unionByName(alike.select(C("node").alias("a"), C("node_b").alias("b")))
 
 
 def _confirmed(pairs: DataFrame, involved: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

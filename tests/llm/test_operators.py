@@ -91,6 +91,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.where("text rlike '[^\\\\s]'").count() == len(full)
 
 
+def test_near_duplicates_compare_few_members_of_a_large_family(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    rows, sets = [(0, " ".join(base))], []
+    for i in range(1, 301):
+        changed = set(rng.sample(range(1, 50), 5)) if i > 8 else {7, 14, 21, 28, 35 + i // 3}  # the first ones have much in common
+        rows.append((i, " ".join(w + "x" * (j // 3 in changed and j % 3 == 0) for j, w in enumerate(base))))
+    for _, text in rows:
+        w = text.split()
+        sets.append({tuple(w[i : i + 4]) for i in range(len(w) - 3)})
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    compared, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *a: compared.append(pairs.distinct().count()) or confirmed(pairs, *a))
+    got = near_dedup.near_duplicates(table(spark, rows), shingle_words=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+    assert 1 < len(set(group)) < len(rows)
+    assert max(compared) < 50 * len(rows)  # of 150 * len(rows) pairs
+
+
 def test_quality_measures_match_brute_force(spark):
     rows = [*texts(2, 10), (5000, "a b c a b c a b\nx y\nx y\n\n#$ !"), (5001, "the cat of it " * 40), (5002, " ".join(f"w{i} the" for i in range(40)))]
     got = quality_rules.measured(table(spark, rows)).collect()
