@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.id_sets import marked
 from pitwall.llm.words import WordHasher, mix, text_slices
 from pitwall.session import cut_lineage, discard
 
@@ -56,15 +57,20 @@ def without_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         _comparer(min_bytes), "doc_key bigint, text_key bigint, removed array<int>"
     )
     removed = removed.groupBy(*KEY).agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
-    removed = cut_lineage(removed)
+    removed = cut_lineage(removed.where(F.size("removed") > 0))
     discard(lines)
     own = F.split("text", "\n")
     kept = lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), C("removed")), lambda i: F.get(x, i))
     text = F.get(F.transform(F.array(own), lambda x: F.array_join(kept(x), "\n")), F.lit(0))
-    return keyed.join(removed, KEY, "left").select(
-        "doc_id",
-        F.when(C("removed").isNull(), C("text")).otherwise(text).alias("text"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+    # Only texts that may lose lines move to meet them.
+    split = marked(keyed, removed, "doc_key", "found")
+    whole = split.where(~C("found")).select("doc_id", "text", F.lit(0).alias("n_removed"))
+    return whole.unionByName(
+        split.where("found").join(removed, KEY, "left").select(
+            "doc_id",
+            F.when(C("removed").isNull(), C("text")).otherwise(text).alias("text"),
+            F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm import (
-    decontaminate, language_model, line_dedup, near_dedup, private_data, quality_model, quality_rules, shards, source_mix, token_files,
+    decontaminate, id_sets, language_model, line_dedup, near_dedup, private_data, quality_model, quality_rules, shards, source_mix, token_files,
 )
 from pitwall.llm.words import WordHasher, grams
 from pitwall.session import new_folder
@@ -361,6 +361,25 @@ def test_patience_alignment():
         assert kept == [x for x in b if x in kept]
 
 
+def test_ids_are_marked_without_moving_rows(spark, monkeypatch):
+    ids = [-65, -64, -1, 0, 63, 64, 2**63 - 1, -(2**63), 5000]
+    docs = spark.createDataFrame([(i, "x") for i in [*ids, *ids, None, -2, 1, 62, 65, 2**63 - 2, 5001]], "doc_id bigint, text string")
+    wanted = spark.createDataFrame([(i,) for i in [*ids, 0, None]], "doc_id bigint")
+    for most in (1000, 0):
+        monkeypatch.setattr(id_sets, "MOST_BLOCKS", most)
+        found = id_sets.marked(docs, wanted, "doc_id", "found")
+        assert Counter((r.doc_id, r.found) for r in found.collect()) == Counter((r.doc_id, r.doc_id in ids) for r in docs.collect())
+
+
+def test_texts_without_repeats_stay_in_place(spark, monkeypatch):
+    rows = [(i, f"{prose(random.Random(i), 40)}\n{'a line that two texts have ' * 5 if i in (3, 5) else i}") for i in range(50)]
+    monkeypatch.setattr(line_dedup, "marked", lambda df, *a: moved.append(id_sets.marked(df, *a)) or moved[0])
+    moved = []
+    got = {r.doc_id: r for r in line_dedup.without_repeats(table(spark, rows)).collect()}
+    assert [r.doc_id for r in moved[0].where("found").collect()] == [5]
+    assert got[5].n_removed == 1 and all(got[i].text == text for i, text in rows if i != 5)
+
+
 def test_token_files_round_trip(spark):
     import os
 
