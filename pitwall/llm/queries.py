@@ -9,6 +9,7 @@ from pitwall.llm import (
     decontaminate, hard_negatives, language_model, line_dedup, merkle, near_dedup, private_data, quality_model, quality_rules, shards,
     source_mix, token_files,
 )
+from pitwall.llm.id_sets import marked
 from pitwall.session import new_folder
 
 C = F.col
@@ -70,9 +71,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like those labelled good rather than like the whole corpus."""
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    good = _table(spark, folder, "labels").where("quality = 1")
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    counts = language_model.gather(docs.join(good, "doc_id", "left"), C("good"))
+    counts = language_model.gather(marked(docs, good, "doc_id", "good"), C("good"))
     return language_model.scored(docs, counts)
 
 
