@@ -29,6 +29,7 @@ SCALE = 20  # frequencies of a table sum to 2 ** SCALE
 LOW = np.uint64(1 << 31)  # states lie from LOW to 2 ** 63
 MEMO_WORDS = 400_000
 GROUP = 500  # texts whose new words are encoded together
+RUN_WORDS = 100  # new words that the tokenizer gets as one text
 
 SCHEMA = (
     "part int, segment int, ids_before bigint, doc_ids array<bigint>, lengths array<bigint>, symbols binary, frequencies binary, "
@@ -139,6 +140,18 @@ def _writer(tokenizer, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` holds those without ids so far."""
+
+    def __init__(self):
+        self.new = []
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
+
+
 def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], Iterator[bytes]]:
     """A function from texts to their ids as 32-bit integers, with ``end_id`` after each text.
 
@@ -148,26 +161,54 @@ def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], Iter
     a token added to the vocabulary, such as an end mark: it may take blanks beside it.
     """
     import re
-    from array import array
+    from itertools import chain
 
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    end, memo = np.uint32(end_id).tobytes(), {}
-    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-    undivided = re.compile("|".join([r"\s\s", *added])).search
-    pack = lambda found: array("I", found.ids).tobytes()
+    end = np.uint32(end_id).tobytes()
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    spaces = re.compile(r"\s\s").search
+    undivided = lambda text: spaces(text) or any(token in text for token in added)
+    vocabulary = tokenizer.get_vocab()
+    after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+    after_blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level tokens write a blank
+    encoded = lambda parts: [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def ids_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, a blank before each, and how many each has."""
+        runs = [words[at : at + RUN_WORDS] for at in range(0, len(words), RUN_WORDS)]
+        ids, sizes = [], []
+        for run, own in zip(runs, encoded([" " + " ".join(run) for run in runs])):
+            starts = np.flatnonzero(after_blank[own])
+            if "" in run or len(starts) != len(run):  # a blank that ends its text has no word to begin
+                alone = encoded([" " + w for w in run])
+                own, counts = np.concatenate(alone), np.array([len(x) for x in alone])
+            else:
+                counts = np.diff(starts, append=len(own))
+            ids.append(own)
+            sizes.append(counts)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    places, known, sizes = _Places(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def encode(texts: list[str]) -> Iterator[bytes]:
-        if len(memo) > MEMO_WORDS:
-            memo.clear()
+        nonlocal places, known, sizes
+        if len(places) > MEMO_WORDS:
+            places, known, sizes = _Places(), known[:0], sizes[:0]
         parts = [[t] if undivided(t) else t.split(" ") for t in texts]
-        heads = [words.pop(0) for words in parts]  # every other word follows a blank
-        new = list(set().union(*parts).difference(memo))
-        memo.update(zip(new, map(pack, tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False))))
-        for words, head in zip(parts, tokenizer.encode_batch_fast(heads, add_special_tokens=False)):
-            yield b"".join([pack(head), *map(memo.__getitem__, words), end])
+        heads = encoded([words.pop(0) for words in parts])  # every other word follows a blank
+        found = np.fromiter(map(places.__getitem__, chain.from_iterable(parts)), np.int64)
+        if places.new:
+            ids, counts = ids_of(places.new)
+            known, sizes, places.new = np.concatenate([known, ids]), np.concatenate([sizes, counts]), []
+        starts, counts = (np.cumsum(sizes) - sizes)[found], sizes[found]
+        ends = np.r_[0, np.cumsum(counts)]
+        ids = known[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
+        limits = ends[np.cumsum([0, *map(len, parts)])]
+        for head, first, last in zip(heads, limits, limits[1:]):
+            yield b"".join([head.tobytes(), ids[first:last].tobytes(), end])
 
     return encode
 

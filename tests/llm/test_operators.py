@@ -380,6 +380,39 @@ def test_texts_without_repeats_stay_in_place(spark, monkeypatch):
     assert got[5].n_removed == 1 and all(got[i].text == text for i, text in rows if i != 5)
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    import os
+
+    import tokenizers
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        stored = f.read()
+    plain = tokenizers.Tokenizer.from_str(stored)
+    sent = []
+
+    class Counted:
+        from_str = classmethod(lambda cls, _: cls())
+
+        def __getattr__(self, name):
+            return getattr(plain, name)
+
+        def encode_batch_fast(self, parts, **options):
+            sent.extend(parts)
+            return plain.encode_batch_fast(parts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counted)
+    encode = token_files.text_encoder(stored, 2)
+    rng = random.Random(6)
+    pieces = ["a", "b's", "'", "1", " ", " ", " ", "\n", "\t", "\x85", "\xa0", "é", "中", ".", "\u0120", "\u0301", "<|endoftext|>"]
+    odd = ["".join(rng.choice(pieces) for _ in range(rng.randrange(9))) for _ in range(3000)]
+    usual = [prose(rng, 300) for _ in range(20)]
+    for own in (odd, odd[::-1], usual):
+        sent.clear()
+        got = [np.frombuffer(ids, np.uint32).tolist() for ids in encode(own)]
+        assert got == [x.ids + [2] for x in plain.encode_batch_fast(own, add_special_tokens=False)]
+    assert len(sent) < 50  # the first word of each text, and a few runs of new words
+
+
 def test_token_files_round_trip(spark):
     import os
 
