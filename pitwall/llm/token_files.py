@@ -1,6 +1,6 @@
 """Token-id files: documents as ids, coded by a range asymmetric numeral system (rANS).
 
-A file row is a segment: whole documents in order, about four million ids. Its ids share one static frequency
+A file row is a segment: whole documents in order, about two million ids. Its ids share one static frequency
 table, and blocks of a million ids are coded apart from each other. Within a block, ids are dealt over
 4096 interleaved states, which numpy codes side by side. Each block starts with a checkpoint (the ids
 before it and the states), so that blocks decode in parallel, and carries a checksum.
@@ -16,20 +16,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.words import text_slices
+
 C = F.col
 
 LANES = 4096
 BLOCK_IDS = 1 << 20
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 SCALE = 20  # frequencies of a table sum to 2 ** SCALE
 LOW = np.uint64(1 << 31)  # states lie from LOW to 2 ** 63
-MEMO_WORDS = 400_000
-GROUP = 500  # texts whose new words are encoded together
-RUN_WORDS = 100  # new words that the tokenizer gets as one text
+BATCH_BYTES = 1 << 23  # of texts whose distinct words are encoded together; bounds a task's memory
+GROUP = 250  # texts whose ids are gathered together
+RUN_WORDS = 100  # words that the tokenizer gets as one text
+CALL_TEXTS = 20  # texts in one call of the tokenizer, whose results take some 100 bytes an id
 
 SCHEMA = (
     "part int, segment int, ids_before bigint, doc_ids array<bigint>, lengths array<bigint>, symbols binary, frequencies binary, "
@@ -77,7 +81,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids, their frequencies (1 or more, 2**SCALE in all), and each id's place among them."""
-    counts = np.bincount(ids)
+    counts = np.zeros(int(ids.max()) + 1, np.int64)
+    for at in range(0, len(ids), BLOCK_IDS):  # counting makes a wider copy
+        counts += np.bincount(ids[at : at + BLOCK_IDS], minlength=len(counts))
     symbols = np.flatnonzero(counts)
     places = np.zeros(len(counts), np.uint32)
     places[symbols] = np.arange(len(symbols))
@@ -125,96 +131,152 @@ def _writer(tokenizer, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         part, segment, before = TaskContext.get().partitionId(), 0, 0
         doc_ids, coded, size = [], [], 0
         for batch in batches:
-            for own in (batch.slice(at, GROUP) for at in range(0, batch.num_rows, GROUP)):
-                for doc_id, ids in zip(own["doc_id"].to_pylist(), encode([t or "" for t in own["text"].to_pylist()])):
-                    doc_ids.append(doc_id)
-                    coded.append(ids)
-                    size += len(ids) // 4
-                    if size >= SEGMENT_IDS:
-                        yield _segment(part, segment, before, doc_ids, coded)
-                        segment, before = segment + 1, before + size
-                        doc_ids, coded, size = [], [], 0
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                doc_ids.append(doc_id)
+                coded.append(ids)
+                size += len(ids) // 4
+                if size >= SEGMENT_IDS:
+                    yield _segment(part, segment, before, doc_ids, coded)
+                    segment, before = segment + 1, before + size
+                    doc_ids, coded, size = [], [], 0
         if doc_ids:
             yield _segment(part, segment, before, doc_ids, coded)
 
     return run
 
 
-class _Places(dict):
-    """Numbers words in the order in which they are first looked up; ``new`` holds those without ids so far."""
-
-    def __init__(self):
-        self.new = []
-
-    def __missing__(self, word: str) -> int:
-        place = self[word] = len(self)
-        self.new.append(word)
-        return place
-
-
-def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[str]], Iterator[bytes]]:
-    """A function from texts to their ids as 32-bit integers, with ``end_id`` after each text.
+class _Cutter:
+    """Finds where texts can be cut so that their parts have the same ids alone as together.
 
-    A byte-level tokenizer never joins what lies before a blank with the word after it,
-    so texts without neighbouring white space are encoded word by word, and words met
-    before are taken from a memo. Other texts are encoded whole, and so are those that hold
-    a token added to the vocabulary, such as an end mark: it may take blanks beside it.
+    A byte-level tokenizer starts afresh at white space after anything else, and at a mark after a letter.
+    Bytes tell these apart in most cases; where they don't, there is no cut.
     """
-    import re
-    from itertools import chain
 
+    def __init__(self):
+        members = lambda codes: np.isin(np.arange(256), list(codes))
+        self.space = members(b" \t\n\x0b\x0c\r")
+        self.seen = members(range(33, 127))
+        self.letter = members(c for c in range(128) if chr(c).isalpha())
+        self.mark = self.seen & ~self.letter & ~members(b"0123456789")
+        self.latin = members(c - 64 for c in range(192, 256) if chr(c).isalpha())  # second byte of letters after 0xC3
+        self.doubtful = members([0xC2, 0x80, 0x81, 0x9A, 0xA0])  # last byte but one of all white space beyond ASCII
+
+    def __call__(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Where the parts of texts begin, the texts' own beginnings included."""
+        last = np.r_[np.uint8(0), data[:-1]]
+        but_one = np.r_[np.uint8(0), last[:-1]]
+        cut = self.space[data] & (self.seen[last] | ((last > 127) & ~self.doubtful[but_one]))
+        cut |= self.mark[data] & (self.letter[last] | ((but_one == 0xC3) & self.latin[last]))
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(cut)
+
+
+def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[pa.Array | list[str]], Iterator[bytes]]:
+    """A function from texts to their ids as 32-bit integers, with ``end_id`` after each text; null counts as empty.
+
+    Texts are cut into words and marks, and each distinct one of some 8 MB is encoded once. Texts that hold
+    a token added to the vocabulary, such as an end mark, are encoded whole: it may take blanks beside it.
+    """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer, cuts = Tokenizer.from_str(tokenizer_json), _Cutter()
     end = np.uint32(end_id).tobytes()
     added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    spaces = re.compile(r"\s\s").search
-    undivided = lambda text: spaces(text) or any(token in text for token in added)
     vocabulary = tokenizer.get_vocab()
     after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
     after_blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level tokens write a blank
-    encoded = lambda parts: [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    def ids_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``words``, a blank before each, and how many each has."""
-        runs = [words[at : at + RUN_WORDS] for at in range(0, len(words), RUN_WORDS)]
-        ids, sizes = [], []
-        for run, own in zip(runs, encoded([" " + " ".join(run) for run in runs])):
-            starts = np.flatnonzero(after_blank[own])
-            if "" in run or len(starts) != len(run):  # a blank that ends its text has no word to begin
-                alone = encoded([" " + w for w in run])
-                own, counts = np.concatenate(alone), np.array([len(x) for x in alone])
-            else:
-                counts = np.diff(starts, append=len(own))
-            ids.append(own)
-            sizes.append(counts)
-        return np.concatenate(ids), np.concatenate(sizes)
-
-    places, known, sizes = _Places(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        nonlocal places, known, sizes
-        if len(places) > MEMO_WORDS:
-            places, known, sizes = _Places(), known[:0], sizes[:0]
-        parts = [[t] if undivided(t) else t.split(" ") for t in texts]
-        heads = encoded([words.pop(0) for words in parts])  # every other word follows a blank
-        found = np.fromiter(map(places.__getitem__, chain.from_iterable(parts)), np.int64)
-        if places.new:
-            ids, counts = ids_of(places.new)
-            known, sizes, places.new = np.concatenate([known, ids]), np.concatenate([sizes, counts]), []
-        starts, counts = (np.cumsum(sizes) - sizes)[found], sizes[found]
-        ends = np.r_[0, np.cumsum(counts)]
-        ids = known[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
-        limits = ends[np.cumsum([0, *map(len, parts)])]
-        for head, first, last in zip(heads, limits, limits[1:]):
-            yield b"".join([head.tobytes(), ids[first:last].tobytes(), end])
+    del vocabulary
+    one_word = r"^ [^\x00-\x20\x7f-\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}\x{3000}]+$"
+
+    def encoded(parts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(parts), CALL_TEXTS):
+            for x in tokenizer.encode_batch_fast(parts[at : at + CALL_TEXTS], add_special_tokens=False):
+                yield np.array(x.ids, np.uint32)
+
+    def holds_added(texts: pa.Array) -> np.ndarray:
+        held = np.zeros(len(texts), bool)
+        for token in added:
+            held |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        return held
+
+    def ids_of(parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and for each of ``parts`` where in them its own begin and how many it has."""
+        joint = pc.match_substring_regex(parts, one_word).to_numpy(zero_copy_only=False) & ~holds_added(parts)
+        ids, sizes = [], [np.zeros(0, np.int64)]
+        places, others = np.flatnonzero(joint), np.flatnonzero(~joint)
+        for at in range(0, len(places), RUN_WORDS * CALL_TEXTS):
+            words = parts.take(pa.array(places[at : at + RUN_WORDS * CALL_TEXTS])).to_pylist()
+            runs = [words[i : i + RUN_WORDS] for i in range(0, len(words), RUN_WORDS)]
+            for run, own in zip(runs, encoded(["".join(run) for run in runs])):
+                starts = np.flatnonzero(after_blank[own])
+                if len(starts) != len(run):
+                    alone = list(encoded(run))
+                    own, starts = np.concatenate(alone), np.cumsum([0, *map(len, alone[:-1])])
+                ids.append(own)
+                sizes.append(np.diff(starts, append=len(own)))
+        for at in range(0, len(others), CALL_TEXTS):
+            alone = list(encoded(parts.take(pa.array(others[at : at + CALL_TEXTS])).to_pylist()))
+            ids += alone
+            sizes.append(np.array([len(x) for x in alone]))
+        counts, starts, order = np.concatenate(sizes), np.zeros(len(parts), np.int64), np.r_[places, others]
+        starts[order] = np.cumsum(counts) - counts
+        counts[order] = counts.copy()
+        return np.concatenate(ids), starts, counts
+
+    def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all ``texts``, and how many there are before each text; then their number."""
+        whole = holds_added(texts)
+        begins, limits, at, n = [], [np.zeros(1, np.int64)], 0, 0
+        for first, offsets, data in text_slices(texts):
+            own = cuts(offsets, data)
+            if whole[first : first + len(offsets) - 1].any():
+                text = np.searchsorted(offsets, own, "right") - 1
+                own = own[~whole[first + text] | (own == offsets[text])]
+            limits.append(n + np.searchsorted(own, offsets[1:]))
+            begins.append((own + at).astype(np.int32))
+            at, n = at + len(data), n + len(own)
+        bounds = np.concatenate([*begins, np.array([at], np.int32)])
+        start = np.frombuffer(texts.buffers()[1], np.int64, 1, texts.offset * 8)[0]
+        data = texts.buffers()[2].slice(start, at) if at else pa.py_buffer(b"")
+        return pa.Array.from_buffers(pa.string(), n, [None, pa.py_buffer(bounds), data]), np.concatenate(limits)
+
+    def encode(texts: pa.Array | list[str]) -> Iterator[bytes]:
+        texts = (pa.array(texts, pa.string()) if isinstance(texts, list) else texts).cast(pa.large_string()).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        first = 0
+        while first < len(texts):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
+            yield from encode_together(texts.slice(first, last - first))
+            first = last
+
+    def encode_together(texts: pa.Array) -> Iterator[bytes]:
+        parts, limits = cut(texts)
+        if not len(parts):
+            yield from [end] * len(texts)
+            return
+        parts = parts.dictionary_encode()
+        found = parts.indices.to_numpy()
+        ids, starts, counts = ids_of(parts.dictionary)
+        del parts
+        for i in range(0, len(texts), GROUP):
+            own = limits[i : i + GROUP + 1]
+            places = found[own[0] : own[-1]]
+            sizes = counts[places]
+            ends = np.r_[0, np.cumsum(sizes)]
+            joined = ids[np.repeat(starts[places] - ends[:-1], sizes) + np.arange(ends[-1])]
+            limits_of_ids = ends[own - own[0]]
+            for first, last in zip(limits_of_ids, limits_of_ids[1:]):
+                yield joined[first:last].tobytes() + end
 
     return encode
 
 
 def _segment(part: int, segment: int, before: int, doc_ids: list, coded: list[bytes]) -> pa.RecordBatch:
+    lengths = [len(c) // 4 for c in coded]
     ids = np.frombuffer(b"".join(coded), np.uint32)
+    coded.clear()
     symbols, frequencies, places = frequency_table(ids)
     blocks = []
     for at in range(0, len(ids), BLOCK_IDS):
@@ -228,7 +290,7 @@ def _segment(part: int, segment: int, before: int, doc_ids: list, coded: list[by
         "segment": pa.array([segment], pa.int32()),
         "ids_before": pa.array([before], pa.int64()),
         "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-        "lengths": pa.array([[len(c) // 4 for c in coded]], pa.list_(pa.int64())),
+        "lengths": pa.array([lengths], pa.list_(pa.int64())),
         "symbols": pa.array([symbols.tobytes()], pa.binary()),
         "frequencies": pa.array([frequencies.astype(np.uint32).tobytes()], pa.binary()),
         "blocks": pa.array([blocks], pa.list_(kind)),

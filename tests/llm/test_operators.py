@@ -413,6 +413,35 @@ def test_new_words_are_encoded_together(monkeypatch):
     assert len(sent) < 50  # the first word of each text, and a few runs of new words
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it(monkeypatch):
+    import os
+
+    import tokenizers
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        stored = f.read()
+    plain, sent = tokenizers.Tokenizer.from_str(stored), []
+
+    class Recorded:
+        from_str = classmethod(lambda cls, _: cls())
+
+        def __getattr__(self, name):
+            return getattr(plain, name)
+
+        def encode_batch_fast(self, parts, **options):
+            sent.extend(parts)
+            return plain.encode_batch_fast(parts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorded)
+    texts = ["so lantern, lantern. lantern; été! été? été\nlantern", None, "", " lantern"]
+    encode = token_files.text_encoder(stored, 2)
+    expected = [plain.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode(texts)] == expected
+    assert "".join(sent).count(" lantern") == 1 and "".join(sent).count(" été") == 1
+    monkeypatch.setattr(token_files, "BATCH_BYTES", 10)
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode(texts)] == expected
+
+
 def test_token_files_round_trip(spark):
     import os
 
