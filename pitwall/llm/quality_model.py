@@ -29,6 +29,7 @@ C = F.col
 BITS = 18
 CLASS_RUN = 4
 REPEATS = 4
+SIEVE_ROWS = 500  # texts passed on together, so that copies of them stay small
 
 
 class Model(NamedTuple):
@@ -212,6 +213,7 @@ def _sieve(sent, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, read = Model(*sent.value), FeatureReader()
         for batch in batches:
-            yield batch.filter(pa.array(_scores(batch["text"], model, read) >= least))
+            for own in (batch.slice(at, SIEVE_ROWS) for at in range(0, batch.num_rows, SIEVE_ROWS)):
+                yield own.filter(pa.array(_scores(own["text"], model, read) >= least))
 
     return run

@@ -442,6 +442,17 @@ def test_a_word_is_encoded_once_whatever_mark_follows_it(monkeypatch):
     assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode(texts)] == expected
 
 
+def test_good_texts_are_passed_on_in_small_batches():
+    import pyarrow as pa
+
+    model = quality_model.Model(np.zeros(1 << quality_model.BITS, np.float32), 0.0, 0.0, 0.0)
+    sent = type("Sent", (), {"value": tuple(model)})
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1200)), "text": [f"text {i}" for i in range(1200)]})
+    passed = list(quality_model._sieve(sent, 0.3)(iter([batch])))
+    assert max(b.num_rows for b in passed) <= 500
+    assert pa.Table.from_batches(passed).to_pydict() == batch.to_pydict()
+
+
 def test_token_files_round_trip(spark):
     import os
 
