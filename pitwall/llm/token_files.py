@@ -34,6 +34,11 @@ BATCH_BYTES = 1 << 23  # of texts whose distinct words are encoded together; bou
 GROUP = 250  # texts whose ids are gathered together
 RUN_WORDS = 100  # words that the tokenizer gets as one text
 CALL_TEXTS = 20  # texts in one call of the tokenizer, whose results take some 100 bytes an id
+# Latin, Greek, Cyrillic, Hebrew, Arabic, kana, Han and Hangul characters that are letters in every version of Unicode
+LETTERS = (
+    r"A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{21f}\x{391}-\x{3a1}\x{3a3}-\x{3ce}\x{400}-\x{481}\x{5d0}-\x{5ea}"
+    r"\x{621}-\x{63a}\x{641}-\x{64a}\x{3041}-\x{3094}\x{30a1}-\x{30fa}\x{4e00}-\x{9fa5}\x{ac00}-\x{d7a3}"
+)
 
 SCHEMA = (
     "part int, segment int, ids_before bigint, doc_ids array<bigint>, lengths array<bigint>, symbols binary, frequencies binary, "
@@ -49,8 +54,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     that id alone. Rows without doc_id come first; rows with equal doc_id keep no
     particular order. Fails if ``path`` exists.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
+    from tokenizers import Tokenizer
+
+    stored = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(stored))  # a worker loads it once for all its tasks
     keys = ["doc_id", "tie"]
     ordered = (
         docs.select(C("doc_id").cast("bigint").alias("doc_id"), "text", F.monotonically_increasing_id().alias("tie"))
@@ -171,47 +178,71 @@ class _Cutter:
         return np.flatnonzero(cut)
 
 
-def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[pa.Array | list[str]], Iterator[bytes]]:
+def text_encoder(tokenizer, end_id: int) -> Callable[[pa.Array | list[str]], Iterator[bytes]]:
     """A function from texts to their ids as 32-bit integers, with ``end_id`` after each text; null counts as empty.
 
+    ``tokenizer`` is one of the tokenizers library, or the JSON text that describes it.
     Texts are cut into words and marks, and each distinct one of some 8 MB is encoded once. Texts that hold
     a token added to the vocabulary, such as an end mark, are encoded whole: it may take blanks beside it.
+    The tokenizer's own splitting takes longer than its merges, and is off for words of letters alone, which it leaves whole.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, models, pre_tokenizers
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, cuts = Tokenizer.from_str(tokenizer_json), _Cutter()
+    tokenizer, cuts = Tokenizer.from_str(tokenizer) if isinstance(tokenizer, str) else tokenizer, _Cutter()
     end = np.uint32(end_id).tobytes()
     added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     vocabulary = tokenizer.get_vocab()
-    after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
-    after_blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level tokens write a blank
+    begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    blanks = ("\u0120", "\u010a")  # how byte-level tokens write a blank and a line break
+    begins_word[[i for token, i in vocabulary.items() if token.startswith(blanks)]] = True
     del vocabulary
-    one_word = r"^ [^\x00-\x20\x7f-\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}\x{3000}]+$"
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    merges_only = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and isinstance(model, models.BPE)
+    merges_only = merges_only and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+    letters = rf"^ [{LETTERS}]+$"
+    one_word = r"^[ \n][^\x00-\x20\x7f-\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}\x{3000}]+$"
 
     def encoded(parts: list[str]) -> Iterator[np.ndarray]:
         for at in range(0, len(parts), CALL_TEXTS):
             for x in tokenizer.encode_batch_fast(parts[at : at + CALL_TEXTS], add_special_tokens=False):
                 yield np.array(x.ids, np.uint32)
 
+    def encoded_unsplit(parts: list[str]) -> list[np.ndarray]:
+        splitter.use_regex = False
+        try:
+            return list(encoded(parts))
+        finally:
+            splitter.use_regex = True
+
     def holds_added(texts: pa.Array) -> np.ndarray:
         held = np.zeros(len(texts), bool)
         for token in added:
             held |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         return held
 
+    def runs_of(words: pa.Array) -> list[str]:
+        """Each RUN_WORDS of ``words`` as one text."""
+        if not len(words):
+            return []
+        bounds = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
+        bounds = np.r_[bounds[:-1:RUN_WORDS], bounds[-1:]]
+        return pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds), words.buffers()[2]]).to_pylist()
+
     def ids_of(parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and for each of ``parts`` where in them its own begin and how many it has."""
         joint = pc.match_substring_regex(parts, one_word).to_numpy(zero_copy_only=False) & ~holds_added(parts)
+        plain = joint & merges_only & pc.match_substring_regex(parts, letters).to_numpy(zero_copy_only=False)
         ids, sizes = [], [np.zeros(0, np.int64)]
-        places, others = np.flatnonzero(joint), np.flatnonzero(~joint)
-        for at in range(0, len(places), RUN_WORDS * CALL_TEXTS):
-            words = parts.take(pa.array(places[at : at + RUN_WORDS * CALL_TEXTS])).to_pylist()
-            runs = [words[i : i + RUN_WORDS] for i in range(0, len(words), RUN_WORDS)]
-            for run, own in zip(runs, encoded(["".join(run) for run in runs])):
-                starts = np.flatnonzero(after_blank[own])
+        unsplit, split, others = np.flatnonzero(plain), np.flatnonzero(joint & ~plain), np.flatnonzero(~joint)
+        for places, encoded_runs in ((unsplit, encoded_unsplit), (split, encoded)):
+            words = parts.take(pa.array(places))
+            runs = runs_of(words)
+            for i, own in enumerate(encoded_runs(runs) if runs else ()):
+                run = words.slice(i * RUN_WORDS, RUN_WORDS)
+                starts = np.flatnonzero(begins_word[own])
                 if len(starts) != len(run):
-                    alone = list(encoded(run))
+                    alone = list(encoded(run.to_pylist()))
                     own, starts = np.concatenate(alone), np.cumsum([0, *map(len, alone[:-1])])
                 ids.append(own)
                 sizes.append(np.diff(starts, append=len(own)))
@@ -219,7 +250,7 @@ def text_encoder(tokenizer_json: str, end_id: int) -> Callable[[pa.Array | list[
             alone = list(encoded(parts.take(pa.array(others[at : at + CALL_TEXTS])).to_pylist()))
             ids += alone
             sizes.append(np.array([len(x) for x in alone]))
-        counts, starts, order = np.concatenate(sizes), np.zeros(len(parts), np.int64), np.r_[places, others]
+        counts, starts, order = np.concatenate(sizes), np.zeros(len(parts), np.int64), np.r_[unsplit, split, others]
         starts[order] = np.cumsum(counts) - counts
         counts[order] = counts.copy()
         return np.concatenate(ids), starts, counts

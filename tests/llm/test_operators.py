@@ -442,6 +442,31 @@ def test_a_word_is_encoded_once_whatever_mark_follows_it(monkeypatch):
     assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode(texts)] == expected
 
 
+def test_words_of_letters_are_encoded_without_splitting():
+    import os
+
+    import tokenizers
+
+    plain, unsplit = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+
+    class Recorded:
+        def __getattr__(self, name):
+            return getattr(plain, name)
+
+        def encode_batch_fast(self, parts, **options):
+            unsplit.extend(() if plain.pre_tokenizer.use_regex else parts)
+            return plain.encode_batch_fast(parts, **options)
+
+    rng = random.Random(7)
+    letters = ["lantern", "été", "слово", "中文", "שלום"]
+    words = [*letters, "x1", "2nd", "don't", "\u0939\u093f\u0928", "e\u0301", "a_b", "(so"]
+    texts = ["".join(rng.choice([" ", " ", "\n", "  ", "\n\n", "\n "]) + rng.choice(words) for _ in range(40)) for _ in range(200)]
+    got = [np.frombuffer(ids, np.uint32).tolist() for ids in token_files.text_encoder(Recorded(), 2)(texts)]
+    assert plain.pre_tokenizer.use_regex
+    assert got == [x.ids + [2] for x in plain.encode_batch_fast(texts, add_special_tokens=False)]
+    assert sorted("".join(unsplit).split()) == sorted([*letters, "don", "a"])  # cut before their marks
+
+
 def test_good_texts_are_passed_on_in_small_batches():
     import pyarrow as pa
 
