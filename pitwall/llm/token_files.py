@@ -30,10 +30,10 @@ BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 1 << 21
 SCALE = 20  # frequencies of a table sum to 2 ** SCALE
 LOW = np.uint64(1 << 31)  # states lie from LOW to 2 ** 63
-BATCH_BYTES = 1 << 23  # of texts whose distinct words are encoded together; bounds a task's memory
+BATCH_BYTES = 1 << 25  # of texts whose distinct words are encoded together; bounds a task's memory
 GROUP = 250  # texts whose ids are gathered together
 RUN_WORDS = 100  # words that the tokenizer gets as one text
-CALL_TEXTS = 20  # texts in one call of the tokenizer, whose results take some 100 bytes an id
+CALL_TEXTS = 2  # texts in one call of the tokenizer; results of some 100 bytes an id then stay in the cache
 # Latin, Greek, Cyrillic, Hebrew, Arabic, kana, Han and Hangul characters that are letters in every version of Unicode
 LETTERS = (
     r"A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{21f}\x{391}-\x{3a1}\x{3a3}-\x{3ce}\x{400}-\x{481}\x{5d0}-\x{5ea}"
@@ -119,7 +119,8 @@ def encode_block(places: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarra
 def decode_block(n: int, states: np.ndarray, words: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     """The places that ``encode_block`` coded."""
     below = np.cumsum(frequencies) - frequencies
-    holder = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies.astype(np.int64))
+    narrow = np.min_scalar_type(len(frequencies))  # a smaller table is read faster
+    holder = np.repeat(np.arange(len(frequencies), dtype=narrow), frequencies.astype(np.int64))
     rows = np.empty((-(-n // LANES), LANES), np.uint32)
     states, used = states.copy(), 0
     for row in rows:
@@ -182,7 +183,7 @@ def text_encoder(tokenizer, end_id: int) -> Callable[[pa.Array | list[str]], Ite
     """A function from texts to their ids as 32-bit integers, with ``end_id`` after each text; null counts as empty.
 
     ``tokenizer`` is one of the tokenizers library, or the JSON text that describes it.
-    Texts are cut into words and marks, and each distinct one of some 8 MB is encoded once. Texts that hold
+    Texts are cut into words and marks, and each distinct one of some 32 MB is encoded once. Texts that hold
     a token added to the vocabulary, such as an end mark, are encoded whole: it may take blanks beside it.
     The tokenizer's own splitting takes longer than its merges, and is off for words of letters alone, which it leaves whole.
     """
@@ -229,8 +230,8 @@ def text_encoder(tokenizer, end_id: int) -> Callable[[pa.Array | list[str]], Ite
         bounds = np.r_[bounds[:-1:RUN_WORDS], bounds[-1:]]
         return pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds), words.buffers()[2]]).to_pylist()
 
-    def ids_of(parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and for each of ``parts`` where in them its own begin and how many it has."""
+    def ids_of(parts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The ids of all ``parts``, each one's as bytes, and the place of each part's own among them."""
         joint = pc.match_substring_regex(parts, one_word).to_numpy(zero_copy_only=False) & ~holds_added(parts)
         plain = joint & merges_only & pc.match_substring_regex(parts, letters).to_numpy(zero_copy_only=False)
         ids, sizes = [], [np.zeros(0, np.int64)]
@@ -250,10 +251,11 @@ def text_encoder(tokenizer, end_id: int) -> Callable[[pa.Array | list[str]], Ite
             alone = list(encoded(parts.take(pa.array(others[at : at + CALL_TEXTS])).to_pylist()))
             ids += alone
             sizes.append(np.array([len(x) for x in alone]))
-        counts, starts, order = np.concatenate(sizes), np.zeros(len(parts), np.int64), np.r_[unsplit, split, others]
-        starts[order] = np.cumsum(counts) - counts
-        counts[order] = counts.copy()
-        return np.concatenate(ids), starts, counts
+        place = np.zeros(len(parts), np.int32)
+        place[np.r_[unsplit, split, others]] = np.arange(len(parts))
+        bounds = 4 * np.cumsum(np.concatenate(sizes))
+        buffers = [None, pa.py_buffer(np.r_[0, bounds]), pa.py_buffer(np.concatenate(ids))]
+        return pa.Array.from_buffers(pa.large_binary(), len(parts), buffers), place
 
     def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The parts of all ``texts``, and how many there are before each text; then their number."""
@@ -288,18 +290,19 @@ def text_encoder(tokenizer, end_id: int) -> Callable[[pa.Array | list[str]], Ite
             yield from [end] * len(texts)
             return
         parts = parts.dictionary_encode()
-        found = parts.indices.to_numpy()
-        ids, starts, counts = ids_of(parts.dictionary)
+        ids, place = ids_of(parts.dictionary)
+        found = place[parts.indices.to_numpy()]
         del parts
         for i in range(0, len(texts), GROUP):
             own = limits[i : i + GROUP + 1]
-            places = found[own[0] : own[-1]]
-            sizes = counts[places]
-            ends = np.r_[0, np.cumsum(sizes)]
-            joined = ids[np.repeat(starts[places] - ends[:-1], sizes) + np.arange(ends[-1])]
-            limits_of_ids = ends[own - own[0]]
-            for first, last in zip(limits_of_ids, limits_of_ids[1:]):
-                yield joined[first:last].tobytes() + end
+            joined = ids.take(pa.array(found[own[0] : own[-1]]))
+            if not len(joined):
+                yield from [end] * (len(own) - 1)
+                continue
+            ends = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1)[own - own[0]]
+            data = memoryview(joined.buffers()[2])
+            for first, last in zip(ends, ends[1:]):
+                yield b"".join((data[first:last], end))
 
     return encode
 
