on_track_battles: gather elapsed times by race once

Symptom: the query shuffled 605 MB to compare 13.2 million laps that take 79 MB on disk.
Evidence: laps moved by car (258 MB), elapsed times again by race and lap (214 MB), and every close pair once more by its two cars (133 MB).
Fix: elapsed times now move by race, without a second copy of their values, and pairs are found and cut into runs where they are. One sort order serves both the runs and the lead changes.
Effect: at 1 GB of input CPU 1194 -> 965 s, shuffle 6.75 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 1174 -> 1275 MB; at 6 GB of input CPU 6074 -> 5092 s, shuffle 41.48 -> 23.75 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.97 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 716 -> 715 s, shuffle 2.95 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -213,10 +213,14 @@ def battles(laps: DataFrame, gap_ms: int = 1000, min_laps: int = 3) -> DataFrame
     frame over elapsed time, so distant cars never form a pair. Laps on which a pair was
     close are then cut into runs; ``lead_changes`` compares who was ahead on successive laps of
     a run, laps with both level left out.
+
+    Elapsed times exist only for cars that can be told apart, a few dozen in a race. They are brought
+    together by race once, and both the laps and the pairs found on them stay there.
     """
+    times = elapsed_times(laps).repartition("raceId")
     me = F.struct(C("elapsed_ms").alias("at"), C("driverId").alias("driver"))
     behind = Window.partitionBy("raceId", "lap").orderBy("elapsed_ms").rangeBetween(0, gap_ms)
-    met = elapsed_times(laps).withColumn("me", me).withColumn("near", F.collect_list("me").over(behind))
+    met = times.withColumn("me", me).withColumn("near", F.collect_list("me").over(behind))
     # Cars that are level see each other; the order of the structs leaves one of the two.
     pairs = met.select("raceId", "lap", "me", F.explode(F.filter("near", lambda other: other > C("me"))).alias("other"))
     close = pairs.select(
@@ -226,12 +230,14 @@ def battles(laps: DataFrame, gap_ms: int = 1000, min_laps: int = 3) -> DataFrame
         F.greatest("me.driver", "other.driver").alias("driver_b"),
         (C("other.at") - C("me.at")).alias("apart"),
         F.when(C("other.at") > C("me.at"), C("me.driver")).alias("ahead"),
-    ).repartition("raceId", "driver_a", "driver_b")
-    pair = ["raceId", "driver_a", "driver_b"]
-    run = close.withColumn("run", C("lap") - F.row_number().over(Window.partitionBy(*pair).orderBy("lap")))
-    earlier = Window.partitionBy(*pair, "run").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    pair = Window.partitionBy("raceId", "driver_a", "driver_b").orderBy("lap")
+    run = close.withColumn("run", C("lap") - F.row_number().over(pair))
+    led = F.when(C("ahead").isNotNull(), F.struct("run", "ahead"))
+    before = F.last(led, ignorenulls=True).over(pair.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        run.withColumn("changed", C("ahead") != F.last("ahead", ignorenulls=True).over(earlier))
+        run.withColumn("before", before)
+        .withColumn("changed", (C("before.run") == C("run")) & (C("before.ahead") != C("ahead")))
         .groupBy(C("raceId").alias("race_id"), "driver_a", "driver_b", "run")
         .agg(
             F.min("lap").alias("first_lap"),

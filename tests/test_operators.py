@@ -108,6 +108,31 @@ def test_race_documents_are_gathered_after_one_shuffle_of_laps(spark, sf0001):
     assert _lap_shuffles(documents_of(feeds)) == 1
 
 
+def test_battles_shuffle_laps_by_car_and_then_by_race(spark, sf0001):
+    assert _lap_shuffles(lap_jobs.battles(Feeds(spark, sf0001).lap_times)) == 2
+
+
+def test_battles_of_level_repeated_and_unnamed_cars(spark):
+    elapsed = {  # by car, after laps 1 to 8; the cars part on lap 5
+        7: [1000, 2100, 3000, 4000, 5000, 9000, 10000, 11000],
+        8: [1100, 2000, 3000, 4100, 7000, 8900, 10000, 11100],
+        None: [1000, 2000, 3000, 14000, 15000, 16000, 17000, 18000],
+    }
+    rows = [
+        (race, car, lap, 1, "", at - before, None)
+        for race in (1, None)
+        for car, times in elapsed.items()
+        for lap, (before, at) in enumerate(zip([0, *times], times), 1)
+    ]
+    rows += rows[:3] + [(1, 9, 1, 1, "", 1000, None), (1, 9, 1, 2, "", 1000, None), (1, 10, 1, 1, "", None, None)]
+    laps = spark.createDataFrame(rows, "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date date")
+    got = {tuple(r) for r in lap_jobs.battles(laps).collect()}
+    # With a car without a driver, both places of a pair name the other car.
+    each = [(7, 7, 1, 3, 0, 0), (8, 8, 1, 3, 0, 0), (7, 8, 1, 4, 0, 2), (7, 8, 6, 8, 0, 1)]
+    assert got == {(race, *battle) for race in (1, None) for battle in each}
+    assert lap_jobs.battles(laps.limit(0)).count() == 0
+
+
 def test_style_profiles_shuffle_laps_once_and_cars_once(spark, sf0001, monkeypatch):
     stored = []
     monkeypatch.setattr(models, "cut_lineage", lambda df: stored.append(df) or df)
