incremental_lap_times_append: gather each delivery once

Symptom: storing 13.2 million laps took 2456 CPU seconds a GB, and every lap was shuffled twice.
Evidence: one shuffle removed repeated rows and a second gathered them by day. The second spread each day over several tasks, which left 24,638 files for 6,165 days, all opened again to return the rows.
Fix: rows move once, by day, and repeated rows are removed where they meet. The number of rows of each day is known by then, so it sets the number of tasks, and a large day is dealt to several by a hash of its rows. incremental_results_upsert takes the same path.
Effect: at 1 GB of input CPU 1630 -> 1498 s, shuffle 7.35 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.01 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 7134 -> 5628 s, shuffle 44.83 -> 15.86 GB, spill 0.00 -> 0.00 GB, read 20.14 -> 17.75 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 1602 -> 1509 s, shuffle 7.39 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.32 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 772 -> 671 MB.

@@ -15,10 +15,13 @@ from pyspark.sql.types import StructType
 from pitwall.operators import storage
 
 
-def write_batches(rows: DataFrame, target: str, batch: str) -> None:
-    """Store the rows of each value of column ``batch`` as one folder of ``target``, in place of what it held."""
+def write_batches(rows: DataFrame, target: str, batch: str, gathered: bool = False) -> None:
+    """Store the rows of each value of column ``batch`` as one folder of ``target``, in place of what it held.
+
+    Rows of a batch are brought together first, unless they are ``gathered`` already.
+    """
     (
-        rows.hint("rebalance", batch)
+        (rows if gathered else rows.hint("rebalance", batch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch)

@@ -16,10 +16,11 @@ deliveries have another digest now, or that a stopped run left missing, is built
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.layers import DEFAULT_SOURCE_LABEL, Layers
@@ -36,6 +37,8 @@ C = F.col
 RESULT_COLUMNS = [f.split(" ")[0] for f in schemas.RESULTS_DELIVERED.split(", ")]
 LEDGER = "file_date date, rows bigint, digest string, applied_at timestamp"
 LAP_COLUMNS = [f.split(" ")[0] for f in schemas.LAP_TIMES_DELIVERED.split(", ")]
+# Rows times columns that a task stores.
+VALUES_PER_TASK = 1_000_000
 
 
 def _applied(spark: SparkSession, ledger: str) -> DataFrame | None:
@@ -61,12 +64,32 @@ def _note(spark: SparkSession, ledger: str, days: list) -> None:
     ).coalesce(1).write.mode("append").parquet(ledger)
 
 
+def gather_deliveries(feed: DataFrame, days: list[tuple]) -> DataFrame:
+    """The distinct rows of ``feed`` on ``days``, moved once: to one task for each day, and to several for a large day.
+
+    Equal rows share a day and a hash, so they meet in one task wherever a day is split.
+    """
+    most = max(1, VALUES_PER_TASK // len(feed.columns))
+    by_parts: dict[int, list[date]] = {}
+    for day, rows, _ in days:
+        by_parts.setdefault(1 << ((rows - 1) // most).bit_length(), []).append(day)
+    parts = F.lit(1)
+    for n in by_parts.keys() - {1}:
+        parts = F.when(C("file_date").isin(by_parts[n]), n).otherwise(parts)
+    tasks = math.ceil(sum(rows for _, rows, _ in days) / most)
+    rows = feed.where(C("file_date").isin([d[0] for d in days])).withColumn("_part", F.pmod(F.xxhash64(*feed.columns), parts))
+    # Sorted by day first, as they are stored: one sort serves both.
+    copies = Window.partitionBy("file_date", "_part", *feed.columns).orderBy("file_date")
+    moved = rows.repartition(tasks, "file_date", "_part").withColumn("_copy", F.row_number().over(copies))
+    return moved.where("_copy = 1").select(*feed.columns)
+
+
 def _apply_pending(spark: SparkSession, feed: DataFrame, target: str, ledger: str) -> None:
     """Store every pending delivery of ``feed`` as a folder of ``target``, then note it."""
     days = pending_deliveries(spark, feed, ledger)
     if days:
-        rows = feed.where(C("file_date").isin([d[0] for d in days])).dropDuplicates()
-        write_batches(rows.withColumn("delivery", C("file_date")), target, "delivery")
+        rows = gather_deliveries(feed, days)
+        write_batches(rows.withColumn("delivery", C("file_date")), target, "delivery", gathered=True)
         _note(spark, ledger, days)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 import shutil
@@ -227,6 +228,25 @@ def test_deliveries_that_change_after_they_were_applied(spark, sf0001):
     assert last.exceptAll(clean).isEmpty() and clean.exceptAll(last).isEmpty()
 
 
+def test_deliveries_are_stored_in_few_files(spark, monkeypatch):
+    from pitwall.plans import incremental
+
+    days = {dt.date(2024, 3, 1): 900, dt.date(2024, 3, 2): 40, dt.date(2024, 3, 3): 40}
+    rows = [(n % 7 or None, n, n, 1, None, n, day) for day, count in days.items() for n in range(count)]
+    laps = spark.createDataFrame(rows + rows[:500], schemas.LAP_TIMES_DELIVERED).repartition(8)
+    monkeypatch.setattr(incremental, "VALUES_PER_TASK", 7 * 400)
+    target = f"{_scratch()}/laps"
+    # Spark now splits what it gathers into pieces of this size, where it may.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    try:
+        stored = incremental.append_lap_deliveries(spark, laps, target, f"{target}_noted")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert sorted(stored.collect(), key=str) == sorted(laps.distinct().collect(), key=str)
+    files = [len(glob.glob(f"{target}/delivery={day}/*.parquet")) for day in days]
+    assert 1 < files[0] <= 4 and files[1:] == [1, 1]
+
+
 def test_marts_follow_inputs_that_go_back_to_an_earlier_state(spark, sf0001, monkeypatch):
     from pitwall.plans import standings
 
